@@ -54,20 +54,20 @@ feats AS (
 
 ANOMALIES_CTE = FEATURES_CTE + """,
 anomalies AS (
-  SELECT ticker, time_stamp, 'price_volatility' AS anomaly_type, volatility_24h AS metric, 0.05 AS threshold,
+  SELECT ticker, time_stamp, 'price_volatility' AS anomaly_type, volatility_24h AS metric, 0.05::DOUBLE AS threshold,
          least(1, abs(volatility_24h) / 0.1) AS confidence FROM feats WHERE volatility_24h > 0.05
   UNION ALL
-  SELECT ticker, time_stamp, 'volume_zscore', volume_z_24h, 3.0, least(1, abs(volume_z_24h) / 6.0)
+  SELECT ticker, time_stamp, 'volume_zscore', volume_z_24h, 3.0::DOUBLE, least(1, abs(volume_z_24h) / 6.0)
     FROM feats WHERE abs(volume_z_24h) > 3
   UNION ALL
-  SELECT ticker, time_stamp, 'price_gap', gap, 0.02, least(1, abs(gap) / 0.04) FROM feats WHERE abs(gap) > 0.02
+  SELECT ticker, time_stamp, 'price_gap', gap, 0.02::DOUBLE, least(1, abs(gap) / 0.04) FROM feats WHERE abs(gap) > 0.02
   UNION ALL
-  SELECT ticker, time_stamp, 'extreme_move', move, 0.08, least(1, abs(move) / 0.16) FROM feats WHERE abs(move) > 0.08
+  SELECT ticker, time_stamp, 'extreme_move', move, 0.08::DOUBLE, least(1, abs(move) / 0.16) FROM feats WHERE abs(move) > 0.08
   UNION ALL
-  SELECT ticker, time_stamp, 'high_low_ratio', hl_ratio, 0.10, least(1, abs(hl_ratio) / 0.2)
+  SELECT ticker, time_stamp, 'high_low_ratio', hl_ratio, 0.10::DOUBLE, least(1, abs(hl_ratio) / 0.2)
     FROM feats WHERE hl_ratio > 0.10
   UNION ALL
-  SELECT ticker, time_stamp, 'volume_price_divergence', pv_corr_24h, -0.5, -pv_corr_24h
+  SELECT ticker, time_stamp, 'volume_price_divergence', pv_corr_24h, -0.5::DOUBLE, -pv_corr_24h
     FROM feats WHERE pv_corr_24h < -0.5
 )"""
 
@@ -87,29 +87,29 @@ SELECT ticker, CAST(time_stamp AS DATE) AS day, anomaly_type, count(*) AS anomal
 FROM anomalies GROUP BY ALL"""
 
 PRICE_VOLATILITY_SQL = "WITH " + FEATURES_CTE + """
-SELECT ticker, time_stamp, volatility_24h AS metric, 0.05 AS threshold FROM feats WHERE volatility_24h > 0.05"""
+SELECT ticker, time_stamp, volatility_24h AS metric, 0.05::DOUBLE AS threshold FROM feats WHERE volatility_24h > 0.05"""
 
 VOLUME_ZSCORE_SQL = "WITH " + FEATURES_CTE + """
-SELECT ticker, time_stamp, volume_z_24h AS metric, 3.0 AS threshold,
+SELECT ticker, time_stamp, volume_z_24h AS metric, 3.0::DOUBLE AS threshold,
        CASE WHEN volume_z_24h > 0 THEN 'spike' ELSE 'drop' END AS direction
 FROM feats WHERE abs(volume_z_24h) > 3"""
 
 VOLUME_ZSCORE_7D_SQL = "WITH " + FEATURES_CTE + """
-SELECT ticker, time_stamp, volume_z_7d AS metric, 3.0 AS threshold,
+SELECT ticker, time_stamp, volume_z_7d AS metric, 3.0::DOUBLE AS threshold,
        CASE WHEN volume_z_7d > 0 THEN 'spike' ELSE 'drop' END AS direction
 FROM feats WHERE abs(volume_z_7d) > 3"""
 
 PRICE_GAP_SQL = "WITH " + FEATURES_CTE + """
-SELECT ticker, time_stamp, gap AS metric, 0.02 AS threshold FROM feats WHERE abs(gap) > 0.02"""
+SELECT ticker, time_stamp, gap AS metric, 0.02::DOUBLE AS threshold FROM feats WHERE abs(gap) > 0.02"""
 
 EXTREME_MOVE_SQL = "WITH " + FEATURES_CTE + """
-SELECT ticker, time_stamp, move AS metric, 0.08 AS threshold FROM feats WHERE abs(move) > 0.08"""
+SELECT ticker, time_stamp, move AS metric, 0.08::DOUBLE AS threshold FROM feats WHERE abs(move) > 0.08"""
 
 HIGH_LOW_RATIO_SQL = "WITH " + FEATURES_CTE + """
-SELECT ticker, time_stamp, hl_ratio AS metric, 0.10 AS threshold FROM feats WHERE hl_ratio > 0.10"""
+SELECT ticker, time_stamp, hl_ratio AS metric, 0.10::DOUBLE AS threshold FROM feats WHERE hl_ratio > 0.10"""
 
 VOLUME_PRICE_DIVERGENCE_SQL = "WITH " + FEATURES_CTE + """
-SELECT ticker, time_stamp, pv_corr_24h AS metric, -0.5 AS threshold FROM feats WHERE pv_corr_24h < -0.5"""
+SELECT ticker, time_stamp, pv_corr_24h AS metric, -0.5::DOUBLE AS threshold FROM feats WHERE pv_corr_24h < -0.5"""
 
 VOLUME_PRICE_TREND_SQL = "WITH " + FEATURES_CTE + "\nSELECT ticker, time_stamp, ret, vpt FROM feats"
 

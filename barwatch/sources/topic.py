@@ -93,8 +93,12 @@ def message_decode(records: DataFrame) -> DataFrame:
     )
 
 
-def message_encode(bars: DataFrame, fetch_time: Column) -> DataFrame:
-    """Bars as UTF-8 JSON bar messages keyed by ticker; NULLs written as JSON null."""
+def encode_messages(messages: DataFrame) -> DataFrame:
+    """Rows holding the message fields as UTF-8 JSON text keyed by ticker.
+
+    Times are ISO-8601 UTC text with microseconds and NULLs are written as JSON
+    null, so decoding gives back every value, doubles bit for bit.
+    """
     body = F.struct(
         F.col("ticker"),
         F.date_format("time_stamp", ISO_MICROS).alias("time_stamp"),
@@ -103,11 +107,11 @@ def message_encode(bars: DataFrame, fetch_time: Column) -> DataFrame:
         F.col("low"),
         F.col("close"),
         F.col("volume"),
-        F.col("volume_weighted_avg").alias("vwap"),
+        F.col("vwap"),
         F.col("number_transactions"),
-        F.date_format(fetch_time, ISO_MICROS).alias("fetch_time"),
+        F.date_format("fetch_time", ISO_MICROS).alias("fetch_time"),
     )
-    return bars.select(
+    return messages.select(
         "ticker",
         "time_stamp",
         F.col("ticker").alias("msg_key"),
@@ -115,6 +119,13 @@ def message_encode(bars: DataFrame, fetch_time: Column) -> DataFrame:
     )
 
 
+def message_encode(bars: DataFrame, fetch_time: Column) -> DataFrame:
+    """Stored bars as bar messages stamped with ``fetch_time``."""
+    return encode_messages(
+        bars.withColumnRenamed("volume_weighted_avg", "vwap").withColumn("fetch_time", fetch_time)
+    )
+
+
 def topic_partition(key: Column, partitions: int = TOPIC_PARTITIONS) -> Column:
     """All records of one key go to one partition."""
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 import os
 from datetime import date, datetime, timezone
 
@@ -30,6 +31,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, Decimal):
+        return float(v)
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if isinstance(v, (np.floating,)):
@@ -58,13 +61,6 @@ def _norm(v):
     return v
 
 
-def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
-
-
 def _sort_key(row):
     return tuple((0, "") if v is None else (1, str(v)) if not isinstance(v, (int, float)) else (1, f"{v:+.6e}") for v in row)
 
@@ -92,11 +88,13 @@ def compare(spark_df, con, sql: str, key: list[str] | None = None, rel: float =
     within ``rel`` relative error.
     """
     columns = list(spark_df.columns)
-    got = rows_of(spark_df.toPandas(), columns)
-    exp_df = con.execute(sql).df()
-    missing = [c for c in columns if c not in exp_df.columns]
+    got = [tuple(_norm(v) for v in row) for row in spark_df.collect()]
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    missing = [c for c in columns if c not in names]
     assert not missing, f"reference lacks columns {missing}"
-    exp = rows_of(exp_df, columns)
+    pick = [names.index(c) for c in columns]
+    exp = [tuple(_norm(row[i]) for i in pick) for row in cur.fetchall()]
     assert len(got) == len(exp), f"row count {len(got)} != reference {len(exp)}"
     idx = [columns.index(k) for k in key] if key else list(range(len(columns)))
 
