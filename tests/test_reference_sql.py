@@ -3,7 +3,7 @@
 import pytest
 
 from compare import compare
-from barwatch.plans import analytics, analytics_sql, checks, checks_sql, ingestion, ingestion_sql
+from barwatch.plans import analytics, analytics_sql, checks, checks_sql, detectors, detectors_sql, ingestion, ingestion_sql
 
 
 def _pairs(jobs, sql_module):
@@ -16,7 +16,12 @@ def _pairs(jobs, sql_module):
     return out
 
 
-CASES = _pairs(analytics, analytics_sql) + _pairs(checks, checks_sql) + _pairs(ingestion, ingestion_sql)
+CASES = (
+    _pairs(analytics, analytics_sql)
+    + _pairs(checks, checks_sql)
+    + _pairs(ingestion, ingestion_sql)
+    + _pairs(detectors, detectors_sql)
+)
 
 
 @pytest.mark.parametrize("job,sql", CASES)
