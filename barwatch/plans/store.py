@@ -148,3 +148,60 @@ class BarTable:
 
 def _small(df: DataFrame, limit: int = 100_000) -> bool:
     return df.count() <= limit
+
+
+ANOMALY_KEY = ["ticker", "time_stamp", "anomaly_type"]
+ANOMALY_COLUMNS = ANOMALY_KEY + ["metric", "threshold", "confidence"]
+ANOMALY_PARTITION = "anomaly_date"
+
+
+class AnomalyTable:
+    """Stored anomaly rows, Parquet partitioned by the UTC date of the bar.
+
+    ``replace`` is keyed by bar: every stored row of a re-scored bar is dropped
+    and the bar's new rows are added, so a bar that no longer fires loses its
+    old rows and a rerun over the same bars leaves the same table.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location.rstrip("/")
+
+    def _exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.location)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(path)
+
+    def read(self) -> DataFrame:
+        if not self._exists():
+            schema = "ticker string, time_stamp timestamp, anomaly_type string, metric double, threshold double, confidence double"
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(self.location).select(*ANOMALY_COLUMNS)
+
+    def replace(self, scored_bars: DataFrame, rows: DataFrame) -> None:
+        """Swap in ``rows`` for every bar in ``scored_bars`` (ticker, time_stamp)."""
+        scored = scored_bars.select(*BAR_KEY).distinct().withColumn(ANOMALY_PARTITION, utc_date("time_stamp"))
+        new_rows = rows.select(*ANOMALY_COLUMNS).withColumn(ANOMALY_PARTITION, utc_date("time_stamp"))
+        if self._exists():
+            touched = scored.select(ANOMALY_PARTITION).unionByName(new_rows.select(ANOMALY_PARTITION)).distinct()
+            current = self.spark.read.parquet(self.location)
+            touched_b = F.broadcast(touched) if _small(touched) else touched
+            kept = (
+                current.join(touched_b, ANOMALY_PARTITION, "left_semi")
+                .join(scored, BAR_KEY + [ANOMALY_PARTITION], "left_anti")
+                .select(*ANOMALY_COLUMNS, ANOMALY_PARTITION)
+            )
+            merged = kept.unionByName(new_rows)
+        else:
+            merged = new_rows
+        stage = f"{self.location}_staging/{uuid.uuid4().hex}"
+        merged.repartition(ANOMALY_PARTITION).write.partitionBy(ANOMALY_PARTITION).parquet(stage)
+        staged = self.spark.read.parquet(stage)
+        (
+            staged.select(*ANOMALY_COLUMNS, ANOMALY_PARTITION)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(ANOMALY_PARTITION)
+            .parquet(self.location)
+        )
