@@ -28,39 +28,51 @@ PARTITION = "bar_date"
 TIE_BREAK = ["volume", "number_transactions", "close", "open", "high", "low", "volume_weighted_avg"]
 
 
-def newest_per_key(rows: DataFrame) -> DataFrame:
+def newest_per_key(rows: DataFrame, keep_fetch: bool = False) -> DataFrame:
     """One row per key: the newest ``fetch_time`` (NULL oldest), ties by ``TIE_BREAK``.
 
     A max over a struct is a plain hash aggregate with map-side partial
-    aggregation, so repeated keys are combined before the shuffle.
+    aggregation, so repeated keys are combined before the shuffle. With
+    ``keep_fetch`` the winner keeps its ``fetch_time`` column.
     """
     rank = F.struct(F.col("fetch_time").alias("_f"), *[F.col(c).alias(f"_r{i}") for i, c in enumerate(TIE_BREAK)])
-    best = F.max(F.struct(rank.alias("rank"), F.struct(*BAR_COLUMNS).alias("row"))).alias("best")
+    columns = BAR_COLUMNS + (["fetch_time"] if keep_fetch else [])
+    best = F.max(F.struct(rank.alias("rank"), F.struct(*columns).alias("row"))).alias("best")
     return rows.groupBy(*BAR_KEY).agg(best).select("best.row.*")
 
 
 class BarTable:
-    """A date-partitioned bar table at ``location``, known to the session as ``name``."""
+    """A date-partitioned bar table at ``location``, known to the session as ``name``.
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
+    With ``track_fetch`` the table also stores each row's ``fetch_time``, so a
+    later upsert compares against the stored row's real fetch time; without it
+    stored rows count as older than any incoming message.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, location: str, track_fetch: bool = False):
         self.spark = spark
         self.name = name
         self.location = location.rstrip("/")
+        self.track_fetch = track_fetch
+        self.columns = BAR_COLUMNS + (["fetch_time"] if track_fetch else [])
 
     # ---- lifecycle --------------------------------------------------------
 
     @classmethod
-    def create(cls, spark: SparkSession, location: str, rows: DataFrame, name: str | None = None) -> "BarTable":
+    def create(
+        cls, spark: SparkSession, location: str, rows: DataFrame, name: str | None = None, track_fetch: bool = False
+    ) -> "BarTable":
         """Write ``rows`` as a new table at ``location`` and register it."""
         name = name or f"bars_{uuid.uuid4().hex[:12]}"
+        columns = BAR_COLUMNS + (["fetch_time"] if track_fetch else [])
         (
-            rows.select(*BAR_COLUMNS, utc_date("time_stamp").alias(PARTITION))
+            rows.select(*columns, utc_date("time_stamp").alias(PARTITION))
             .repartition(PARTITION)
             .write.mode("errorifexists")
             .partitionBy(PARTITION)
             .parquet(location)
         )
-        table = cls(spark, name, location)
+        table = cls(spark, name, location, track_fetch)
         table.register()
         return table
 
@@ -93,14 +105,14 @@ class BarTable:
 
     def _stage(self, rows: DataFrame, purpose: str) -> DataFrame:
         stage = f"{self.location}/_staging/{purpose}-{uuid.uuid4().hex}"
-        rows.select(*BAR_COLUMNS, PARTITION).write.partitionBy(PARTITION).parquet(stage)
+        rows.select(*self.columns, PARTITION).write.partitionBy(PARTITION).parquet(stage)
         return self.spark.read.parquet(stage)
 
     def _overwrite_dates(self, staged: DataFrame) -> None:
         view = f"staged_{uuid.uuid4().hex[:12]}"
         staged.createOrReplaceTempView(view)
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        cols = ", ".join(BAR_COLUMNS + [PARTITION])
+        cols = ", ".join(self.columns + [PARTITION])
         self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({PARTITION}) SELECT {cols} FROM {view}")
         self.spark.catalog.dropTempView(view)
         self.spark.catalog.refreshTable(self.name)
@@ -108,16 +120,18 @@ class BarTable:
     def upsert(self, batch: DataFrame) -> int:
         """Merge loadable messages (bar columns + fetch_time) so each key keeps one row.
 
-        Table rows count as older than any batch row; a batch row without a
-        fetch_time counts as old as table rows. Returns the rows in touched dates.
+        Untracked table rows count as older than any batch row; a batch row
+        without a fetch_time counts as old as them. With ``track_fetch`` the
+        merge is order-free: merging the same batch again, or batches in another
+        order, gives the same table. Returns the rows in touched dates.
         """
         batch = batch.select(*BAR_COLUMNS, "fetch_time").withColumn(PARTITION, utc_date("time_stamp"))
         touched = batch.select(PARTITION).distinct()
         current = self.read().join(F.broadcast(touched) if _small(touched) else touched, PARTITION, "left_semi")
+        stored_fetch = F.col("fetch_time") if self.track_fetch else F.lit(None).cast("timestamp").alias("fetch_time")
         merged = newest_per_key(
-            current.select(*BAR_COLUMNS, F.lit(None).cast("timestamp").alias("fetch_time")).unionByName(
-                batch.select(*BAR_COLUMNS, "fetch_time")
-            )
+            current.select(*BAR_COLUMNS, stored_fetch).unionByName(batch.select(*BAR_COLUMNS, "fetch_time")),
+            keep_fetch=self.track_fetch,
         ).withColumn(PARTITION, utc_date("time_stamp"))
         staged = self._stage(merged, "upsert")
         self._overwrite_dates(staged)

@@ -3,7 +3,18 @@
 import pytest
 
 from compare import compare
-from barwatch.plans import analytics, analytics_sql, checks, checks_sql, detectors, detectors_sql, ingestion, ingestion_sql
+from barwatch.plans import (
+    analytics,
+    analytics_sql,
+    checks,
+    checks_sql,
+    detectors,
+    detectors_sql,
+    ingestion,
+    ingestion_sql,
+    streams,
+    streams_sql,
+)
 
 
 def _pairs(jobs, sql_module):
@@ -21,6 +32,7 @@ CASES = (
     + _pairs(checks, checks_sql)
     + _pairs(ingestion, ingestion_sql)
     + _pairs(detectors, detectors_sql)
+    + _pairs(streams, streams_sql)
 )
 
 
