@@ -18,9 +18,9 @@ from barwatch.operators import ingest as IG
 from barwatch.plans.store import BarTable, newest_per_key
 from barwatch.session import new_run_dir
 from barwatch.sources import tables
-from barwatch.streaming import dedup, trades
+from barwatch.streaming import alerts, dedup, trades
 from barwatch.streaming.ingest import run_to_end, start_ingest
-from barwatch.streaming.sources import topic_stream
+from barwatch.streaming.sources import parquet_stream, topic_stream
 
 log = logging.getLogger(__name__)
 
@@ -57,3 +57,39 @@ def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     )
     run_to_end(query)
     return spark.read.parquet(f"{run}/bars").select(*dedup.DEDUP_COLUMNS)
+
+
+def alert_feed(spark: SparkSession, root: str, runs: int = 2) -> DataFrame:
+    """Alerts of the stored table read as a stream, over ``runs`` restarts of one checkpoint."""
+    run = new_run_dir(spark, "alert_feed")
+    for _ in range(runs):
+        bars = parquet_stream(spark, tables.table_path(root, "ohlc_table"), max_files_per_trigger=1)
+        query = (
+            bars.writeStream.foreachBatch(
+                lambda df, bid: alerts.alert_batch(df, bid, f"{run}/history", f"{run}/alerts")
+            )
+            .option("checkpointLocation", f"{run}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        run_to_end(query)
+    return alerts.read_alerts(spark, f"{run}/alerts")
+
+
+def stream_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Score the topic's loadable bars as they arrive, on top of the stored table."""
+    run = new_run_dir(spark, "stream_scoring")
+    base = tables.ohlc_table(spark, root).withColumn("fetch_time", F.lit(None).cast("timestamp"))
+    table = BarTable.create(spark, f"{run}/bars", newest_per_key(base, keep_fetch=True), track_fetch=True)
+    records = topic_stream(spark, tables.table_path(root, "bar_messages"), max_files_per_trigger=1)
+    loadable = IG.conform_schema(IG.judged_messages(records))
+    query = (
+        loadable.writeStream.foreachBatch(
+            lambda df, bid: alerts.scoring_batch(df, bid, table, f"{run}/marks", f"{run}/scores")
+        )
+        .option("checkpointLocation", f"{run}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
+    return spark.read.parquet(f"{run}/scores")

@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) stating what the trade-stream bars return."""
+"""Reference SQL (DuckDB dialect) stating what the streaming jobs return over the whole input."""
 
-from barwatch.plans.analytics_sql import TRADES_CTE, _tick_bars
+from barwatch.plans.analytics_sql import ANOMALY_CONFIDENCE_SQL, TRADES_CTE, _tick_bars
 
 # Trades in arrival order; late when ts is more than two hours behind the largest
 # ts of trades received strictly earlier. Bars whose hour ends after the final
@@ -17,3 +17,10 @@ admitted AS (
 bars AS (""" + _tick_bars("date_trunc('hour', ts)", "admitted") + """)
 SELECT * FROM bars
 WHERE time_stamp + INTERVAL 1 HOUR <= (SELECT max(ts) - INTERVAL 2 HOUR FROM ticks)"""
+
+# Every rule row of the whole table at or above the alert confidence, once.
+ALERT_FEED_SQL = (
+    "SELECT DISTINCT ticker, time_stamp, anomaly_type, confidence FROM ("
+    + ANOMALY_CONFIDENCE_SQL
+    + ") WHERE confidence >= 0.8"
+)

@@ -13,7 +13,9 @@ from barwatch.plans import streams
 from barwatch.plans.store import BarTable, newest_per_key
 from barwatch.schemas import BAR_COLUMNS
 from barwatch.sources import tables
-from barwatch.streaming import dedup, trades
+from barwatch.operators import rules as R
+from barwatch.operators.bars import distinct_bars
+from barwatch.streaming import alerts, dedup, trades
 from barwatch.streaming.ingest import run_to_end, start_ingest
 from barwatch.streaming.sources import parquet_stream, topic_stream
 
@@ -142,3 +144,40 @@ def test_parquet_stream_reads_a_single_file_table(spark):
     root = data_dir("sf0.001")
     stream = parquet_stream(spark, tables.table_path(root, "ohlc_table"))
     assert stream.isStreaming
+
+
+def test_alert_feed_over_restarts_emits_each_alert_once(spark, tmp_path):
+    root = data_dir("sf0.001")
+    bars = tables.ohlc_table(spark, root)
+    cut = bars.agg(F.expr("percentile_approx(unix_micros(time_stamp), 0.5)")).first()[0]
+    table_dir = tmp_path / "table"
+    table_dir.mkdir()
+    run = str(tmp_path / "run")
+    # The table arrives in two slices split by bar time; each slice is one run.
+    for i, part in enumerate((bars.filter(F.unix_micros("time_stamp") < cut), bars.filter(F.unix_micros("time_stamp") >= cut))):
+        part.coalesce(1).write.parquet(f"{tmp_path}/slice{i}")
+        for name in os.listdir(f"{tmp_path}/slice{i}"):
+            if name.endswith(".parquet"):
+                os.rename(f"{tmp_path}/slice{i}/{name}", f"{table_dir}/slice{i}.parquet")
+        for _ in range(2):
+            query = (
+                parquet_stream(spark, str(table_dir))
+                .writeStream.foreachBatch(lambda df, bid: alerts.alert_batch(df, bid, f"{run}/history", f"{run}/alerts"))
+                .option("checkpointLocation", f"{run}/ckpt")
+                .trigger(availableNow=True)
+                .start()
+            )
+            run_to_end(query)
+    got = alerts.read_alerts(spark, f"{run}/alerts")
+    expected = R.anomaly_confidence(distinct_bars(bars)).filter(F.col("confidence") >= alerts.ALERT_CONFIDENCE)
+    assert got.count() == got.select(*alerts.ALERT_KEY).distinct().count()
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in expected.select(*alerts.ALERT_COLUMNS).collect()}
+
+
+def test_stream_scoring_marks_bars_behind_the_scored_time(spark):
+    root = data_dir("sf0.001")
+    scores = streams.stream_scoring(spark, root)
+    assert set(scores.columns) >= {"ticker", "time_stamp", "anomaly_type", "confidence", "arrived_late"}
+    # One micro-batch: nothing was scored before it, so no bar is behind.
+    assert scores.filter("arrived_late").count() == 0
+    assert scores.filter((F.col("confidence") <= 0) | (F.col("confidence") > 1)).count() == 0
