@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwatch.operators import bars as B
-from barwatch.operators.detectors import drift, ema, outliers, quantiles
+from barwatch.operators.detectors import breaks, density, drift, ema, outliers, quantiles
 from barwatch.plans.analytics import stored_bars
 from barwatch.sources import tables
 
@@ -52,3 +52,13 @@ def emd_drift(spark: SparkSession, root: str) -> DataFrame:
 def ks_drift(spark: SparkSession, root: str) -> DataFrame:
     """Kolmogorov-Smirnov test of each ticker-day's returns against the previous seven days."""
     return drift.ks_drift(stored_bars(spark, root))
+
+
+def local_outlier_factor(spark: SparkSession, root: str) -> DataFrame:
+    """Local outlier factor (k = 20) of each bar's standardized vector within its ticker and month."""
+    return density.local_outlier_factor(stored_bars(spark, root))
+
+
+def icss_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Times at which each ticker's return variance changes, by the ICSS test."""
+    return breaks.icss_breaks(stored_bars(spark, root))

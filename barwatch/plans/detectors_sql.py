@@ -105,3 +105,43 @@ EMD_DRIFT_SQL = "WITH " + _DRIFT_CTE + """
 SELECT ticker, day, n_a, n_b, coalesce(sum(abs(fa - fb) * (nxt - ret)), 0) AS distance,
        coalesce(sum(abs(fa - fb) * (nxt - ret)), 0) > 0.01 AS is_drift
 FROM steps GROUP BY ticker, day, n_a, n_b"""
+
+# Every pair of bars of a ticker-month, ranked by distance: a brute-force statement of the neighbours.
+LOCAL_OUTLIER_FACTOR_SQL = "WITH " + RETURNS_CTE + """,
+v AS (SELECT * FROM r1 WHERE ret IS NOT NULL AND hl_ratio IS NOT NULL AND vol IS NOT NULL),
+s AS (
+  SELECT ticker, avg(ret) AS m1, stddev_samp(ret) AS s1, avg(hl_ratio) AS m2, stddev_samp(hl_ratio) AS s2,
+         avg(vol) AS m3, stddev_samp(vol) AS s3
+  FROM v GROUP BY ticker
+),
+z AS (
+  SELECT v.ticker, v.time_stamp, date_trunc('month', v.time_stamp) AS mon,
+         CASE WHEN s1 > 0 THEN (ret - m1) / s1 ELSE 0 END AS z1,
+         CASE WHEN s2 > 0 THEN (hl_ratio - m2) / s2 ELSE 0 END AS z2,
+         CASE WHEN s3 > 0 THEN (vol - m3) / s3 ELSE 0 END AS z3
+  FROM v JOIN s USING (ticker)
+),
+sizes AS (SELECT ticker, mon, count(*) AS n FROM z GROUP BY ticker, mon),
+pairs AS (
+  SELECT a.ticker, a.time_stamp AS p, b.time_stamp AS o,
+         sqrt((a.z1 - b.z1) * (a.z1 - b.z1) + (a.z2 - b.z2) * (a.z2 - b.z2) + (a.z3 - b.z3) * (a.z3 - b.z3)) AS d
+  FROM z a JOIN z b ON a.ticker = b.ticker AND a.mon = b.mon AND a.time_stamp <> b.time_stamp
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ticker, p ORDER BY d, o) AS rn FROM pairs),
+nb AS (SELECT * FROM ranked WHERE rn <= 20),
+kd AS (SELECT ticker, p, d AS kdist FROM nb WHERE rn = 20),
+lrd AS (
+  SELECT nb.ticker, nb.p, 1 / (avg(greatest(kd.kdist, nb.d)) + 1e-10) AS lrd
+  FROM nb JOIN kd ON kd.ticker = nb.ticker AND kd.p = nb.o
+  GROUP BY nb.ticker, nb.p
+),
+lof AS (
+  SELECT nb.ticker, nb.p, avg(l2.lrd) / any_value(l1.lrd) AS lof
+  FROM nb JOIN lrd l1 ON l1.ticker = nb.ticker AND l1.p = nb.p
+          JOIN lrd l2 ON l2.ticker = nb.ticker AND l2.p = nb.o
+  GROUP BY nb.ticker, nb.p
+)
+SELECT z.ticker, z.time_stamp, CASE WHEN sizes.n > 20 THEN lof.lof END AS lof,
+       coalesce(CASE WHEN sizes.n > 20 THEN lof.lof END > 1.5, false) AS is_anomaly
+FROM z JOIN sizes USING (ticker, mon)
+LEFT JOIN lof ON lof.ticker = z.ticker AND lof.p = z.time_stamp"""
