@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwatch.operators import bars as B
-from barwatch.operators.detectors import breaks, density, drift, ema, outliers, quantiles
+from barwatch.operators.detectors import breaks, density, drift, ema, forest, outliers, quantiles
 from barwatch.plans.analytics import stored_bars
 from barwatch.sources import tables
 
@@ -62,3 +62,8 @@ def local_outlier_factor(spark: SparkSession, root: str) -> DataFrame:
 def icss_breaks(spark: SparkSession, root: str) -> DataFrame:
     """Times at which each ticker's return variance changes, by the ICSS test."""
     return breaks.icss_breaks(stored_bars(spark, root))
+
+
+def isolation_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Isolation-forest score of each bar's (return, range, volume) vector, forest fitted per ticker."""
+    return forest.isolation_forest(stored_bars(spark, root))
