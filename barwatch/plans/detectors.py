@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwatch.operators import bars as B
-from barwatch.operators.detectors import breaks, density, drift, ema, forest, outliers, quantiles
+from barwatch.operators.detectors import boundary, breaks, density, drift, ema, forest, outliers, quantiles
 from barwatch.plans.analytics import stored_bars
 from barwatch.sources import tables
 
@@ -67,3 +67,8 @@ def icss_breaks(spark: SparkSession, root: str) -> DataFrame:
 def isolation_forest(spark: SparkSession, root: str) -> DataFrame:
     """Isolation-forest score of each bar's (return, range, volume) vector, forest fitted per ticker."""
     return forest.isolation_forest(stored_bars(spark, root))
+
+
+def one_class_svm(spark: SparkSession, root: str) -> DataFrame:
+    """Bars outside a per-ticker one-class SVM boundary (RBF kernel, nu = 0.05) of standardized vectors."""
+    return boundary.one_class_svm(stored_bars(spark, root))

@@ -65,3 +65,34 @@ def test_isolation_forest_is_deterministic_and_rescores_exactly(spark):
     calm = a[a.ticker == "CALM"]
     assert calm.path_length.to_numpy() == pytest.approx(np.array(want), rel=1e-12)
     assert calm.score.to_numpy() == pytest.approx(2.0 ** (-np.array(want) / float(forest.average_path(64))), rel=1e-12)
+
+
+def _standardized(vectors):
+    from pyspark.sql import functions as F
+
+    stats = vectors.groupBy("ticker").agg(
+        *[f(c).alias(f"{n}_{c}") for c in ("ret", "hl_ratio", "vol") for n, f in (("m", F.avg), ("s", F.stddev_samp))]
+    )
+    j = vectors.join(stats, "ticker")
+    return j.select(
+        "ticker",
+        "time_stamp",
+        *[F.coalesce((F.col(c) - F.col(f"m_{c}")) / F.col(f"s_{c}"), F.lit(0.0)).alias(f"z_{c}") for c in ("ret", "hl_ratio", "vol")],
+    )
+
+
+def test_one_class_svm_bounds_normal_bars_and_flags_planted_ones(spark):
+    from barwatch.operators.detectors import boundary
+
+    vectors, odd = _vectors(spark, seed=21, n=800)
+    z = _standardized(vectors.filter("ticker = 'CALM'"))
+    got = boundary.boundary_scores(z).toPandas()
+    planted = got[got.time_stamp.isin(list(odd))]
+    normal = got[~got.time_stamp.isin(list(odd))]
+    assert planted.is_anomaly.all()
+    assert normal.is_anomaly.mean() < 0.12
+
+    model = boundary.fit_models(z).collect()[0]
+    pdf = z.toPandas().set_index("time_stamp").loc[got.time_stamp]
+    phi = boundary.fourier_features(pdf[boundary.Z].to_numpy(), boundary.fourier_basis())
+    assert got.decision.to_numpy() == pytest.approx(phi @ np.array(model.w) - model.rho, rel=1e-9, abs=1e-12)
