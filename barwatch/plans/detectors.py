@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwatch.operators import bars as B
-from barwatch.operators.detectors import boundary, breaks, density, drift, ema, forest, outliers, quantiles
+from barwatch.operators.detectors import boundary, breaks, density, drift, ema, forest, outliers, quantiles, structural
 from barwatch.plans.analytics import stored_bars
 from barwatch.sources import tables
 
@@ -72,3 +72,8 @@ def isolation_forest(spark: SparkSession, root: str) -> DataFrame:
 def one_class_svm(spark: SparkSession, root: str) -> DataFrame:
     """Bars outside a per-ticker one-class SVM boundary (RBF kernel, nu = 0.05) of standardized vectors."""
     return boundary.one_class_svm(stored_bars(spark, root))
+
+
+def bsts_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Hours whose log close surprises a per-ticker structural model of trend, daily season and volume."""
+    return structural.bsts_anomalies(stored_bars(spark, root))

@@ -96,3 +96,72 @@ def test_one_class_svm_bounds_normal_bars_and_flags_planted_ones(spark):
     pdf = z.toPandas().set_index("time_stamp").loc[got.time_stamp]
     phi = boundary.fourier_features(pdf[boundary.Z].to_numpy(), boundary.fourier_basis())
     assert got.decision.to_numpy() == pytest.approx(phi @ np.array(model.w) - model.rho, rel=1e-9, abs=1e-12)
+
+
+def test_structural_filter_matches_dense_gaussian_conditioning():
+    from barwatch.operators.detectors import structural as S
+
+    rng = np.random.default_rng(4)
+    season = 4
+    steps = np.array([0, 1, 2, 3, 5, 6, 7, 8, 9, 12, 13, 14, 15, 16, 17, 18, 20, 21, 22, 23])
+    y = 3.0 + 0.01 * steps + 0.02 * np.sin(steps) + rng.normal(0, 0.01, len(steps))
+    x = np.log1p(rng.uniform(100, 1000, len(steps)))
+    var = np.array([[1e-4, 2e-5, 1e-7, 3e-6]])
+    got_mean, got_var = S.one_step_forecasts(steps, y, x, var, season)
+
+    tmat = S.transition(season)
+    m = tmat.shape[0]
+    a0 = np.zeros(m)
+    a0[0] = y[0]
+    p0 = np.diag([S.PRIOR_LEVEL, S.PRIOR_SLOPE] + [S.PRIOR_SEASON] * (season - 1) + [S.PRIOR_BETA])
+    q = np.zeros((m, m))
+    q[0, 0], q[1, 1], q[2, 2] = var[0, 1], var[0, 2], var[0, 3]
+    horizon = int(steps[-1])
+    n = len(y)
+    size = m + horizon * m + n
+    cov = np.zeros((size, size))
+    cov[:m, :m] = p0
+    for j in range(horizon):
+        cov[m + j * m : m + (j + 1) * m, m + j * m : m + (j + 1) * m] = q
+    cov[m + horizon * m :, m + horizon * m :] = np.eye(n) * var[0, 0]
+    load = np.zeros((n, size))
+    for i, s in enumerate(steps):
+        zrow = np.zeros(m)
+        zrow[0] = zrow[2] = 1.0
+        zrow[-1] = x[i]
+        load[i, :m] = zrow @ np.linalg.matrix_power(tmat, int(s))
+        for j in range(int(s)):
+            load[i, m + j * m : m + (j + 1) * m] = zrow @ np.linalg.matrix_power(tmat, int(s) - 1 - j)
+        load[i, m + horizon * m + i] = 1.0
+    mu = load[:, :m] @ a0
+    sig = load @ cov @ load.T
+    for i in range(n):
+        if i == 0:
+            want_mean, want_var = mu[0], sig[0, 0]
+        else:
+            gain = np.linalg.solve(sig[:i, :i], sig[:i, i])
+            want_mean = mu[i] + gain @ (y[:i] - mu[:i])
+            want_var = sig[i, i] - gain @ sig[:i, i]
+        assert got_mean[i] == pytest.approx(want_mean, rel=1e-9, abs=1e-10)
+        assert got_var[i] == pytest.approx(want_var, rel=1e-6)
+
+
+def test_structural_surprise_flags_a_planted_jump(spark):
+    from barwatch.operators.detectors import structural as S
+
+    rng = np.random.default_rng(8)
+    start = datetime(2026, 3, 2)
+    rows, close = [], 50.0
+    for i in range(24 * 8):
+        if i == 150:
+            close *= 1.25
+        close = float(close * np.exp(rng.normal(0, 0.002) + 0.003 * np.sin(2 * np.pi * i / 24)))
+        rows.append(("JMP", start + timedelta(hours=i), close, float(rng.uniform(500, 900))))
+    rows.append(("JMP", start + timedelta(hours=500), None, 10.0))  # a bar with a missing close
+    bars = spark.createDataFrame(rows, "ticker string, time_stamp timestamp, close double, volume double")
+    got = S.bsts_anomalies(bars).toPandas().sort_values("time_stamp")
+    assert len(got) == 24 * 8
+    assert got.surprise.iloc[: 2 * 24].isna().all()
+    flagged = set(got.loc[got.is_anomaly, "time_stamp"])
+    assert start + timedelta(hours=150) in flagged
+    assert len(flagged) <= 6
