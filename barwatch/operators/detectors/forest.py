@@ -4,11 +4,11 @@ Sampling, fitting and scoring are three distributed steps:
 
 1. Each tree of a ticker trains on the ``sample`` bars with the smallest hash
    of (seed, tree, bar). Every bar draws, per tree, a uniform from that hash and
-   is a candidate only below an over-sampling rate of about 3 * sample / n, so
-   a ticker emits about ``trees * 3 * sample`` candidate rows whatever its size;
+   is a candidate only below an over-sampling rate of 1.5 * sample / n, so
+   a ticker emits about ``trees * 1.5 * sample`` candidate rows whatever its size;
    a window keeps the ``sample`` smallest per (ticker, tree).
-2. ``groupBy(ticker, tree).applyInPandas`` grows one random tree per group
-   (at most ``sample`` rows) and emits its nodes as rows.
+2. ``groupBy(ticker).applyInPandas`` grows the ticker's trees, each from its
+   own sample (at most ``trees * sample`` rows a group), and emits the nodes.
 3. ``cogroup`` by ticker sends the ticker's bars (three doubles each) and its
    forest (at most ``trees * (2 * sample - 1)`` nodes) to one task, which
    walks all bars down all trees at once with vectorised numpy.
@@ -34,8 +34,9 @@ TREES = 100
 SAMPLE = 256
 SEED = 42
 THRESHOLD = 0.6
-# Expected candidates per tree, as a multiple of the sample size.
-OVERSAMPLE = 3.0
+# Expected candidates per tree, as a multiple of the sample size; at 1.5 a
+# tree of a large ticker gets fewer than ``sample`` candidates with odds below 1e-9.
+OVERSAMPLE = 1.5
 EULER_GAMMA = 0.5772156649015329
 
 NODE_SCHEMA = "ticker string, tree int, node int, feature int, split double, left int, right int, size int"
@@ -69,53 +70,98 @@ def training_samples(vectors: DataFrame, trees: int = TREES, sample: int = SAMPL
     return cands.withColumn("_r", rank).filter(F.col("_r") <= sample).select("ticker", "tree", *VECTOR)
 
 
-def grow_tree(x: np.ndarray, rng: np.random.Generator, depth_limit: int) -> dict[str, list]:
-    """One isolation tree over rows of ``x`` as flat node lists; a leaf has feature -1."""
-    nodes = {"feature": [], "split": [], "left": [], "right": [], "size": []}
-
-    def add() -> int:
-        for v in nodes.values():
-            v.append(-1)
-        return len(nodes["size"]) - 1
-
-    stack = [(add(), np.arange(len(x)), 0)]
-    while stack:
-        node, rows, depth = stack.pop()
-        nodes["size"][node] = len(rows)
-        nodes["split"][node] = 0.0
-        if depth >= depth_limit or len(rows) <= 1:
-            continue
-        part = x[rows]
-        lo, hi = part.min(axis=0), part.max(axis=0)
-        usable = np.flatnonzero(hi > lo)
-        if len(usable) == 0:
-            continue
-        q = int(rng.choice(usable))
-        p = float(rng.uniform(lo[q], hi[q]))
-        if not lo[q] < p <= hi[q]:
-            p = float(hi[q])
-        go_left = part[:, q] < p
-        left, right = add(), add()
-        nodes["feature"][node], nodes["split"][node] = q, p
-        nodes["left"][node], nodes["right"][node] = left, right
-        stack += [(left, rows[go_left], depth + 1), (right, rows[~go_left], depth + 1)]
-    return nodes
-
-
-def _tree_seed(seed: int, ticker: str, tree: int) -> int:
-    return zlib.crc32(f"{seed}:{ticker}:{tree}".encode())
+def grow_forest(x: np.ndarray, tree: np.ndarray, rng: np.random.Generator) -> pd.DataFrame:
+    """Isolation trees over rows of ``x``, one per distinct value of ``tree``, grown level by level.
+
+    Every tree's depth limit is ceil(log2(its sample size)). At each level, all
+    splittable nodes of all trees draw a feature among those not constant in
+    the node and a split uniform between its min and max; rows < split go left.
+    Returns node rows (tree, node, feature, split, left, right, size) with node
+    0 the root of each tree and feature -1 at leaves.
+    """
+    trees, row_root = np.unique(tree, return_inverse=True)
+    counts = np.bincount(row_root, minlength=len(trees))
+    limit = np.maximum(1, np.ceil(np.log2(np.maximum(counts, 2)))).astype(np.int64)
+    node_tree = list(range(len(trees)))
+    feature = [-1] * len(trees)
+    split = [0.0] * len(trees)
+    left = [-1] * len(trees)
+    right = [-1] * len(trees)
+    size = counts.tolist()
+    row_node = row_root.copy()
+    frontier = np.arange(len(trees))
+    depth = 0
+    while len(frontier):
+        ft = np.asarray([node_tree[i] for i in frontier])
+        fsize = np.asarray([size[i] for i in frontier])
+        frontier = frontier[(fsize > 1) & (depth < limit[ft])]
+        if not len(frontier):
+            break
+        slot = np.full(len(feature), -1)
+        slot[frontier] = np.arange(len(frontier))
+        rows = np.flatnonzero(slot[row_node] >= 0)
+        rs = slot[row_node[rows]]
+        order = np.argsort(rs, kind="stable")
+        rows, rs = rows[order], rs[order]
+        starts = np.flatnonzero(np.r_[True, rs[1:] != rs[:-1]])
+        vals = x[rows]
+        lo = np.minimum.reduceat(vals, starts, axis=0)
+        hi = np.maximum.reduceat(vals, starts, axis=0)
+        usable = hi > lo
+        n_usable = usable.sum(axis=1)
+        pick = np.floor(rng.random(len(frontier)) * np.maximum(n_usable, 1)).astype(np.int64)
+        q = np.argmax(np.cumsum(usable, axis=1) > pick[:, None], axis=1)
+        idx = np.arange(len(frontier))
+        lo_q, hi_q = lo[idx, q], hi[idx, q]
+        p = lo_q + (hi_q - lo_q) * rng.random(len(frontier))
+        p = np.where(p > lo_q, p, hi_q)
+        splits = n_usable > 0
+        go_left = vals[np.arange(len(rows)), q[rs]] < p[rs]
+        children = []
+        for j in np.flatnonzero(splits):
+            node = int(frontier[j])
+            base = len(feature)
+            for _ in range(2):
+                node_tree.append(node_tree[node])
+                feature.append(-1)
+                split.append(0.0)
+                left.append(-1)
+                right.append(-1)
+                size.append(0)
+            feature[node], split[node], left[node], right[node] = int(q[j]), float(p[j]), base, base + 1
+            children += [base, base + 1]
+        moving = splits[rs]
+        lr = np.asarray(left)[frontier][rs]
+        rr = np.asarray(right)[frontier][rs]
+        row_node[rows[moving]] = np.where(go_left, lr, rr)[moving]
+        counted = np.bincount(row_node, minlength=len(feature))
+        for c in children:
+            size[c] = int(counted[c])
+        frontier = np.asarray(children, dtype=np.int64)
+        depth += 1
+    nodes = pd.DataFrame(
+        {"tree": trees[np.asarray(node_tree)], "feature": feature, "split": split, "left": left, "right": right, "size": size}
+    )
+    nodes["_g"] = np.arange(len(nodes))
+    nodes["node"] = nodes.groupby("tree")["_g"].rank(method="first").astype(np.int64) - 1
+    local = nodes["node"].to_numpy()
+    for side in ("left", "right"):
+        g = nodes[side].to_numpy()
+        nodes[side] = np.where(g >= 0, local[np.maximum(g, 0)], -1)
+    return nodes[["tree", "node", "feature", "split", "left", "right", "size"]]
+
+
+def _ticker_seed(seed: int, ticker: str) -> int:
+    return zlib.crc32(f"{seed}:{ticker}".encode())
 
 
 def _fit(group: pd.DataFrame, seed: int) -> pd.DataFrame:
-    ticker, tree = group["ticker"].iloc[0], int(group["tree"].iloc[0])
+    ticker = group["ticker"].iloc[0]
+    group = group.sort_values(["tree", *VECTOR], kind="stable")
     x = group[VECTOR].to_numpy(dtype=np.float64)
-    limit = max(1, math.ceil(math.log2(max(len(x), 2))))
-    nodes = grow_tree(x, np.random.default_rng(_tree_seed(seed, ticker, tree)), limit)
-    out = pd.DataFrame(nodes)
-    out.insert(0, "node", np.arange(len(out), dtype=np.int32))
-    out.insert(0, "tree", np.int32(tree))
+    out = grow_forest(x, group["tree"].to_numpy(), np.random.default_rng(_ticker_seed(seed, ticker)))
     out.insert(0, "ticker", ticker)
-    return out.astype({"feature": "int32", "left": "int32", "right": "int32", "size": "int32"})
+    return out.astype({"tree": "int32", "node": "int32", "feature": "int32", "left": "int32", "right": "int32", "size": "int32"})
 
 
 def _parts(df: DataFrame) -> int:
@@ -125,11 +171,13 @@ def _parts(df: DataFrame) -> int:
 def fit_forest(samples: DataFrame, seed: int = SEED) -> DataFrame:
     """Node rows of every (ticker, tree): feature, split, children and training size.
 
-    The samples are few bytes but each group costs a tree fit in Python, so the
-    exchange has a fixed partition count that adaptive execution leaves alone.
+    One group per ticker holds its trees' samples, at most ``trees * sample``
+    rows. The samples are few bytes but each group costs many tree fits in
+    Python, so the exchange has a fixed partition count that adaptive execution
+    leaves alone.
     """
-    spread = samples.repartition(_parts(samples), "ticker", "tree")
-    return spread.groupBy("ticker", "tree").applyInPandas(lambda g: _fit(g, seed), NODE_SCHEMA)
+    spread = samples.repartition(_parts(samples), "ticker")
+    return spread.groupBy("ticker").applyInPandas(lambda g: _fit(g, seed), NODE_SCHEMA)
 
 
 def path_lengths(x: np.ndarray, forest: pd.DataFrame) -> np.ndarray:

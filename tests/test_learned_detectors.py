@@ -165,3 +165,29 @@ def test_structural_surprise_flags_a_planted_jump(spark):
     flagged = set(got.loc[got.is_anomaly, "time_stamp"])
     assert start + timedelta(hours=150) in flagged
     assert len(flagged) <= 6
+
+
+def test_grown_trees_partition_their_samples():
+    rng = np.random.default_rng(2)
+    x = np.vstack([rng.normal(size=(300, 3)), np.ones((40, 3))])
+    tree = np.repeat(np.arange(4), 85)
+    x[:10, 1] = 5.0  # a feature constant inside some nodes
+    nodes = forest.grow_forest(x, tree, np.random.default_rng(1))
+    for t, n in nodes.groupby("tree"):
+        n = n.set_index("node")
+        assert n.at[0, "size"] == 85
+        inner = n[n.feature >= 0]
+        for node, r in inner.iterrows():
+            assert n.at[r.left, "size"] + n.at[r.right, "size"] == r["size"]
+            assert n.at[r.left, "size"] > 0 and n.at[r.right, "size"] > 0
+        depth = {0: 0}
+        for node, r in inner.sort_index().iterrows():
+            depth[r.left] = depth[r.right] = depth[node] + 1
+        assert max(depth.values()) <= 7
+        rows = x[tree == t]
+        for p in rows:
+            node = 0
+            while n.at[node, "feature"] >= 0:
+                node = n.at[node, "left"] if p[n.at[node, "feature"]] < n.at[node, "split"] else n.at[node, "right"]
+        leaves = n[n.feature < 0]
+        assert leaves["size"].sum() == 85
