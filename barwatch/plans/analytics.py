@@ -22,6 +22,7 @@ def stored_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_adjusted_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Stored bars on the post-split basis of each ticker's splits."""
     return SP.adjusted_bars(stored_bars(spark, root), SP.split_events(tables.splits(spark, root)))
 
 
@@ -56,6 +57,7 @@ def adjust_splits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bars_newest_first(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's stored bars ranked newest first, the order the vendor returns them in."""
     return B.bars_newest_first(stored_bars(spark, root))
 
 
@@ -63,14 +65,17 @@ def bars_newest_first(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The per-bar indicators the rules read: returns, gaps, ranges, rolling volatility, volume z-scores, correlation and trend."""
     return FT.feature_table(stored_bars(spark, root)).select(*FT.FEATURE_COLUMNS)
 
 
 def rolling_context(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean and sample deviation of close and volume over the prior 24 hours and the prior 7 days."""
     return FT.rolling_context(stored_bars(spark, root))
 
 
 def volume_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Running volume-price trend per ticker: the cumulative sum of volume times return."""
     return FT.volume_price_trend(stored_bars(spark, root))
 
 
@@ -82,10 +87,12 @@ def _rule(spark: SparkSession, root: str, name: str, metric_col: str | None = No
 
 
 def price_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Bars whose 24-hour return volatility is above 5%."""
     return _rule(spark, root, "price_volatility")
 
 
 def volume_zscore(spark: SparkSession, root: str) -> DataFrame:
+    """Volume spikes and drops: more than three deviations from the prior 24 hours."""
     return _rule(spark, root, "volume_zscore")
 
 
@@ -95,22 +102,27 @@ def volume_zscore_7d(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Bars opening more than 2% away from the previous close."""
     return _rule(spark, root, "price_gap")
 
 
 def extreme_move(spark: SparkSession, root: str) -> DataFrame:
+    """Bars whose close is more than 8% from their own open."""
     return _rule(spark, root, "extreme_move")
 
 
 def high_low_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Bars whose high-low range is more than 10% of their low."""
     return _rule(spark, root, "high_low_ratio")
 
 
 def volume_price_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Bars where 24-hour price and volume changes correlate below -0.5."""
     return _rule(spark, root, "volume_price_divergence")
 
 
 def anomaly_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """One row per fired rule per bar, with a confidence between 0 and 1."""
     return R.anomaly_confidence(stored_bars(spark, root))
 
 
@@ -125,8 +137,10 @@ def adjusted_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_range_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Trading days whose high-low range, from daily bars, exceeds 10%."""
     return R.daily_range_anomalies(B.daily_bars(stored_bars(spark, root)))
 
 
 def anomaly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard table: anomaly counts, peak confidence and latest time per ticker, day and type."""
     return R.anomaly_summary(R.anomaly_confidence(stored_bars(spark, root)))

@@ -32,18 +32,22 @@ ENCODE_FETCH_TIME = CHECK_AS_OF
 
 
 def judged(spark: SparkSession, root: str) -> DataFrame:
+    """Every topic record with its decoded bar and the first reason it cannot be loaded, if any."""
     return IG.judged_messages(tables.bar_messages(spark, root))
 
 
 def loadable_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Topic records that decode to a loadable bar."""
     return IG.conform_schema(judged(spark, root))
 
 
 def topic_read(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the bar topic from the earliest offset."""
     return topic.topic_read(tables.bar_messages(spark, root))
 
 
 def message_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Bar messages parsed by the message schema; unparseable records kept, not dropped."""
     return topic.message_decode(tables.bar_messages(spark, root))
 
 
@@ -56,26 +60,32 @@ def ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Loadable bar messages as typed rows of the bar table, with their fetch time."""
     return loadable_messages(spark, root)
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined messages counted per day and reason."""
     return IG.quarantine_summary(IG.ingest_quarantine(judged(spark, root), keep_raw=True))
 
 
 def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Bars the topic carried in more than one version, with send counts and the volume spread."""
     return IG.bar_revisions(loadable_messages(spark, root))
 
 
 def publish_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per publish run: messages, exact copies, tickers covered and whether the run was sent twice."""
     return IG.publish_audit(tables.bar_messages(spark, root))
 
 
 def message_probe(spark: SparkSession, root: str) -> DataFrame:
+    """Up to ten messages counted from the earliest offset; zero fails the probe."""
     return IG.message_probe(tables.bar_messages(spark, root))
 
 
 def message_encode(spark: SparkSession, root: str, fetch_time: str = ENCODE_FETCH_TIME) -> DataFrame:
+    """Stored bars encoded as UTF-8 JSON bar messages keyed by ticker."""
     return topic.message_encode(tables.ohlc_table(spark, root), ts_literal(fetch_time))
 
 
@@ -103,14 +113,17 @@ def table_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vendor_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Landed vendor responses flattened to one row per result element, keeping the response fields."""
     return vendor.vendor_scan(tables.vendor_responses(spark, root))
 
 
 def normalize_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor result elements mapped to bar messages stamped with their response's fetch time."""
     return vendor.normalize_bars(vendor.vendor_scan(tables.vendor_responses(spark, root)))
 
 
 def vendor_backfill_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Bars of every landed response, newest fetch winning per key."""
     return vendor.backfill_bars(vendor.backfill_candidates(tables.vendor_responses(spark, root)))
 
 
@@ -130,6 +143,7 @@ def vendor_backfill_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vendor_table_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Stored table against the vendor's refetch: one-sided keys, conflicting keys and differing values."""
     return reconcile(vendor_backfill_bars(spark, root), tables.ohlc_table(spark, root))
 
 
