@@ -5,7 +5,7 @@ Fourier features phi(x) = sqrt(2 / D) * cos(W x + b), with W and b drawn once
 from the seed and shared by every ticker. In that space the one-class SVM is
 linear: minimise 0.5 |w|^2 - rho + 1 / (nu * m) * sum(max(0, rho - w . phi(x_i))).
 
-* Features are z-scored per ticker (grouped aggregate, checked broadcast).
+* Features are z-scored per ticker by window aggregates on the ticker partitioning.
 * Each ticker trains on at most ``sample`` bars picked by smallest hash, so a
   fit sees a bounded group however many bars the ticker has.
 * The fit (full-batch subgradient descent, best iterate kept) runs per ticker
@@ -88,10 +88,10 @@ def _fit(group: pd.DataFrame, nu: float, basis) -> pd.DataFrame:
 
 def training_rows(z: DataFrame, sample: int = SAMPLE, seed: int = SEED) -> DataFrame:
     """At most ``sample`` rows per ticker: those with the smallest hash of (seed, ticker, time)."""
-    sizes = z.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n"))
     u = F.pmod(F.xxhash64(F.lit(seed), "ticker", "time_stamp"), F.lit(1 << 53)).cast("double") / float(1 << 53)
     rate = F.least(F.lit(1.0), 3.0 * sample / F.col("_n"))
-    cands = checked_broadcast_join(z, sizes, "ticker", "inner").withColumn("_u", u).filter(F.col("_u") < rate)
+    with_n = z.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("ticker")))
+    cands = with_n.withColumn("_u", u).filter(F.col("_u") < rate)
     rank = F.row_number().over(Window.partitionBy("ticker").orderBy("_u", "time_stamp"))
     return cands.withColumn("_r", rank).filter(F.col("_r") <= sample).select("ticker", "time_stamp", *Z)
 

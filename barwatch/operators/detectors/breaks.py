@@ -98,4 +98,5 @@ def _breaks_of(series: pd.DataFrame, critical: float, max_rounds: int) -> pd.Dat
 def icss_breaks(bars: DataFrame, critical: float = ICSS_CRITICAL, max_rounds: int = ICSS_MAX_ROUNDS) -> DataFrame:
     """One row per variance change point of each ticker's returns: (ticker, break_time, stat)."""
     rets = bar_returns(bars)
-    return rets.groupBy("ticker").applyInPandas(lambda s: _breaks_of(s, critical, max_rounds), BREAKS_SCHEMA)
+    parts = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rets.repartition(parts, "ticker").groupBy("ticker").applyInPandas(lambda s: _breaks_of(s, critical, max_rounds), BREAKS_SCHEMA)

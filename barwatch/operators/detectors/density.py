@@ -1,7 +1,7 @@
 """Local outlier factor of bar vectors, compared within a ticker and calendar month.
 
-The features are z-scored per ticker with one grouped aggregate (partial
-before the shuffle) joined back after a size check. Neighbours are searched
+The features are z-scored per ticker with whole-partition window aggregates
+on the partitioning the return window already made. Neighbours are searched
 only inside a (ticker, UTC month) block: the bar table is keyed by ticker and
 hour, so a block holds at most 744 bars however large the table grows, and
 each block is scored by one ``applyInPandas`` call whose distance matrix stays
@@ -12,11 +12,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwatch.operators.detectors.inputs import VECTOR, bar_vectors
-from barwatch.operators.joins import checked_broadcast_join
 
 LOF_K = 20
 LOF_THRESHOLD = 1.5
@@ -31,19 +30,18 @@ LOF_SCHEMA = "ticker string, time_stamp timestamp, lof double, is_anomaly boolea
 def standardized_vectors(bars: DataFrame) -> DataFrame:
     """(ticker, time_stamp, z_ret, z_hl_ratio, z_vol): features z-scored per ticker, sample deviation.
 
-    A feature whose deviation is 0 (or undefined for one bar) scores 0.
+    A feature whose deviation is 0 (or undefined for one bar) scores 0. The
+    per-ticker moments are whole-partition window aggregates: the returns are
+    already hash-partitioned by ticker, so this adds no exchange and no second
+    pass over the bars.
     """
     vectors = bar_vectors(bars)
-    aggs = []
+    whole = Window.partitionBy("ticker")
+    z = []
     for c in VECTOR:
-        aggs += [F.avg(c).alias(f"_m_{c}"), F.stddev_samp(c).alias(f"_s_{c}")]
-    stats = vectors.groupBy("ticker").agg(*aggs)
-    j = checked_broadcast_join(vectors, stats, "ticker", "inner")
-    z = [
-        F.when(F.col(f"_s_{c}") > 0, (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).otherwise(F.lit(0.0)).alias(f"z_{c}")
-        for c in VECTOR
-    ]
-    return j.select("ticker", "time_stamp", *z)
+        mean, sd = F.avg(c).over(whole), F.stddev_samp(c).over(whole)
+        z.append(F.when(sd > 0, (F.col(c) - mean) / sd).otherwise(F.lit(0.0)).alias(f"z_{c}"))
+    return vectors.select("ticker", "time_stamp", *z)
 
 
 def knn(x: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,4 +89,8 @@ def _score_block(block: pd.DataFrame, k: int, threshold: float) -> pd.DataFrame:
 def local_outlier_factor(bars: DataFrame, k: int = LOF_K, threshold: float = LOF_THRESHOLD) -> DataFrame:
     """One row per bar with complete features: its LOF among its ticker-month's bars, flagged above ``threshold``."""
     z = standardized_vectors(bars).withColumn("_month", F.date_trunc("month", "time_stamp"))
-    return z.groupBy("ticker", "_month").applyInPandas(lambda b: _score_block(b, k, threshold), LOF_SCHEMA)
+    # A fixed partition count: the blocks are few bytes but cost a distance matrix each,
+    # and adaptive execution would otherwise pack them into a handful of tasks.
+    parts = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = z.repartition(parts, "ticker", "_month")
+    return spread.groupBy("ticker", "_month").applyInPandas(lambda b: _score_block(b, k, threshold), LOF_SCHEMA)

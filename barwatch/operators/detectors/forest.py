@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwatch.operators.detectors.inputs import VECTOR, bar_vectors
-from barwatch.operators.joins import checked_broadcast_join
 
 TREES = 100
 SAMPLE = 256
@@ -59,8 +58,9 @@ def _uniform(seed: int, tree, key: list) -> F.Column:
 
 def training_samples(vectors: DataFrame, trees: int = TREES, sample: int = SAMPLE, seed: int = SEED) -> DataFrame:
     """(ticker, tree, ret, hl_ratio, vol): per tree, the ``sample`` bars of each ticker with the smallest hash."""
-    sizes = vectors.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n"))
-    with_n = checked_broadcast_join(vectors, sizes, "ticker", "inner")
+    # The bars are already hash-partitioned by ticker for their returns, so the
+    # per-ticker count is a window over that partitioning: no exchange, no second pass.
+    with_n = vectors.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("ticker")))
     rate = F.least(F.lit(1.0), OVERSAMPLE * sample / F.col("_n"))
     key = [F.col("ticker"), F.col("time_stamp")]
     candidate_trees = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: _uniform(seed, t, key) < rate)
