@@ -1,14 +1,15 @@
 """Per-ticker outlier tests on bar returns and bar vectors.
 
-Each test is a grouped aggregate (partial before the shuffle) followed by a
-join of the per-ticker statistics back onto the bars; the statistics have one
-row per ticker, so the join broadcasts after a size check.
+The IQR and Grubbs tests are grouped aggregates (partial before the shuffle);
+the IQR quartiles, one row per ticker, are joined back after a size check.
+The Mahalanobis moments are window aggregates on the ticker partitioning the
+returns already have, so they need neither a join nor a second pass.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -80,18 +81,25 @@ def grubbs_outliers(bars: DataFrame, min_n: int = 3) -> DataFrame:
 
 
 def _cov_stats(vectors: DataFrame) -> DataFrame:
+    """Add each ticker's count, means, variances and covariances to every row.
+
+    They are whole-partition window aggregates on the ticker partitioning that
+    the return window already made: no further exchange and no second pass.
+    """
     x, y, z = (F.col(c) for c in ("ret", "hl_ratio", "vol"))
-    return vectors.groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.avg(x).alias("_mx"),
-        F.avg(y).alias("_my"),
-        F.avg(z).alias("_mz"),
-        F.var_samp(x).alias("_sxx"),
-        F.var_samp(y).alias("_syy"),
-        F.var_samp(z).alias("_szz"),
-        F.covar_samp(x, y).alias("_sxy"),
-        F.covar_samp(x, z).alias("_sxz"),
-        F.covar_samp(y, z).alias("_syz"),
+    whole = Window.partitionBy("ticker")
+    return vectors.select(
+        "*",
+        F.count(F.lit(1)).over(whole).alias("_n"),
+        F.avg(x).over(whole).alias("_mx"),
+        F.avg(y).over(whole).alias("_my"),
+        F.avg(z).over(whole).alias("_mz"),
+        F.var_samp(x).over(whole).alias("_sxx"),
+        F.var_samp(y).over(whole).alias("_syy"),
+        F.var_samp(z).over(whole).alias("_szz"),
+        F.covar_samp(x, y).over(whole).alias("_sxy"),
+        F.covar_samp(x, z).over(whole).alias("_sxz"),
+        F.covar_samp(y, z).over(whole).alias("_syz"),
     )
 
 
@@ -118,9 +126,7 @@ def _inverse(stats: DataFrame) -> DataFrame:
 
 def mahalanobis(bars: DataFrame, threshold: float = CHI2_3_99) -> DataFrame:
     """Squared Mahalanobis distance of each bar's (ret, hl_ratio, volume) from its ticker's mean."""
-    vectors = bar_vectors(bars)
-    inv = _inverse(_cov_stats(vectors)).drop("_n", "_sxx", "_syy", "_szz", "_sxy", "_sxz", "_syz", "_det", "_regular")
-    j = checked_broadcast_join(vectors, inv, "ticker", "inner")
+    j = _inverse(_cov_stats(bar_vectors(bars)))
     dx, dy, dz = F.col("ret") - F.col("_mx"), F.col("hl_ratio") - F.col("_my"), F.col("vol") - F.col("_mz")
     d2 = (
         F.col("_ixx") * dx * dx

@@ -120,3 +120,13 @@ def test_drift_on_hand_built_week(spark):
     emd = {r.day: r for r in emd_drift(bars).collect()}
     assert emd[day8].distance > 0.005
     assert math.isfinite(emd[day8].distance)
+
+
+def test_mahalanobis_matches_reference_sql_on_odd_rows(spark):
+    import os
+
+    from compare import compare, duck
+    from barwatch.plans import detectors_sql
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    compare(detectors.mahalanobis(spark, root), duck(root), detectors_sql.MAHALANOBIS_SQL)
