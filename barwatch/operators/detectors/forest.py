@@ -63,9 +63,10 @@ def training_samples(vectors: DataFrame, trees: int = TREES, sample: int = SAMPL
     with_n = vectors.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("ticker")))
     rate = F.least(F.lit(1.0), OVERSAMPLE * sample / F.col("_n"))
     key = [F.col("ticker"), F.col("time_stamp")]
-    candidate_trees = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: _uniform(seed, t, key) < rate)
-    cands = with_n.select("ticker", "time_stamp", *VECTOR, F.explode(candidate_trees).alias("tree"))
-    cands = cands.withColumn("_u", _uniform(seed, F.col("tree"), key))
+    # The explode and the hash filter run in one pipelined stage before any
+    # exchange, so only the candidates are shuffled.
+    cands = with_n.select("ticker", "time_stamp", *VECTOR, "_n", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+    cands = cands.withColumn("_u", _uniform(seed, F.col("tree"), key)).filter(F.col("_u") < rate)
     rank = F.row_number().over(Window.partitionBy("ticker", "tree").orderBy("_u", "time_stamp"))
     return cands.withColumn("_r", rank).filter(F.col("_r") <= sample).select("ticker", "tree", *VECTOR)
 
@@ -82,22 +83,25 @@ def grow_forest(x: np.ndarray, tree: np.ndarray, rng: np.random.Generator) -> pd
     trees, row_root = np.unique(tree, return_inverse=True)
     counts = np.bincount(row_root, minlength=len(trees))
     limit = np.maximum(1, np.ceil(np.log2(np.maximum(counts, 2)))).astype(np.int64)
-    node_tree = list(range(len(trees)))
-    feature = [-1] * len(trees)
-    split = [0.0] * len(trees)
-    left = [-1] * len(trees)
-    right = [-1] * len(trees)
-    size = counts.tolist()
+    # A binary tree over m rows with non-empty leaves has at most 2m - 1 nodes.
+    capacity = int((2 * counts - 1).clip(min=1).sum())
+    node_tree = np.zeros(capacity, dtype=np.int64)
+    feature = np.full(capacity, -1, dtype=np.int64)
+    split = np.zeros(capacity)
+    left = np.full(capacity, -1, dtype=np.int64)
+    right = np.full(capacity, -1, dtype=np.int64)
+    size = np.zeros(capacity, dtype=np.int64)
+    used = len(trees)
+    node_tree[:used] = np.arange(len(trees))
+    size[:used] = counts
     row_node = row_root.copy()
     frontier = np.arange(len(trees))
     depth = 0
     while len(frontier):
-        ft = np.asarray([node_tree[i] for i in frontier])
-        fsize = np.asarray([size[i] for i in frontier])
-        frontier = frontier[(fsize > 1) & (depth < limit[ft])]
+        frontier = frontier[(size[frontier] > 1) & (depth < limit[node_tree[frontier]])]
         if not len(frontier):
             break
-        slot = np.full(len(feature), -1)
+        slot = np.full(used, -1)
         slot[frontier] = np.arange(len(frontier))
         rows = np.flatnonzero(slot[row_node] >= 0)
         rs = slot[row_node[rows]]
@@ -116,31 +120,30 @@ def grow_forest(x: np.ndarray, tree: np.ndarray, rng: np.random.Generator) -> pd
         p = lo_q + (hi_q - lo_q) * rng.random(len(frontier))
         p = np.where(p > lo_q, p, hi_q)
         splits = n_usable > 0
+        parents = frontier[splits]
+        base = used + 2 * np.arange(len(parents))
+        used += 2 * len(parents)
+        feature[parents], split[parents] = q[splits], p[splits]
+        left[parents], right[parents] = base, base + 1
+        node_tree[base] = node_tree[base + 1] = node_tree[parents]
         go_left = vals[np.arange(len(rows)), q[rs]] < p[rs]
-        children = []
-        for j in np.flatnonzero(splits):
-            node = int(frontier[j])
-            base = len(feature)
-            for _ in range(2):
-                node_tree.append(node_tree[node])
-                feature.append(-1)
-                split.append(0.0)
-                left.append(-1)
-                right.append(-1)
-                size.append(0)
-            feature[node], split[node], left[node], right[node] = int(q[j]), float(p[j]), base, base + 1
-            children += [base, base + 1]
         moving = splits[rs]
-        lr = np.asarray(left)[frontier][rs]
-        rr = np.asarray(right)[frontier][rs]
-        row_node[rows[moving]] = np.where(go_left, lr, rr)[moving]
-        counted = np.bincount(row_node, minlength=len(feature))
-        for c in children:
-            size[c] = int(counted[c])
-        frontier = np.asarray(children, dtype=np.int64)
+        target = np.where(go_left, left[frontier][rs], right[frontier][rs])
+        row_node[rows[moving]] = target[moving]
+        children = np.concatenate([base, base + 1])
+        size[children] = np.bincount(row_node, minlength=used)[children]
+        frontier = np.sort(children)
         depth += 1
+    sl = slice(0, used)
     nodes = pd.DataFrame(
-        {"tree": trees[np.asarray(node_tree)], "feature": feature, "split": split, "left": left, "right": right, "size": size}
+        {
+            "tree": trees[node_tree[sl]],
+            "feature": feature[sl],
+            "split": split[sl],
+            "left": left[sl],
+            "right": right[sl],
+            "size": size[sl],
+        }
     )
     nodes["_g"] = np.arange(len(nodes))
     nodes["node"] = nodes.groupby("tree")["_g"].rank(method="first").astype(np.int64) - 1
