@@ -12,10 +12,12 @@ BROADCAST_MAX_ROWS = 2_000_000
 def checked_broadcast_join(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small.
 
-    The row count of ``small`` is measured first. Beyond ``max_rows`` the plain
-    join is used; Spark then picks a sort-merge join and adaptive execution
-    splits any skewed key of ``big`` (``spark.sql.adaptive.skewJoin.enabled``).
+    The row count of ``small`` is measured first, reading no more than
+    ``max_rows + 1`` rows, so a large side stops the check early. Beyond
+    ``max_rows`` the plain join is used; Spark then picks a sort-merge join and
+    adaptive execution splits any skewed key of ``big``
+    (``spark.sql.adaptive.skewJoin.enabled``).
     """
-    if small.count() <= max_rows:
+    if small.limit(max_rows + 1).count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
