@@ -26,8 +26,8 @@ PIECES = regex.compile(r"\n|\p{L}+|'s|'t|'re|'ve|'m|'ll|'d|\p{N}|[^\s\p{L}\p{N}]
 WORD_END = "</w>"
 # Characters that Python's split() takes for white space and the vocabulary's pattern does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-CACHE_CHUNKS = 600_000
-BATCH_CHARS = 4_000_000
+CACHE_CHUNKS = 300_000
+BATCH_CHARS = 1_000_000
 NO_PAIR = np.int64(2**62)
 
 
@@ -103,7 +103,7 @@ class Encoder:
         widths = np.left_shift(1, np.ceil(np.log2(np.maximum(sizes, 2))).astype(np.int64))
         for width in np.unique(widths):
             rows = np.flatnonzero(widths == width)
-            step = max(1, 4_000_000 // int(width))
+            step = max(1, 1_000_000 // int(width))
             for part in (rows[i : i + step] for i in range(0, len(rows), step)):
                 ids, counts = self.merge_rows([words[i] for i in part], sizes[part], int(width))
                 flat, ends = ids.astype("<u4").tobytes(), np.cumsum(counts) * 4

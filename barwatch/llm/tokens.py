@@ -7,14 +7,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from barwatch.llm.bpe import Encoder
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_TOKENS = 4096
+BATCH_ROWS = 500
 
 
 def vocabulary_text(path: str | None = None) -> str:
@@ -53,15 +56,31 @@ def decode(ids: Column, vocabulary: str) -> Column:
     return texts(ids)
 
 
+def round_trip(texts: DataFrame, vocabulary: str) -> DataFrame:
+    """Add ``ids`` and ``decoded``, the text they are read back as, to a table with ``text``.
+
+    Both come from one Python process per task and in small batches, so memory doesn't grow with texts.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(vocabulary)
+        for batch in batches:
+            for at in range(0, len(batch), BATCH_ROWS):
+                part = batch.slice(at, BATCH_ROWS)
+                ids = list(encoder.encode(part["text"].to_pylist()))
+                decoded = pa.array([encoder.decode(x) for x in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary()), decoded], [*part.schema.names, "ids", "decoded"])
+
+    return texts.mapInArrow(run, StructType([*texts.schema, StructField("ids", BinaryType()), StructField("decoded", StringType())]))
+
+
 def encoded_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Digests of every document's ids and of the text that they decode to.
 
     Columns: doc_id, n_tokens, ids_sha256, decoded_sha256. Other columns are left out, repeated rows
     stay, and a null text counts as empty.
     """
-    ids = documents.select("doc_id", encode(F.col("text"), vocabulary).alias("ids"))
-    both = ids.select("doc_id", "ids", decode(F.col("ids"), vocabulary).alias("decoded"))
-    return both.select(
+    return round_trip(documents.select("doc_id", "text"), vocabulary).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
