@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwatch.llm import language, packing, secrets, tokens
+from barwatch.llm import language, lines, overlap, packing, pages, secrets, tokens, vectors
 from barwatch.session import checkpoint_root
 from barwatch.sources.tables import read_table
 
@@ -34,3 +34,35 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     cut = tokens.pieces(read_table(spark, root, "documents"), tokens.vocabulary_text())
     thin = cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).checkpoint()
     return packing.pack(thin, tokens.SEQUENCE_TOKENS)
+
+
+def extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the main text of every stored web page."""
+    return pages.extracted_pages(read_table(spark, root, "pages"))
+
+
+def link_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Find groups of documents whose four-word shingles overlap by 85 percent or more.
+
+    Columns: doc_id, n_shingles, component_id.
+    """
+    checkpoint_root(spark)
+    return overlap.components(read_table(spark, root, "documents"), words=4, percent=85)
+
+
+def link_similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Link stored embeddings of cosine 0.95 or more and name the groups they form.
+
+    Columns: vec_id, n_links, component_id, kept.
+    """
+    checkpoint_root(spark)
+    return vectors.near_duplicates(read_table(spark, root, "embeddings"))
+
+
+def dedup_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Drop lines that repeat an earlier line of the corpus up to small edits.
+
+    Columns: those of documents with the remaining text, n_lines and n_dropped.
+    """
+    checkpoint_root(spark)
+    return lines.deduplicated(read_table(spark, root, "documents"))
