@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barwatch.llm import language, lines, overlap, packing, pages, secrets, tokens, vectors
 from barwatch.session import checkpoint_root
@@ -30,10 +29,7 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
 
     Columns: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
     """
-    checkpoint_root(spark)
-    cut = tokens.pieces(read_table(spark, root, "documents"), tokens.vocabulary_text())
-    thin = cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).checkpoint()
-    return packing.pack(thin, tokens.SEQUENCE_TOKENS)
+    return packing.packed_documents(read_table(spark, root, "documents"), tokens.vocabulary_text())
 
 
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:

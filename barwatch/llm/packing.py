@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from barwatch.llm import tokens
+from barwatch.session import checkpoint_root
+
 # Pieces of one length are ranked in so many groups, so that a frequent length is no single task.
 RANK_GROUPS = 256
 
@@ -105,3 +108,14 @@ def pack(pieces: DataFrame, limit: int) -> DataFrame:
 
     placed = ranked(pieces).withColumn("place", place("length", "rank"))
     return placed.select(*(c for c in pieces.columns if c not in ("sequence_id", "offset")), "place.sequence_id", "place.offset")
+
+
+def packed_documents(documents: DataFrame, vocabulary: str, limit: int = tokens.SEQUENCE_TOKENS) -> DataFrame:
+    """Where each piece of each document's tokens goes.
+
+    Columns: doc_id, piece, start, length, ids_crc32, sequence_id, offset. A null text counts as empty; its
+    document is its end mark alone. doc_id must be unique.
+    """
+    checkpoint_root(documents.sparkSession)
+    cut = tokens.pieces(documents, vocabulary, limit)
+    return pack(cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).checkpoint(), limit)
