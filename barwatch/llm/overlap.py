@@ -5,8 +5,9 @@ gives a point, and the summed smaller coordinates of two points bound the overla
 R-tree over such points yields the few sets that can reach the threshold, and these are compared.
 
 So that trees stay local, documents are first brought together that agree in a whole part of their sets.
-With more parts than similar sets may have differences, similar sets always agree in some part. The
-trees search each such neighbourhood for connected documents only: what already belongs to a group is
+With more parts than similar sets may have differences, similar sets always agree in some part. Most
+parts stay untouched even, so a document that shares only few, as with a common passage, has no similar
+one and is left out. The trees search each such neighbourhood for connected documents only: what already belongs to a group is
 not compared again, so thousands of near copies cost thousands of comparisons, not millions.
 """
 
@@ -65,21 +66,27 @@ def differences(size: int, percent: int) -> int:
     return 2 * size * (100 - percent) // (100 + percent)
 
 
-def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
-    """A key for each part of a set, in its band of sizes and in that of its larger partners."""
-    n, keys = len(found), []
+def part_keys(found: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """A key for each part of a set, in its band of sizes and in that of its larger partners.
+
+    A key's lowest bit tells whether its band is odd. The second result says for even and odd bands how many
+    of the keys a similar set has at least: differences can change no more parts than there are differences.
+    """
+    n, keys, least = len(found), [], [1, 1]
     band = lambda size: math.ceil(math.log(max(size, 1), BAND) - 1e-9)
     for b in range(band(n), band(100 * n // percent) + 1):
-        parts = int(1.3 * differences(int(BAND**b) + 1, percent)) + SPARE_PARTS
+        changed = differences(int(BAND**b) + 1, percent)
+        parts = int(1.3 * changed) + SPARE_PARTS
         part = (found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
         content = np.add.reduceat(mixed(found), starts)
-        keys.append(mixed(content + mixed(part[starts] + np.uint64(b << 32))))
-    return np.concatenate(keys).view(np.int64)
+        keys.append(mixed(content + mixed(part[starts] + np.uint64(b << 32))) & ~np.uint64(1) | np.uint64(b & 1))
+        least[b & 1] = max(1, len(starts) - changed)
+    return np.concatenate(keys).view(np.int64), least
 
 
 def described(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """For each document the size of its set, a 128-bit digest of it and the keys of its parts."""
+    """For each document the size of its set, a 128-bit digest of it, the keys of its parts and how many of them similar sets share."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -88,10 +95,12 @@ def described(documents: DataFrame, words: int, percent: int) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 found = shingles(text, words, hashes)
                 digest = xxhash.xxh3_128_digest(found.tobytes())
-                rows.append((doc_id, len(found), *np.frombuffer(digest, "<i8").tolist(), part_keys(found, percent) if len(found) else []))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "high", "low", "parts"])
+                parts, least = part_keys(found, percent) if len(found) else ([], [1, 1])
+                rows.append((doc_id, len(found), *np.frombuffer(digest, "<i8").tolist(), parts, least))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "high", "low", "parts", "least"])
 
-    return documents.select("doc_id", "text").mapInPandas(describe, "doc_id long, n_shingles long, high long, low long, parts array<long>")
+    schema = "doc_id long, n_shingles long, high long, low long, parts array<long>, least array<int>"
+    return documents.select("doc_id", "text").mapInPandas(describe, schema)
 
 
 class CountTree:
@@ -178,8 +187,13 @@ def components(documents: DataFrame, words: int = 5, percent: int = 80) -> DataF
     distinct = sets.join(copies.select("doc_id"), "doc_id")
     keys = distinct.select("doc_id", F.explode("parts").alias("part")).repartition("part")
     shared = keys.groupBy("part").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("top")).where("b < top")
-    near = keys.join(shared.hint("shuffle_hash"), "part").select(F.col("doc_id").alias("a"), "b")
-    places = connected_components(near).withColumnRenamed("node", "doc_id")
+    odd = F.col("part").bitwiseAND(1).cast("int").alias("odd")
+    met = keys.join(shared.hint("shuffle_hash"), "part").select("doc_id", "b", odd).checkpoint()
+    enough = F.col("agreed") >= F.get("least", F.col("odd"))
+    likely = met.groupBy("doc_id", "odd").agg(F.count("*").alias("agreed")).join(distinct.select("doc_id", "least"), "doc_id").where(enough)
+    near = met.join(likely.select("doc_id", "odd"), ["doc_id", "odd"], "left_semi").select(F.col("doc_id").alias("a"), "b")
+    reached = connected_components(near).withColumnRenamed("node", "doc_id")
+    places = reached.join(likely.select("doc_id"), "doc_id", "left_semi")
 
     sizes = distinct.select("doc_id", "n_shingles").join(places, "doc_id")
     tasks = sizes.groupBy("component").agg(F.ceil(F.sum("n_shingles") / TASK_SHINGLES).cast("int").alias("shares"))
