@@ -37,8 +37,8 @@ def is_finite(c) -> Column:
 
 
 def round_half_away(c) -> Column:
-    """Round a double to a BIGINT, halves away from zero."""
-    return F.round(col(c)).cast("bigint")
+    """Round a double to a BIGINT, halves away from zero; NULL if it is out of range."""
+    return F.round(col(c)).try_cast("bigint")
 
 
 def local_time(ts="time_stamp", zone: str = MARKET_ZONE) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwatch.functions.exprs import is_finite
 from barwatch.schemas import BAR_KEY, BAR_VALUES
 
 # Compared columns in reporting order, and which are compared with a tolerance.
@@ -17,7 +18,8 @@ def agree(a: Column, b: Column, tolerant: bool) -> Column:
     """Both NULL, or both present and equal (doubles within a relative tolerance)."""
     both_null = a.isNull() & b.isNull()
     if tolerant:
-        equal = (a == b) | (F.abs(a - b) <= F.lit(RELATIVE_TOLERANCE) * F.greatest(F.abs(a), F.abs(b)))
+        near = F.abs(a - b) <= F.lit(RELATIVE_TOLERANCE) * F.greatest(F.abs(a), F.abs(b))
+        equal = (a == b) | (is_finite(a) & is_finite(b) & near)
     else:
         equal = a == b
     return both_null | (a.isNotNull() & b.isNotNull() & F.coalesce(equal, F.lit(False)))

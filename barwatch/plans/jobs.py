@@ -158,11 +158,12 @@ def anomaly_rescoring(spark: SparkSession, root: str) -> DataFrame:
     base = raw.withColumn("fetch_time", F.lit(None).cast("timestamp"))
     table = BarTable.create(spark, f"{run}/bars", newest_per_key(base))
     anomalies = AnomalyTable(spark, f"{run}/anomalies")
-    anomalies.replace(distinct_bars(raw).select(*BAR_KEY), R.anomaly_confidence(raw).select(*ANOMALY_COLUMNS))
+    anomalies.replace(distinct_bars(raw).select(*BAR_KEY), R.anomaly_confidence(distinct_bars(raw)).select(*ANOMALY_COLUMNS))
     before = raw
     table.upsert(batch)
     after = table.bars()
-    changes, starts = rescore(before, after, batch)
+    # The merge also settles conflicting rows of keys that are not in the batch, so all keys are compared.
+    changes, starts = rescore(before, after)
     changes = _persisted(spark, changes, f"{run}/changes")
     rescored = score_window(after, starts)
     anomalies.replace(rescored.select(*BAR_KEY), R.rows_of_fired(rescored).select(*ANOMALY_COLUMNS))

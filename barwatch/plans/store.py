@@ -105,8 +105,9 @@ class BarTable:
 
     def _stage(self, rows: DataFrame, purpose: str) -> DataFrame:
         stage = f"{self.location}/_staging/{purpose}-{uuid.uuid4().hex}"
-        rows.select(*self.columns, PARTITION).write.partitionBy(PARTITION).parquet(stage)
-        return self.spark.read.parquet(stage)
+        rows = rows.select(*self.columns, PARTITION)
+        rows.write.partitionBy(PARTITION).parquet(stage)
+        return self.spark.read.schema(rows.schema).parquet(stage)  # no files to infer it from if there are no rows
 
     def _overwrite_dates(self, staged: DataFrame) -> None:
         view = f"staged_{uuid.uuid4().hex[:12]}"
@@ -167,6 +168,7 @@ def _small(df: DataFrame, limit: int = 100_000) -> bool:
 ANOMALY_KEY = ["ticker", "time_stamp", "anomaly_type"]
 ANOMALY_COLUMNS = ANOMALY_KEY + ["metric", "threshold", "confidence"]
 ANOMALY_PARTITION = "anomaly_date"
+ANOMALY_SCHEMA = "ticker string, time_stamp timestamp, anomaly_type string, metric double, threshold double, confidence double"
 
 
 class AnomalyTable:
@@ -174,7 +176,9 @@ class AnomalyTable:
 
     ``replace`` is keyed by bar: every stored row of a re-scored bar is dropped
     and the bar's new rows are added, so a bar that no longer fires loses its
-    old rows and a rerun over the same bars leaves the same table.
+    old rows and a rerun over the same bars leaves the same table. Each re-scored
+    date also gets one row of NULLs, which readers skip: a dynamic overwrite only
+    clears dates that have a new row.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -189,17 +193,20 @@ class AnomalyTable:
 
     def read(self) -> DataFrame:
         if not self._exists():
-            schema = "ticker string, time_stamp timestamp, anomaly_type string, metric double, threshold double, confidence double"
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.location).select(*ANOMALY_COLUMNS)
+            return self.spark.createDataFrame([], ANOMALY_SCHEMA)
+        return self._stored(self.location).select(*ANOMALY_COLUMNS)
+
+    def _stored(self, path: str) -> DataFrame:
+        rows = self.spark.read.schema(f"{ANOMALY_SCHEMA}, {ANOMALY_PARTITION} date").parquet(path)
+        return rows.filter(F.col("anomaly_type").isNotNull())
 
     def replace(self, scored_bars: DataFrame, rows: DataFrame) -> None:
         """Swap in ``rows`` for every bar in ``scored_bars`` (ticker, time_stamp)."""
         scored = scored_bars.select(*BAR_KEY).distinct().withColumn(ANOMALY_PARTITION, utc_date("time_stamp"))
         new_rows = rows.select(*ANOMALY_COLUMNS).withColumn(ANOMALY_PARTITION, utc_date("time_stamp"))
+        touched = scored.select(ANOMALY_PARTITION).unionByName(new_rows.select(ANOMALY_PARTITION)).distinct()
         if self._exists():
-            touched = scored.select(ANOMALY_PARTITION).unionByName(new_rows.select(ANOMALY_PARTITION)).distinct()
-            current = self.spark.read.parquet(self.location)
+            current = self._stored(self.location)
             touched_b = F.broadcast(touched) if _small(touched) else touched
             kept = (
                 current.join(touched_b, ANOMALY_PARTITION, "left_semi")
@@ -210,8 +217,9 @@ class AnomalyTable:
         else:
             merged = new_rows
         stage = f"{self.location}_staging/{uuid.uuid4().hex}"
+        merged = merged.unionByName(touched, allowMissingColumns=True)
         merged.repartition(ANOMALY_PARTITION).write.partitionBy(ANOMALY_PARTITION).parquet(stage)
-        staged = self.spark.read.parquet(stage)
+        staged = self.spark.read.schema(merged.schema).parquet(stage)
         (
             staged.select(*ANOMALY_COLUMNS, ANOMALY_PARTITION)
             .write.mode("overwrite")

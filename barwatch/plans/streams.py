@@ -60,10 +60,13 @@ def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_feed(spark: SparkSession, root: str, runs: int = 2) -> DataFrame:
-    """Alerts of the stored table read as a stream, over ``runs`` restarts of one checkpoint."""
+    """Alerts of the stored table read as a stream, over ``runs`` restarts of one checkpoint.
+
+    All files that wait are one batch: the rules look at neighbouring bars, which may be in any of them.
+    """
     run = new_run_dir(spark, "alert_feed")
     for _ in range(runs):
-        bars = parquet_stream(spark, tables.table_path(root, "ohlc_table"), max_files_per_trigger=1)
+        bars = parquet_stream(spark, tables.table_path(root, "ohlc_table"))
         query = (
             bars.writeStream.foreachBatch(
                 lambda df, bid: alerts.alert_batch(df, bid, f"{run}/history", f"{run}/alerts")

@@ -65,7 +65,9 @@ def parse_messages(records: DataFrame) -> DataFrame:
     parsed = records.withColumn("_text", text).withColumn(
         "_j", F.from_json("_text", _TEXT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     )
-    is_object = F.col("_text").isNotNull() & F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
+    # The parser stops after the first value, so a text must also be the first of exactly two array elements.
+    alone = F.size(F.from_json(F.concat(F.lit("["), "_text", F.lit(",0]")), "array<string>")) == 2
+    is_object = F.coalesce(alone, F.lit(False)) & F.col("_text").isNotNull() & F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
     return parsed.withColumn("_is_object", is_object)
 
 
@@ -73,13 +75,19 @@ def _field(name: str) -> Column:
     return F.col(f"_j.{name}")
 
 
+def _instant(name: str) -> Column:
+    """A field that holds a date and a time of day; Spark's cast alone would fill in either."""
+    text = _field(name)
+    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), text.try_cast("timestamp"))
+
+
 def decoded_fields() -> dict[str, Column]:
     """Typed message fields from ``_j``; absent, null or unconvertible values give NULL."""
-    fields = {"ticker": _field("ticker"), "time_stamp": _field("time_stamp").try_cast("timestamp")}
+    fields = {"ticker": _field("ticker"), "time_stamp": _instant("time_stamp")}
     for name in ("open", "high", "low", "close", "volume", "vwap"):
         fields[name] = _number(_field(name), "double")
     fields["number_transactions"] = _field("number_transactions").try_cast("bigint")
-    fields["fetch_time"] = _field("fetch_time").try_cast("timestamp")
+    fields["fetch_time"] = _instant("fetch_time")
     return fields
 
 

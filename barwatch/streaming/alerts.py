@@ -61,7 +61,8 @@ def alert_batch(batch: DataFrame, batch_id: int, history_dir: str, alerts_dir: s
     """New alerts of one batch: rule rows at or above the alert confidence not alerted before."""
     spark = batch.sparkSession
     append_history(batch, history_dir)
-    history = spark.read.parquet(history_dir)
+    schema = batch.select(*BAR_COLUMNS).schema.add("bar_date", "date")
+    history = spark.read.schema(schema).parquet(history_dir)
     hits = R.rows_of_fired(rescored(history, batch)).filter(F.col("confidence") >= ALERT_CONFIDENCE)
     earlier = _earlier_batches(spark, alerts_dir, batch_id)
     if earlier is not None:
