@@ -14,6 +14,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwatch.session import new_run_dir
+
 EDITS = 1
 SHORTEST = 24  # shorter lines must be equal
 LETTERS = "aeinorst"  # their counts tell most lines apart before the edit distance is taken
@@ -49,9 +51,12 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 
 
 def keys(line: Column, size: Column, edits: int) -> Column:
-    """The keys under which a line can meet similar ones, as hashes of (length, segment number, content)."""
+    """The keys under which a line can meet similar ones, as hashes of (length, segment number, content).
+
+    A line offers its own segments and looks for those of longer lines; shorter ones look for it.
+    """
     parts, found = edits + 1, []
-    for gap in range(-edits, edits + 1):
+    for gap in range(edits + 1):
         length = size + gap  # of the other line
         for i in range(parts):
             start, end = F.floor(length * i / parts), F.floor(length * (i + 1) / parts)
@@ -75,20 +80,27 @@ def edited_copies(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     long = lines.where(size >= SHORTEST)
     keyed = long.select("high", F.explode(keys(F.col("line"), size, edits)).alias("key")).repartition("key")
     met = keyed.groupBy("key").agg(F.min("high").alias("least"), F.max("high").alias("most")).where("least < most").select("key")
-    members = keyed.join(met.hint("shuffle_hash"), "key").distinct()
+    # Members are few beside all lines. Stored, their size is known before the texts are joined.
+    stored = f"{new_run_dir(lines.sparkSession, 'lines')}/members"
+    keyed.join(met.hint("shuffle_hash"), "key").distinct().write.parquet(stored)
+    members = lines.sparkSession.read.parquet(stored)
     counts = [(size - F.char_length(F.replace("line", F.lit(c), F.lit("")))).alias(f"n_{c}") for c in LETTERS]
     texts = (
         long.join(members.select("high").distinct(), "high", "left_semi")
         .groupBy("high", "low")
         .agg(F.first("line").alias("line"))
         .join(firsts, ["high", "low"])
-        .select("high", "low", "place", F.regexp_extract_all("line", F.lit("(?s)."), F.lit(0)).alias("chars"), *counts)
+        .select("high", "low", "place", "line", *counts)
     )
     here = members.join(texts, "high")
     later, earlier = here.alias("later"), here.alias("earlier")
     apart = reduce(add, (F.abs(F.col(f"later.n_{c}") - F.col(f"earlier.n_{c}")) for c in LETTERS))
-    similar = F.when(apart <= 2 * edits, within_edits(F.col("later.chars"), F.col("earlier.chars"), edits)).otherwise(False)
-    pairs = (F.col("later.key") == F.col("earlier.key")) & (F.col("earlier.place") < F.col("later.place")) & similar
+    chars = [F.regexp_extract_all(f"{side}.line", F.lit("(?s)."), F.lit(0)).alias(side) for side in ("later", "earlier")]
+    close = F.exists(F.array(F.struct(*chars)), lambda pair: within_edits(pair["later"], pair["earlier"], edits))
+    similar = F.when(apart <= 2 * edits, close).otherwise(False)
+    # Both sides read the same columns, so that Spark shuffles their common table once.
+    other = (F.col("later.high") != F.col("earlier.high")) | (F.col("later.low") != F.col("earlier.low"))
+    pairs = (F.col("later.key") == F.col("earlier.key")) & (F.col("earlier.place") < F.col("later.place")) & other & similar
     return later.join(earlier, pairs, "left_semi").select("high", "low").distinct()
 
 
