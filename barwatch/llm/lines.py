@@ -18,6 +18,7 @@ from barwatch.session import new_run_dir
 
 EDITS = 1
 SHORTEST = 24  # shorter lines must be equal
+FILTER_WORDS = 1 << 18  # the most rows of the broadcast bit filter, about 10 MB
 LETTERS = "aeinorst"  # their counts tell most lines apart before the edit distance is taken
 
 
@@ -74,6 +75,18 @@ def split_lines(documents: DataFrame) -> DataFrame:
     return lines.select("doc_id", "number", "line", place.cast("decimal(38,0)").alias("place"), F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
 
 
+def perhaps_among(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """The lines whose digest may be one of ``members``; none that is one gets lost.
+
+    Digests set bits in a filter of fixed size, so that most other lines needn't be shuffled with their text
+    for the exact join that follows. With over some ten million members most bits are set, and all lines pass.
+    """
+    word = F.pmod("high", F.lit(FILTER_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(high, 58) as int))")
+    words = members.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    return lines.withColumn("word", word).join(F.broadcast(words), "word").where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+
+
 def edited_copies(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     """Digests of the lines that are within ``edits`` of a different line that comes earlier."""
     size = F.char_length("line")
@@ -86,7 +99,8 @@ def edited_copies(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     members = lines.sparkSession.read.parquet(stored)
     counts = [(size - F.char_length(F.replace("line", F.lit(c), F.lit("")))).alias(f"n_{c}") for c in LETTERS]
     texts = (
-        long.join(members.select("high").distinct(), "high", "left_semi")
+        perhaps_among(long, members)
+        .join(members.select("high").distinct(), "high")  # a semi join would be moved below the filter
         .groupBy("high", "low")
         .agg(F.first("line").alias("line"))
         .join(firsts, ["high", "low"])
