@@ -3,11 +3,13 @@
 Lines are split into one segment more than edits are allowed, so two similar lines share a whole segment.
 Each line offers its segments under its length, and probes substrings at the places where the segments of
 lines of near lengths can lie. Only lines that meet under such a key are compared, by a bit-parallel edit
-distance within the band that the allowed edits leave.
+distance within the band that the allowed edits leave. Longer lines may differ in more places, so each band
+of lengths has its own number of edits and segments.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 
 from barwatch.session import new_run_dir
 
-EDITS = 1
-SHORTEST = 24  # shorter lines must be equal
+# The least characters of a line and the edits allowed from there on; five change a word of usual length.
+# Shorter lines must be equal.
+BANDS = ((24, 1), (48, 3), (60, 5))
 FILTER_WORDS = 1 << 18  # the most rows of the broadcast bit filter, about 10 MB
 LETTERS = "aeinorst"  # their counts tell most lines apart before the edit distance is taken
 
@@ -68,6 +71,25 @@ def keys(line: Column, size: Column, edits: int) -> Column:
     return F.array_distinct(F.array(*found))
 
 
+def band_keys(line: Column, size: Column, bands: tuple[tuple[int, int], ...]) -> Column:
+    """The keys of a line in each band where it can be the shorter or the longer one of two similar lines."""
+    found = []
+    for i, (shortest, edits) in enumerate(bands):
+        inside = size >= shortest
+        if i + 1 < len(bands):
+            inside &= size < bands[i + 1][0] + edits
+        found.append(F.when(inside, keys(line, size, edits)).otherwise(F.array().cast("array<bigint>")))
+    return F.array_distinct(F.concat(*found))
+
+
+def by_band(size: Column, bands: tuple[tuple[int, int], ...], value: Callable[[int], Column]) -> Column:
+    """What ``value`` gives for the edits that are allowed at a length."""
+    found = value(bands[0][1])
+    for shortest, edits in bands[1:]:
+        found = F.when(size >= shortest, value(edits)).otherwise(found)
+    return found
+
+
 def split_lines(documents: DataFrame) -> DataFrame:
     """Every line that isn't blank with its place in corpus order and a 128-bit digest."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("number", "line")).where("trim(line) != ''")
@@ -87,11 +109,11 @@ def perhaps_among(lines: DataFrame, members: DataFrame) -> DataFrame:
     return lines.withColumn("word", word).join(F.broadcast(words), "word").where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
 
 
-def edited_copies(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
-    """Digests of the lines that are within ``edits`` of a different line that comes earlier."""
+def edited_copies(lines: DataFrame, firsts: DataFrame, bands: tuple[tuple[int, int], ...]) -> DataFrame:
+    """Digests of the lines that are within the allowed edits of a different line that comes earlier."""
     size = F.char_length("line")
-    long = lines.where(size >= SHORTEST)
-    keyed = long.select("high", F.explode(keys(F.col("line"), size, edits)).alias("key")).repartition("key")
+    long = lines.where(size >= bands[0][0])
+    keyed = long.select("high", F.explode(band_keys(F.col("line"), size, bands)).alias("key")).repartition("key")
     met = keyed.groupBy("key").agg(F.min("high").alias("least"), F.max("high").alias("most")).where("least < most").select("key")
     # Members are few beside all lines. Stored, their size is known before the texts are joined.
     stored = f"{new_run_dir(lines.sparkSession, 'lines')}/members"
@@ -110,19 +132,24 @@ def edited_copies(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     later, earlier = here.alias("later"), here.alias("earlier")
     apart = reduce(add, (F.abs(F.col(f"later.n_{c}") - F.col(f"earlier.n_{c}")) for c in LETTERS))
     chars = [F.regexp_extract_all(f"{side}.line", F.lit("(?s)."), F.lit(0)).alias(side) for side in ("later", "earlier")]
-    close = F.exists(F.array(F.struct(*chars)), lambda pair: within_edits(pair["later"], pair["earlier"], edits))
-    similar = F.when(apart <= 2 * edits, close).otherwise(False)
+    shorter = F.least(F.char_length("later.line"), F.char_length("earlier.line"))
+    close = F.exists(
+        F.array(F.struct(*chars)),
+        lambda pair: by_band(shorter, bands, lambda edits: within_edits(pair["later"], pair["earlier"], edits)),
+    )
+    similar = F.when(apart <= by_band(shorter, bands, lambda edits: F.lit(2 * edits)), close).otherwise(False)
     # Both sides read the same columns, so that Spark shuffles their common table once.
     other = (F.col("later.high") != F.col("earlier.high")) | (F.col("later.low") != F.col("earlier.low"))
     pairs = (F.col("later.key") == F.col("earlier.key")) & (F.col("earlier.place") < F.col("later.place")) & other & similar
     return later.join(earlier, pairs, "left_semi").select("high", "low").distinct()
 
 
-def deduplicated(documents: DataFrame, edits: int = EDITS) -> DataFrame:
+def deduplicated(documents: DataFrame, bands: tuple[tuple[int, int], ...] = BANDS) -> DataFrame:
     """Documents without the lines that repeat an earlier line of the corpus.
 
-    Corpus order is by doc_id and line. A line goes if it equals an earlier one, or if it has at least
-    ``SHORTEST`` characters and is at most ``edits`` character edits from an earlier one. Blank lines stay.
+    Corpus order is by doc_id and line. A line goes if it equals an earlier one, or if it is at most as
+    many character edits from an earlier one as ``bands`` allows at the length of the shorter of the two. Its
+    rows are the least length and the edits from there on, both rising. Blank lines stay.
     The columns are those of ``documents`` with the remaining text and n_chars (if there), and n_lines and
     n_dropped. Documents stay even if no line is left; their text is then empty. A null text stays null.
     doc_id must be unique.
@@ -130,7 +157,7 @@ def deduplicated(documents: DataFrame, edits: int = EDITS) -> DataFrame:
     lines = split_lines(documents)
     thin = lines.select("doc_id", "number", "place", "high", "low")
     firsts = thin.groupBy("high", "low").agg(F.min("place").alias("place"))
-    edited = edited_copies(lines, firsts, edits).withColumn("edited", F.lit(True))
+    edited = edited_copies(lines, firsts, bands).withColumn("edited", F.lit(True))
     first = firsts.join(edited, ["high", "low"], "left").select("high", "low", F.when(F.col("edited").isNull(), F.col("place")).alias("kept"))
     gone = thin.join(first, ["high", "low"]).where(~F.col("place").eqNullSafe(F.col("kept")))
     drops = gone.groupBy("doc_id").agg(F.collect_list("number").alias("_drops"))
