@@ -3,7 +3,8 @@
 Equal vectors are one node. Nodes are dealt to the shards of their two nearest cluster centres. Each shard
 links its nodes by robust pruning: a node keeps its nearest neighbour and drops those that the neighbour
 reaches better, until its list is full. The lists that a node has in different shards are united. Each node
-then searches the shards near it: greedily from the medoid, and on through all nodes within range. Links are
+then searches the shards near it: greedily from the medoid, and on through all nodes within range. The nodes
+that search a shard are split into chunks, so that no task holds more of them in a dense region. Links are
 verified in double precision. An audit compares links of a few nodes with brute force over all vectors, and
 the search is widened if it misses too many.
 """
@@ -113,14 +114,16 @@ def search(queries: np.ndarray, own: np.ndarray, x: np.ndarray, links: tuple[np.
     return found
 
 
-def labels(found: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """A common label for queries that share nodes: the smallest row reached. ``columns``: each node's own row."""
-    label = np.arange(len(found))
+def labels(found: np.ndarray, queries: np.ndarray, columns: np.ndarray, rows: int) -> np.ndarray:
+    """A common label for rows that links join: the smallest row reached.
+
+    ``queries`` and ``columns`` are the rows of the searching nodes and of those that can be found.
+    """
+    label = np.arange(rows, dtype=np.int32)
     while True:
-        node = np.where(found, label[:, None], len(found)).min(0, initial=len(found))
-        node = np.minimum(node, label[columns])
-        new = np.minimum(label, np.where(found, node[None, :], len(found)).min(1, initial=len(found)))
-        np.minimum.at(new, columns, node)
+        new = label.copy()
+        new[columns] = np.minimum(new[columns], np.where(found, label[queries][:, None], np.int32(rows)).min(0, initial=rows))
+        new[queries] = np.minimum(new[queries], np.where(found, new[columns], np.int32(rows)).min(1, initial=rows))
         if (new == label).all():
             return label
         label = new
@@ -132,6 +135,12 @@ def usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def mixed(ids: np.ndarray) -> np.ndarray:
+    """Hashes of ids that don't depend on their remainders."""
+    x = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return ((x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(33)).astype(np.int64)
+
+
 def units(vectors: pd.Series) -> np.ndarray:
     x = np.stack(vectors.tolist()).astype(np.float64)
     x /= np.abs(x).max(1, keepdims=True)
@@ -145,19 +154,30 @@ def linked(nodes: DataFrame, total: int, dims: int, cosine: float, slack: float)
     share = np.bincount((sample @ middle.T).argmax(1), minlength=len(middle)) / len(sample)
     blocks = np.maximum(1, np.ceil(share * total / (2 * SHARD))).astype(int)
 
+    def near_shards(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's rank of the shards, and which of them it searches."""
+        near = x @ middle.T
+        rank = np.argsort(np.argsort(-near, axis=1), axis=1)
+        return rank, (near >= near.max(1, keepdims=True) - slack) | (rank < 2)
+
+    chunks = np.maximum(1, np.ceil(near_shards(sample)[1].mean(0) * total / SHARD)).astype(int)
+
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            near = units(batch["embedding"]) @ middle.T
-            rank = np.argsort(np.argsort(-near, axis=1), axis=1)
-            row, shard = np.nonzero((near >= near.max(1, keepdims=True) - slack) | (rank < 2))
+            rank, searched = near_shards(units(batch["embedding"]))
+            row, shard = np.nonzero(searched)
             times = blocks[shard]
             block = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
             row, shard = np.repeat(row, times), np.repeat(shard, times)
-            out = batch.iloc[row].assign(shard=shard, block=block)
-            here = out["vec_id"].to_numpy() % blocks[shard] == block
+            ids = batch["vec_id"].to_numpy()[row]
+            here = ids % blocks[shard] == block
+            chunk = mixed(ids) % chunks[shard]
+            out = batch.iloc[row].assign(shard=shard, block=block, chunk=chunk, chunks=chunks[shard])
             yield out.assign(member=here & (rank[row, shard] < 2), home=here & (rank[row, shard] == 0))
 
-    dealt = nodes.mapInPandas(deal, "vec_id long, copies long, embedding array<double>, shard int, block int, member boolean, home boolean")
+    dealt = nodes.mapInPandas(
+        deal, "vec_id long, copies long, embedding array<double>, shard int, block int, chunk int, chunks int, member boolean, home boolean"
+    )
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         ids, lists = rows["vec_id"].to_numpy(), neighbours(units(rows["embedding"]))
@@ -168,8 +188,8 @@ def linked(nodes: DataFrame, total: int, dims: int, cosine: float, slack: float)
 
     def find(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("vec_id").reset_index(drop=True)
-        x, columns = units(rows["embedding"]), np.flatnonzero(rows["member"])
-        if not len(columns):
+        x, columns, queries = units(rows["embedding"]), np.flatnonzero(rows["member"]), np.flatnonzero(rows["searches"])
+        if not len(columns) or not len(queries):
             return pd.DataFrame({"vec_id": [], "n": [], "label": []})
         nodes = rows.iloc[columns]
         ids = nodes["vec_id"].to_numpy()
@@ -179,15 +199,23 @@ def linked(nodes: DataFrame, total: int, dims: int, cosine: float, slack: float)
         links = both_ways(node[here], at[here], len(ids))
         own = np.full(len(x), -1)
         own[columns] = np.arange(len(columns))
-        found = np.concatenate([search(x[a : a + SHARD], own[a : a + SHARD], x[columns], links, cosine) for a in range(0, len(x), SHARD)])
-        found[columns, np.arange(len(columns))] = True
-        others = found.copy()
-        others[columns, np.arange(len(columns))] = False
-        n = others @ np.where(nodes["home"], nodes["copies"], 0)
-        return pd.DataFrame({"vec_id": rows["vec_id"], "n": n, "label": rows["vec_id"].to_numpy()[labels(found, columns)]})
-
-    placed = dealt.join(united, "vec_id")
-    return placed.groupBy("shard", "block").applyInPandas(find, "vec_id long, n long, label long")
+        own = own[queries]
+        found = np.concatenate([search(x[queries[a : a + SHARD]], own[a : a + SHARD], x[columns], links, cosine) for a in range(0, len(queries), SHARD)])
+        there = np.flatnonzero(own >= 0)
+        found[there, own[there]] = False
+        n = np.zeros(len(x), np.int64)
+        n[queries] = found @ np.where(nodes["home"], nodes["copies"], 0)
+        label = labels(found, queries, columns, len(x))
+        # Found nodes get a label too, as they join the groups of different chunks.
+        told = rows["searches"].to_numpy() | (label != np.arange(len(x)))
+        told[columns[found.any(0)]] = True
+        return pd.DataFrame({"vec_id": rows["vec_id"], "n": n, "label": rows["vec_id"].to_numpy()[label]})[told]
+
+    # The searching nodes of a chunk meet all members of the block.
+    every = F.explode(F.when(F.col("member"), F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(F.array("chunk")))
+    sent = dealt.withColumn("to", every).withColumn("searches", F.col("to") == F.col("chunk")).drop("chunk", "chunks")
+    placed = sent.join(united, "vec_id")
+    return placed.groupBy("shard", "block", "to").applyInPandas(find, "vec_id long, n long, label long")
 
 
 def recall(nodes: DataFrame, found: DataFrame, total: int, cosine: float) -> float:
