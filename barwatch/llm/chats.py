@@ -16,6 +16,7 @@ BUDGET = 2048
 HISTORY = 512
 TURN_TOKENS = 4  # what the marks of a turn cost
 BLOCK_TURNS = 1024
+IS_HEAD = "start = 0 and role = 'system'"
 # What follows the first bracket of control strings, in this template and in common others.
 CONTROL = r"(?=\||/?s>|/?INST\]|/?<?/?SYS>>)"
 
@@ -35,7 +36,7 @@ def tokens(text: Column) -> Column:
 
 
 def placed(conversations: DataFrame) -> DataFrame:
-    """Turns with their tokens and how many tokens stand before them in the conversation."""
+    """Turns with their tokens, how many tokens stand before them, and those of the conversation's system turn."""
     text = lambda name: escaped(F.coalesce(name, F.lit("")))
     size = (tokens(F.coalesce("text", F.lit(""))) + TURN_TOKENS).cast("long")
     turns = conversations.select("conv_id", "turn", text("role").alias("role"), text("text").alias("text"), size.alias("size"))
@@ -46,7 +47,10 @@ def placed(conversations: DataFrame) -> DataFrame:
     blocks = blocks.withColumn("before", F.sum("total").over(Window.partitionBy("conv_id").orderBy("block")) - F.col("total"))
     rows = Window.partitionBy("conv_id", "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     inside = turns.withColumn("inside", F.sum("size").over(rows) - F.col("size"))
-    return inside.join(blocks, ["conv_id", "block"]).select("conv_id", "role", "text", "size", (F.col("before") + F.col("inside")).alias("start"))
+    found = inside.join(blocks, ["conv_id", "block"]).select("conv_id", "block", "role", "text", "size", (F.col("before") + F.col("inside")).alias("start"))
+    # Joined by block, so that a very long conversation isn't joined in one task.
+    heads = blocks.select("conv_id", "block").join(found.where(IS_HEAD).select("conv_id", F.col("size").alias("head")), "conv_id")
+    return found.join(heads, ["conv_id", "block"], "left").drop("block").fillna(0, ["head"])
 
 
 def windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
@@ -57,18 +61,25 @@ def windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTO
     assistant says for the first time, in code points. A window exceeds ``budget`` tokens only where the
     system turn and a single long turn need it. Repeated rows are turns of their own.
     """
-    stride = budget - history
-    turns = placed(conversations).withColumn("window", F.floor(F.col("start") / stride))
-    system = turns.where((F.col("start") == 0) & (F.col("role") == "system"))
-    cells = turns.groupBy("conv_id", "window").agg(F.min("start").alias("base"), F.sum("size").alias("new"))
-    cells = cells.withColumn("last", F.lag("window").over(Window.partitionBy("conv_id").orderBy("window"))).where("last is not null")
-    cells = cells.join(system.select("conv_id", F.col("size").alias("head")), "conv_id", "left")
-    room = F.greatest(F.lit(0), F.least(F.lit(history), F.lit(budget) - F.col("new") - F.coalesce("head", F.lit(0))))
-    later = cells.select("conv_id", F.col("window").alias("later"), F.col("last").alias("window"), (F.col("base") - room).alias("since"))
+    is_head, start, head = F.expr(IS_HEAD), F.col("start"), F.col("head")
+    turns = placed(conversations).withColumn("own", F.when(is_head, 0).otherwise(F.col("size")))
+    # Only the last turn that starts in a stride can exceed the budget; it then gets a window of its own.
+    stride = F.greatest(F.lit(1), F.lit(budget - history) - head)
+    turns = turns.withColumn("stride", F.floor(F.greatest(F.lit(0), start - head) / stride))
+    inside = Window.partitionBy("conv_id", "stride")
+    total, last = F.sum("own").over(inside), F.max("start").over(inside)
+    alone = (start == last) & (total + head > budget) & (total > F.col("own"))
+    turns = turns.withColumn("window", 2 * F.col("stride") + alone.cast("long"))
+    cells = turns.groupBy("conv_id", "window").agg(F.min("start").alias("base"), F.sum("own").alias("new"), F.max("head").alias("head"))
+    room = F.greatest(F.lit(0), F.least(F.lit(history), F.lit(budget) - F.col("new") - head))
+    later = cells.where("base > 0").select("conv_id", F.col("window").alias("later"), "base", F.greatest(F.lit(0), F.col("base") - room).alias("since"))
     row = lambda df, window, part: df.select("conv_id", F.col(window).alias("window"), F.lit(part).alias("part"), "start", "role", "text")
-    heads = row(system.drop("window").join(later.select("conv_id", "later"), "conv_id"), "later", 0)
-    is_head = (F.col("start") == 0) & (F.col("role") == "system")
-    repeats = row(turns.join(later, ["conv_id", "window"]).where((F.col("start") >= F.col("since")) & ~is_head), "later", 1)
+    heads = row(turns.where(is_head).drop("window").join(later.select("conv_id", "later"), "conv_id"), "later", 0)
+    # Repeated turns can come from several windows, so they are found by their place.
+    near = lambda place: F.floor(place / max(history, 1))
+    places = later.where("since < base").withColumn("near", F.explode(F.sequence(near(F.col("since")), near(F.col("base") - 1))))
+    again = turns.where(~is_head).drop("window").withColumn("near", near(start)).join(places, ["conv_id", "near"])
+    repeats = row(again.where((start >= F.col("since")) & (start < F.col("base"))), "later", 1)
     parts = row(turns, "window", 2).unionByName(heads).unionByName(repeats)
 
     lead = F.concat(F.lit(START), "role", F.lit(MIDDLE))
