@@ -3,7 +3,9 @@
 The text of a page hangs on root-to-leaf tag paths. For each path the text length and the punctuation
 per node tell running text from menus and labels. The ratios are smoothed over the paths of the same
 container, fused, and compared with the best container's, which gives the content nodes. Elements that
-never hold an article's text, by their tag or by a word of their class, id or role, are left out first.
+never hold an article's text by their tag are left out first. So are forms and elements with a telling word in
+their class, id or role, unless they wrap an article element or, where none stands outside of them, most of
+the page's running text.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 CLOSES = {tag: group for group in (("p",), ("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for tag in group}
 # Blocks that end an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
-NEVER = frozenset("head nav footer aside form button select menu dialog object".split())
+NEVER = frozenset("head nav footer aside button select menu dialog object".split())
 ARTICLES = frozenset(("article", "main"))
 CONTAINERS = frozenset("body div section td article main".split())
 BOILERPLATE = re.compile(
@@ -43,9 +45,9 @@ OUTSIDE_ARTICLE = 0.05
 LINKED = 0.05
 
 
-def left_out(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element never holds the article: by tag, or by class, id or role."""
-    if tag in NEVER or (tag == "header" and not in_article):
+def doubtful(tag: str, attributes: str) -> bool:
+    """Whether an element seldom holds the article: a form, or by a word of its class, id or role."""
+    if tag == "form":
         return True
     if tag in ("html", "body") or not attributes:
         return False
@@ -54,25 +56,30 @@ def left_out(tag: str, attributes: str, in_article: bool) -> bool:
 
 def text_blocks(html: str) -> list[tuple[str, str, str]]:
     """Blocks of text in page order as (container, path, text), without boilerplate elements."""
-    stack: list[tuple[str, bool, bool]] = []  # tag, left out, in an article
-    found: list[tuple[str, str, str]] = []
+    stack: list[tuple[str, bool, bool, tuple[int, ...]]] = []  # tag, left out, in an article, doubtful elements around
+    found: list[tuple[str, str, str, tuple[int, ...]]] = []
     parts: list[str] = []
-    place = ("", "")
+    place: tuple[str, str] = ("", "")
+    around: tuple[int, ...] = ()
+    running: list[int] = []  # characters of running text in each doubtful element
+    wraps: set[int] = set()  # doubtful elements with an article inside
+    marked = False  # whether an article stands outside of them
 
     def end_block() -> None:
         if parts and (text := " ".join("".join(parts).split())):
-            found.append((*place, text))
+            found.append((*place, text, around))
         parts.clear()
 
     at = 0
     for token in TOKEN.finditer(html):
         if token.start() > at and not (stack and stack[-1][1]):
             if not parts:
-                tags = [tag for tag, _, _ in stack if tag not in INLINE or tag == "a"]
+                tags = [tag for tag, *_ in stack if tag not in INLINE or tag == "a"]
                 depth = next((i for i, tag in enumerate(tags) if tag in ARTICLES), None)
                 if depth is None:
                     depth = max((i for i, tag in enumerate(tags) if tag in CONTAINERS), default=-1)
                 place = "/".join(tags[: depth + 1]), "/".join(tags)
+                around = stack[-1][3] if stack else ()
             parts.append(unescape(html[at : token.start()]))
         at = token.end()
         tag = (token[3] or "").lower()
@@ -95,13 +102,29 @@ def text_blocks(html: str) -> list[tuple[str, str, str]]:
                     break
                 if stack[i][0] not in INLINE:
                     break
-            _, out, article = stack[-1] if stack else ("", False, False)
+            _, out, article, inside = stack[-1] if stack else ("", False, False, ())
             article |= tag in ARTICLES
-            stack.append((tag, out or left_out(tag, token[4], article), article))
+            out = out or tag in NEVER or (tag == "header" and not article)
+            if not out:
+                named = doubtful(tag, token[4])
+                if tag == "main" or (tag == "article" and not named):
+                    wraps.update(inside)
+                    marked |= not inside
+                elif named and tag != "article":  # a comment can be an article by its tag, and goes with the list around it
+                    inside = (*inside, len(running))
+                    running.append(0)
+            stack.append((tag, out, article, inside))
     if at < len(html) and not (stack and stack[-1][1]):
         parts.append(unescape(html[at:]))
     end_block()
-    return found
+    total = 0
+    for _, path, text, inside in found:
+        if PUNCTUATION.search(text) and not path.endswith("/a"):
+            total += len(text)
+            for i in inside:
+                running[i] += len(text)
+    gone = {i for i, n in enumerate(running) if i not in wraps and (marked or 2 * n <= total)}
+    return [(container, path, text) for container, path, text, inside in found if gone.isdisjoint(inside)]
 
 
 def main_text(html: str | None) -> str:
