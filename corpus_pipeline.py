@@ -14,8 +14,13 @@ LEAST_SCORE = 0.35
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; those without letters go."""
+    """Documents in a language that the labelled ones teach; those without letters go.
+
+    If no document has a label, no language is known, and all documents with letters stay.
+    """
     model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language.language(F.col("text"), model))
     return found.where((F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_SCORE)).drop("_found")
 
