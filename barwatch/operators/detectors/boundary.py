@@ -6,8 +6,8 @@ from the seed and shared by every ticker. In that space the one-class SVM is
 linear: minimise 0.5 |w|^2 - rho + 1 / (nu * m) * sum(max(0, rho - w . phi(x_i))).
 
 * Features are z-scored per ticker by window aggregates on the ticker partitioning.
-* Each ticker trains on at most ``sample`` bars picked by smallest hash, so a
-  fit sees a bounded group however many bars the ticker has.
+* Each ticker trains on all its bars. They are one group, which the hourly
+  spacing of bars keeps small: 20 years have some 175,000.
 * The fit (full-batch subgradient descent, best iterate kept) runs per ticker
   in ``applyInPandas`` and returns one row: w and rho.
 * The model rows are checkpointed to the shared checkpoint folder, so the
@@ -22,7 +22,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwatch.operators.detectors.density import standardized_vectors
@@ -35,7 +35,6 @@ SEED = 42
 FEATURES = 100
 # Kernel width for three z-scored features.
 GAMMA = 1.0 / len(VECTOR)
-SAMPLE = 2048
 ITERATIONS = 600
 STEP = 0.5
 
@@ -81,26 +80,15 @@ def fit_boundary(phi: np.ndarray, nu: float = NU, iterations: int = ITERATIONS,
 
 
 def _fit(group: pd.DataFrame, nu: float, basis) -> pd.DataFrame:
-    x = group[Z].to_numpy(dtype=np.float64)
+    x = group.sort_values("time_stamp")[Z].to_numpy(dtype=np.float64)
     w, rho = fit_boundary(fourier_features(x, basis), nu)
     return pd.DataFrame({"ticker": [group["ticker"].iloc[0]], "w": [w.tolist()], "rho": [rho], "n_train": [len(x)]})
 
 
-def training_rows(z: DataFrame, sample: int = SAMPLE, seed: int = SEED) -> DataFrame:
-    """At most ``sample`` rows per ticker: those with the smallest hash of (seed, ticker, time)."""
-    u = F.pmod(F.xxhash64(F.lit(seed), "ticker", "time_stamp"), F.lit(1 << 53)).cast("double") / float(1 << 53)
-    rate = F.least(F.lit(1.0), 3.0 * sample / F.col("_n"))
-    with_n = z.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("ticker")))
-    cands = with_n.withColumn("_u", u).filter(F.col("_u") < rate)
-    rank = F.row_number().over(Window.partitionBy("ticker").orderBy("_u", "time_stamp"))
-    return cands.withColumn("_r", rank).filter(F.col("_r") <= sample).select("ticker", "time_stamp", *Z)
-
-
-def fit_models(z: DataFrame, nu: float = NU, sample: int = SAMPLE, seed: int = SEED) -> DataFrame:
+def fit_models(z: DataFrame, nu: float = NU, seed: int = SEED) -> DataFrame:
     """One row per ticker: the weights w over the Fourier features and the offset rho."""
     basis = fourier_basis(seed)
-    rows = training_rows(z, sample, seed)
-    rows = rows.repartition(int(z.sparkSession.conf.get("spark.sql.shuffle.partitions")), "ticker")
+    rows = z.select("ticker", "time_stamp", *Z).repartition(int(z.sparkSession.conf.get("spark.sql.shuffle.partitions")), "ticker")
     return rows.groupBy("ticker").applyInPandas(lambda g: _fit(g, nu, basis), MODEL_SCHEMA)
 
 
@@ -120,16 +108,16 @@ def decision_column(basis) -> F.Column:
     return F.lit(scale) * total - F.col("rho")
 
 
-def one_class_svm(bars: DataFrame, nu: float = NU, sample: int = SAMPLE, seed: int = SEED) -> DataFrame:
+def one_class_svm(bars: DataFrame, nu: float = NU, seed: int = SEED) -> DataFrame:
     """One row per bar with complete features: the decision value and whether it falls outside the boundary."""
-    return boundary_scores(standardized_vectors(bars), nu, sample, seed)
+    return boundary_scores(standardized_vectors(bars), nu, seed)
 
 
-def boundary_scores(z: DataFrame, nu: float = NU, sample: int = SAMPLE, seed: int = SEED) -> DataFrame:
+def boundary_scores(z: DataFrame, nu: float = NU, seed: int = SEED) -> DataFrame:
     """Fit per ticker on (ticker, time_stamp, z_ret, z_hl_ratio, z_vol) rows and score every row."""
     checkpoint_root(z.sparkSession)
     # One small row per ticker, written once so the size check and the join do not refit.
-    models = fit_models(z, nu, sample, seed).select("ticker", "w", "rho").checkpoint(eager=True)
+    models = fit_models(z, nu, seed).select("ticker", "w", "rho").checkpoint(eager=True)
     scored = checked_broadcast_join(z, models, "ticker", "inner")
     decision = decision_column(fourier_basis(seed))
     return scored.select("ticker", "time_stamp", decision.alias("decision")).withColumn(

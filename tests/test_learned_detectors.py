@@ -98,6 +98,14 @@ def test_one_class_svm_bounds_normal_bars_and_flags_planted_ones(spark):
     assert got.decision.to_numpy() == pytest.approx(phi @ np.array(model.w) - model.rho, rel=1e-9, abs=1e-12)
 
 
+def test_one_class_svm_is_fitted_on_all_bars(spark):
+    from barwatch.operators.detectors import boundary
+
+    values = np.random.default_rng(9).normal(size=(3000, 3)).tolist()
+    z = spark.createDataFrame([("LONG", i, *v) for i, v in enumerate(values)], ["ticker", "time_stamp", *boundary.Z])
+    assert boundary.fit_models(z).first().n_train == 3000
+
+
 def test_structural_filter_matches_dense_gaussian_conditioning():
     from barwatch.operators.detectors import structural as S
 
