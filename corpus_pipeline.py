@@ -13,11 +13,21 @@ from barwatch.sources.tables import read_table
 LEAST_SCORE = 0.35
 
 
+def one_of_each_id(docs: DataFrame) -> DataFrame:
+    """One row per doc_id: where an id is repeated, the one whose text sorts last, so never a null one before a text."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    last = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(F.struct("text", *rest)).alias("_row"))
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(last.select("doc_id", "_row.*"))
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; those without letters go.
 
-    If no document has a label, no language is known, and all documents with letters stay.
+    If no document has a label, no language is known, and all documents with letters stay. Of rows that repeat
+    a doc_id one stays, as the later stages tell documents apart by it.
     """
+    docs = one_of_each_id(docs)
     model = language.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
