@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwatch.llm import language, lines, overlap, packing, pages, secrets, tokens, vectors
+from barwatch.llm import byte_bpe, codes, language, lines, overlap, packing, pages, secrets, tokens, vectors
 from barwatch.session import checkpoint_root
 from barwatch.sources.tables import read_table
 
@@ -62,3 +62,19 @@ def dedup_lines(spark: SparkSession, root: str) -> DataFrame:
     """
     checkpoint_root(spark)
     return lines.deduplicated(read_table(spark, root, "documents"))
+
+
+def encode_documents_by_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document by byte-level byte-pair encoding, decode it again, and return digests of both.
+
+    Columns: doc_id, n_tokens, ids_sha256, decoded_sha256.
+    """
+    return byte_bpe.encoded_documents(read_table(spark, root, "documents"), byte_bpe.rank_text())
+
+
+def compress_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Train codebooks for the parts of all stored embeddings and give each embedding its code.
+
+    Columns: vec_id, code, error, label_error, codebooks_sha256.
+    """
+    return codes.compressed_vectors(read_table(spark, root, "embeddings"))
