@@ -8,26 +8,40 @@ partial aggregation, so a hot ticker is combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwatch.functions.exprs import event_micros, local_date, ratio, round_half_away
+from barwatch.functions.exprs import MARKET_ZONE, event_micros, local_date, ratio, round_half_away
 from barwatch.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 
 
 def distinct_bars(bars: DataFrame) -> DataFrame:
-    """One row per (ticker, time_stamp): exact repeats once, conflicting keys left out."""
-    payload = F.struct(*BAR_VALUES)
-    folded = bars.groupBy(*BAR_KEY).agg(F.min(payload).alias("_lo"), F.max(payload).alias("_hi"))
-    return folded.filter(F.col("_lo").eqNullSafe(F.col("_hi"))).select(*BAR_KEY, "_lo.*")
+    """One row per (ticker, time_stamp): exact repeats once, conflicting keys left out.
+
+    Rows of a key agree when each value has one minimum and maximum and is null in all of them or in none. These are
+    aggregates of fixed width, so they are hashed and not sorted.
+    """
+    folded = bars.groupBy(*BAR_KEY).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.min(c).alias(c) for c in BAR_VALUES],
+        *[F.max(c).alias(f"_max_{c}") for c in BAR_VALUES],
+        *[F.count(c).alias(f"_n_{c}") for c in BAR_VALUES],
+    )
+    agree = [(F.col(f"_n_{c}") == 0) | ((F.col(f"_n_{c}") == F.col("_rows")) & (F.col(c) == F.col(f"_max_{c}"))) for c in BAR_VALUES]
+    return folded.filter(reduce(Column.__and__, agree)).select(*BAR_COLUMNS)
+
 
+TRADE_COLUMNS = ["tick_id", "ticker", "ts", "price", "size"]
 
-def distinct_trades(ticks: DataFrame) -> DataFrame:
-    """Ticks with one row per tick_id; copies of a trade are exact, so any copy will do.
 
-    The shuffle is on tick_id, which spreads a hot ticker evenly.
+def distinct_trades(ticks: DataFrame, *more: str) -> DataFrame:
+    """The columns of ticks that bars need, and ``more``, with one row per tick_id; copies of a trade are exact.
+
+    The shuffle is on whole rows, which spreads a hot ticker evenly.
     """
-    return ticks.dropDuplicates(["tick_id"])
+    return ticks.select(*[c for c in (*TRADE_COLUMNS, *more) if c in ticks.columns]).distinct()
 
 
 def bucket_start(ts, width_seconds: int):
@@ -39,6 +53,64 @@ def bucket_start(ts, width_seconds: int):
 _TIMESPAN_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
 
+def trade_order(ts="ts") -> Column:
+    """One number that orders trades by time and, at the same time, by tick_id."""
+    whole = "decimal(19,0)"
+    return F.unix_micros(F.col(ts)).cast(whole) * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.col("tick_id").cast(whole)
+
+
+def bar_states(trades: DataFrame, *keys: str, price: str = "price", size: str = "size", ts: str = "ts") -> DataFrame:
+    """What a bar over all trades of each key needs, in a form that can be merged into wider bars.
+
+    Besides the keys: the order and price of the first and last trade, the extreme prices, the number of trades, the
+    size of those that have one and the money they moved. Partial before the shuffle and of fixed width.
+    """
+    order, sized = trade_order(ts), F.col(size).isNotNull()
+    return trades.groupBy(*keys).agg(
+        F.min(order).alias("first_order"),
+        F.max(order).alias("last_order"),
+        F.min_by(F.col(price), order).alias("open"),
+        F.max_by(F.col(price), order).alias("close"),
+        F.max(price).alias("high"),
+        F.min(price).alias("low"),
+        F.count(F.lit(1)).alias("number_transactions"),
+        F.sum(size).alias("traded"),
+        F.sum(F.when(sized, F.col(price) * F.col(size))).alias("paid"),
+    )
+
+
+def merged_states(states: DataFrame, *keys: str) -> DataFrame:
+    """The states of wider bars from those of the narrower bars that they consist of."""
+    return states.groupBy(*keys).agg(
+        F.min_by("open", "first_order").alias("open"),
+        F.max_by("close", "last_order").alias("close"),
+        F.min("first_order").alias("first_order"),
+        F.max("last_order").alias("last_order"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.sum("number_transactions").alias("number_transactions"),
+        F.sum("traded").alias("traded"),
+        F.sum("paid").alias("paid"),
+    )
+
+
+def bars_of_states(states: DataFrame, *keys: str) -> DataFrame:
+    """Finished bars: volume is 0 and VWAP null where no trade has a size.
+
+    Whole sizes add up exactly; split-adjusted ones are rounded at the end, halves away from zero.
+    """
+    return states.select(
+        *keys,
+        "open",
+        "close",
+        "high",
+        "low",
+        "number_transactions",
+        round_half_away(F.coalesce(F.col("traded"), F.lit(0))).alias("volume"),
+        ratio("paid", F.when(F.col("traded") != 0, F.col("traded"))).alias("volume_weighted_avg"),
+    )
+
+
 def ohlcv_bars(
     trades: DataFrame,
     multiplier: int = 1,
@@ -49,44 +121,27 @@ def ohlcv_bars(
 ) -> DataFrame:
     """OHLCV bars of ``multiplier`` x ``timespan`` from de-duplicated trades.
 
-    open/close are the prices of the first/last trade by (ts, tick_id); volume sums
-    non-null sizes (0 if none); VWAP is over trades with a size, NULL when their
-    volume is 0. Empty buckets give no row. The aggregate is partial before the
-    shuffle, so a ticker holding a large share of trades costs one row per
-    bucket and map task on the wire.
+    open/close are the prices of the first/last trade by (ts, tick_id). Empty buckets give no row. A ticker that holds
+    a large share of the trades costs one row per bucket and map task on the wire.
     """
     width = multiplier * _TIMESPAN_SECONDS[timespan]
-    order = F.struct(F.col(ts), F.col("tick_id"))
-    sized = F.col(size).isNotNull()
-    return (
-        trades.withColumn("time_stamp", bucket_start(ts, width))
-        .groupBy("ticker", "time_stamp")
-        .agg(
-            F.min_by(F.col(price), order).alias("open"),
-            F.max_by(F.col(price), order).alias("close"),
-            F.max(price).alias("high"),
-            F.min(price).alias("low"),
-            F.count(F.lit(1)).alias("number_transactions"),
-            F.sum(size).alias("_vol"),
-            F.sum(F.when(sized, F.col(price) * F.col(size))).alias("_pv"),
-        )
-        .select(
-            "ticker",
-            "time_stamp",
-            "open",
-            "close",
-            "high",
-            "low",
-            "number_transactions",
-            _volume_column(F.coalesce(F.col("_vol"), F.lit(0))).alias("volume"),
-            ratio("_pv", F.when(F.col("_vol") != 0, F.col("_vol"))).alias("volume_weighted_avg"),
-        )
-    )
+    dealt = trades.withColumn("time_stamp", bucket_start(ts, width))
+    return bars_of_states(bar_states(dealt, *BAR_KEY, price=price, size=size, ts=ts), *BAR_KEY)
 
 
-def _volume_column(total):
-    # Integer sizes sum exactly; fractional (split-adjusted) sizes are rounded half away from zero.
-    return round_half_away(total)
+CALENDAR_TIMESPANS = ["week", "month", "quarter", "year"]
+
+
+def calendar_bars(trades: DataFrame, timespans: list[str] = CALENDAR_TIMESPANS, zone: str = MARKET_ZONE) -> DataFrame:
+    """Bars over calendar periods of ``zone``, from de-duplicated trades; ``bar_start`` is a period's first date.
+
+    A trade belongs to the period of its local date; weeks start on Monday. Trades are combined once, into one state
+    per ticker and local date, and all widths are merged from these.
+    """
+    days = bar_states(trades.withColumn("day", local_date("ts", zone)), "ticker", "day")
+    starts = F.array(*[F.struct(F.lit(t).alias("timespan"), F.trunc("day", t).alias("bar_start")) for t in timespans])
+    keys = ["timespan", "ticker", "bar_start"]
+    return bars_of_states(merged_states(days.select("*", F.inline(starts)), *keys), *keys)
 
 
 def daily_bars(bars: DataFrame) -> DataFrame:

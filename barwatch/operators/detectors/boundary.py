@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from barwatch.operators.detectors.density import standardized_vectors
 from barwatch.operators.detectors.inputs import VECTOR
-from barwatch.operators.joins import checked_broadcast_join
 from barwatch.session import checkpoint_root
 
 NU = 0.05
@@ -118,7 +117,7 @@ def boundary_scores(z: DataFrame, nu: float = NU, seed: int = SEED) -> DataFrame
     checkpoint_root(z.sparkSession)
     # One small row per ticker, written once so the size check and the join do not refit.
     models = fit_models(z, nu, seed).select("ticker", "w", "rho").checkpoint(eager=True)
-    scored = checked_broadcast_join(z, models, "ticker", "inner")
+    scored = z.join(models, "ticker")
     decision = decision_column(fourier_basis(seed))
     return scored.select("ticker", "time_stamp", decision.alias("decision")).withColumn(
         "is_anomaly", F.col("decision") < 0

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwatch.operators.bars import bar_order_window
-from barwatch.operators.joins import checked_broadcast_join
 
 SPAN = 24
 THRESHOLD = 0.05
@@ -71,9 +70,7 @@ def ema(bars: DataFrame, span: int = SPAN, value: str = "close") -> DataFrame:
         F.col("ticker").alias("_t"), F.inline(F.aggregate("blocks", start, step)["carries"])
     )
     carries = carries.withColumnRenamed("_blk", "_cb")
-    joined = checked_broadcast_join(
-        local, carries, (F.col("ticker") == F.col("_t")) & (F.col("_blk") == F.col("_cb")), "inner"
-    )
+    joined = local.join(carries, (F.col("ticker") == F.col("_t")) & (F.col("_blk") == F.col("_cb")))
     return joined.withColumn("ema", F.pow(F.lit(keep), F.col("_j") + 1) * F.col("carry") + F.col("_L")).drop(
         "_r", "_blk", "_j", "_L", "_t", "_cb", "carry"
     )

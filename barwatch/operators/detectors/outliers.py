@@ -1,8 +1,7 @@
 """Per-ticker outlier tests on bar returns and bar vectors.
 
-The IQR and Grubbs tests are grouped aggregates (partial before the shuffle);
-the IQR quartiles, one row per ticker, are joined back after a size check.
-The Mahalanobis moments are window aggregates on the ticker partitioning the
+The Grubbs test is a grouped aggregate, partial before the shuffle. The quartiles
+of the IQR test and the Mahalanobis moments are window aggregates on the ticker partitioning the
 returns already have, so they need neither a join nor a second pass.
 """
 
@@ -16,8 +15,6 @@ from pyspark.sql.functions import pandas_udf
 
 from barwatch.functions.distributions import grubbs_critical
 from barwatch.operators.detectors.inputs import bar_returns, bar_vectors
-from barwatch.operators.detectors.quantiles import exact_quantiles
-from barwatch.operators.joins import checked_broadcast_join
 
 IQR_K = 1.5
 GRUBBS_ALPHA = 0.05
@@ -30,12 +27,11 @@ SINGULAR_TOL = 1e-12
 def iqr_outliers(bars: DataFrame, k: float = IQR_K) -> DataFrame:
     """Returns outside [q1 - k * iqr, q3 + k * iqr] of their ticker's returns."""
     rets = bar_returns(bars)
-    quart = exact_quantiles(rets, ["ticker"], "ret", [0.25, 0.75]).select(
-        "ticker", F.col("q0").alias("q1"), F.col("q1").alias("q3")
-    )
+    by_ticker = Window.partitionBy("ticker")
+    rets = rets.withColumns({"q1": F.percentile("ret", 0.25).over(by_ticker), "q3": F.percentile("ret", 0.75).over(by_ticker)})
     spread = F.col("q3") - F.col("q1")
     out = (F.col("ret") < F.col("q1") - k * spread) | (F.col("ret") > F.col("q3") + k * spread)
-    return checked_broadcast_join(rets, quart, "ticker", "inner").select(
+    return rets.select(
         "ticker", "time_stamp", F.col("ret").alias("value"), "q1", "q3", out.alias("is_anomaly")
     )
 

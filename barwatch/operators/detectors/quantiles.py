@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwatch.operators.joins import checked_broadcast_join
 
 ACCURACY = 10_000
 
@@ -45,7 +44,7 @@ def exact_quantiles(
         .withColumn("_k", F.floor("_pos").cast("bigint"))
         .withColumn("_k2", F.least(F.col("_k") + 1, F.col("n") - 1))
     )
-    placed = checked_broadcast_join(vals, brackets, keys, "inner")
+    placed = vals.join(brackets, keys)
     counts = placed.groupBy(*keys, "_i").agg(
         F.sum((F.col("_v") < F.col("_lo")).cast("bigint")).alias("_below"),
         F.sum((F.col("_v") <= F.col("_hi")).cast("bigint")).alias("_upto"),
@@ -63,7 +62,7 @@ def exact_quantiles(
         F.when(ok, F.col("_below")).otherwise(F.lit(0)).alias("_below"),
     )
     inside = F.col("_lo").isNull() | ((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    candidates = checked_broadcast_join(vals, bounds, keys, "inner").filter(inside)
+    candidates = vals.join(bounds, keys).filter(inside)
     rank = F.col("_below") + F.row_number().over(Window.partitionBy(*keys, "_i").orderBy("_v")) - 1
     picked = (
         candidates.withColumn("_r", rank)

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwatch.functions.exprs import hours_before, local_time, ts_literal
-from barwatch.operators.joins import checked_broadcast_join
 
 MARKET_OPEN_HOUR = 9
 MARKET_CLOSE_HOUR = 16
@@ -60,4 +59,4 @@ def fetch_window_dates(as_of: str) -> Column:
 
 def watchlist_filter(bars: DataFrame, watched: DataFrame) -> DataFrame:
     """Rows whose ticker is watched (exact match); the watched set is de-duplicated first."""
-    return checked_broadcast_join(bars, watched.select("ticker").distinct(), "ticker", "left_semi")
+    return bars.join(watched.select("ticker"), "ticker", "left_semi")

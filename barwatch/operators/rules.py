@@ -7,10 +7,15 @@ costs a single shuffle by ticker after the key fold.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwatch.functions.exprs import is_finite, rel_change
+from barwatch.operators.bars import bar_states, bars_of_states, bucket_start
 from barwatch.operators.features import feature_table
+from barwatch.schemas import BAR_KEY
 
 # Rule name -> (feature column, threshold, comparison). Thresholds are strict.
 RULES = {
@@ -138,3 +143,70 @@ def daily_range_anomalies(daily: DataFrame, threshold: float = 0.10) -> DataFram
         .filter(F.col("metric") > threshold)
         .withColumn("confidence", F.least(F.lit(1.0), F.col("metric") / (2 * threshold)))
     )
+
+
+def single_print_anomalies(trades: DataFrame) -> DataFrame:
+    """Trades without which their hourly bar would not break the move or the range rule, one row per trade and rule.
+
+    ``trades`` are distinct and may carry conditions. Only trades of bars that break a rule are looked at one by one:
+    leaving one out changes the open or close if it is the first or last, and the high or low if no other trade has
+    its price. ``metric_without`` is null where no bar or a zero divisor is left.
+    """
+    priced = trades.filter(is_finite("price")).withColumn("time_stamp", bucket_start("ts", 3600))
+    metrics = {
+        "extreme_move": lambda x: F.try_divide(x["close"] - x["open"], x["open"]),
+        "high_low_ratio": lambda x: F.try_divide(x["high"] - x["low"], x["low"]),
+    }
+    fires = {name: partial(rule_hits, threshold=RULES[name][1], how=RULES[name][2]) for name in metrics}
+    ends = ["open", "close", "high", "low"]
+    bars = bars_of_states(bar_states(priced, *BAR_KEY), *BAR_KEY).select(*BAR_KEY, *ends)
+    whole = {c: F.col(c) for c in ends}
+    broken = bars.filter(fires["extreme_move"](metrics["extreme_move"](whole)) | fires["high_low_ratio"](metrics["high_low_ratio"](whole)))
+    in_bar = Window.partitionBy(*BAR_KEY)
+    by_time, by_price = in_bar.orderBy("ts", "tick_id"), in_bar.orderBy("price", "tick_id")
+    placed = priced.join(broken, BAR_KEY).withColumns(
+        {
+            "_later": F.lead("price").over(by_time),
+            "_earlier": F.lag("price").over(by_time),
+            "_higher": F.lead("price").over(by_price),
+            "_lower": F.lag("price").over(by_price),
+        }
+    )
+    only = F.col("_later").isNull() & F.col("_earlier").isNull()
+    without = {
+        "open": F.when(F.col("_earlier").isNull(), F.col("_later")).otherwise(F.col("open")),
+        "close": F.when(F.col("_later").isNull(), F.col("_earlier")).otherwise(F.col("close")),
+        "high": F.when(F.col("_higher").isNull(), F.col("_lower")).otherwise(F.col("high")),
+        "low": F.when(F.col("_lower").isNull(), F.col("_higher")).otherwise(F.col("low")),
+    }
+    found = [
+        F.when(
+            fires[name](metric(whole)) & ~fires[name](metric(without)),
+            F.struct(F.lit(name).alias("anomaly_type"), metric(whole).alias("metric"), F.when(~only, metric(without)).alias("metric_without")),
+        )
+        for name, metric in metrics.items()
+    ]
+    carried = [c for c in ("conditions",) if c in trades.columns]
+    rows = placed.select(*BAR_KEY, "tick_id", "price", *carried, F.inline(F.filter(F.array(*found), lambda x: x.isNotNull())))
+    return rows.select(*BAR_KEY, "anomaly_type", "tick_id", "price", *carried, "metric", "metric_without")
+
+
+def vwap_deviation(bars: DataFrame, threshold: float = 0.02) -> DataFrame:
+    """Bars whose close is more than ``threshold`` away from their own volume-weighted average price.
+
+    The metric is positive where the close lies above the average. Bars without volume have none and never fire.
+    """
+    metric = rel_change("close", "volume_weighted_avg")
+    return bars.select(*BAR_KEY, metric.alias("metric"), F.lit(threshold).alias("threshold")).filter(F.abs("metric") > threshold)
+
+
+def cross_ticker_breadth(bars: DataFrame, watched: DataFrame) -> DataFrame:
+    """Per hour, how many watched tickers have a bar and on how many of them a rule fired.
+
+    Rules are scored on each ticker's own bars, so the watchlist is applied first. Hours without a watched bar give
+    no row, and hours in which nothing fired have a share of 0.
+    """
+    scored = fired_rules(feature_table(bars.join(watched.select("ticker"), "ticker", "left_semi")))
+    by_ticker = scored.groupBy(F.date_trunc("hour", "time_stamp").alias("hour"), "ticker").agg(F.max(F.size("fired")).alias("fired"))
+    hours = by_ticker.groupBy("hour").agg(F.count("ticker").alias("active_tickers"), F.count_if(F.col("fired") > 0).alias("fired_tickers"))
+    return hours.withColumn("share", F.col("fired_tickers") / F.col("active_tickers"))

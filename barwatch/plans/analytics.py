@@ -14,6 +14,7 @@ from barwatch.operators import features as FT
 from barwatch.operators import rules as R
 from barwatch.operators import splits as SP
 from barwatch.sources import tables
+from barwatch.sources.watchlist import watched_tickers
 
 
 def stored_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -46,6 +47,12 @@ def adjusted_tick_bars(spark: SparkSession, root: str) -> DataFrame:
     return B.ohlcv_bars(adjusted, 1, "hour")
 
 
+def calendar_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly, monthly, quarterly and yearly bars from split-adjusted trades, by US Eastern dates."""
+    trades = B.distinct_trades(tables.ticks(spark, root))
+    return B.calendar_bars(SP.adjust_trades(trades, SP.split_events(tables.splits(spark, root))))
+
+
 def daily_bars(spark: SparkSession, root: str) -> DataFrame:
     """Stored hourly bars rolled up per ticker and US Eastern date."""
     return B.daily_bars(stored_bars(spark, root))
@@ -144,3 +151,18 @@ def daily_range_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def anomaly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard table: anomaly counts, peak confidence and latest time per ticker, day and type."""
     return R.anomaly_summary(R.anomaly_confidence(stored_bars(spark, root)))
+
+
+def vwap_deviation(spark: SparkSession, root: str) -> DataFrame:
+    """Bars closing more than 2% away from their own volume-weighted average price."""
+    return R.vwap_deviation(stored_bars(spark, root))
+
+
+def single_print_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """The single trades that cause range and move anomalies of hourly bars, with the metric without them."""
+    return R.single_print_anomalies(B.distinct_trades(tables.ticks(spark, root), "conditions"))
+
+
+def cross_ticker_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour, the share of watched tickers with a fired rule, to tell market-wide moves from single ones."""
+    return R.cross_ticker_breadth(stored_bars(spark, root), watched_tickers(tables.watchlist(spark, root)))

@@ -186,10 +186,62 @@ SELECT ticker, time_stamp, open / factor AS open, close / factor AS close, high
        volume_weighted_avg / factor AS volume_weighted_avg, factor
 FROM f"""
 
-ADJUSTED_TICK_BARS_SQL = "WITH " + TRADES_CTE + "," + SPLIT_FACTOR_CTE + """,
+ADJUSTED_TRADES_CTE = TRADES_CTE + "," + SPLIT_FACTOR_CTE + """,
 adj AS (
   SELECT t.ticker, t.ts, t.tick_id, t.price / f.factor AS price, t.size * f.factor AS size
   FROM trades t,
   LATERAL (SELECT coalesce((SELECT product(e.ratio) FROM events e
                             WHERE e.ticker = t.ticker AND e.effective_ts > t.ts), 1.0) AS factor) f
-)""" + _tick_bars("date_trunc('hour', ts)", "adj")
+)"""
+
+ADJUSTED_TICK_BARS_SQL = "WITH " + ADJUSTED_TRADES_CTE + _tick_bars("date_trunc('hour', ts)", "adj")
+
+# Each trade counts in one period of every width.
+CALENDAR_BARS_SQL = "WITH " + ADJUSTED_TRADES_CTE + """,
+placed AS (
+  SELECT adj.*, timespan, CAST(date_trunc(timespan, CAST(timezone('America/New_York', ts) AS DATE)) AS DATE) AS bar_start
+  FROM adj, (SELECT unnest(['week', 'month', 'quarter', 'year']) AS timespan)
+)
+SELECT timespan, ticker, bar_start,
+  arg_min(price, (ts, tick_id)) AS open, arg_max(price, (ts, tick_id)) AS close,
+  max(price) AS high, min(price) AS low, count(*) AS number_transactions,
+  round(coalesce(sum(size), 0))::BIGINT AS volume,
+  sum(CASE WHEN size IS NOT NULL THEN price * size END) / nullif(sum(size), 0) AS volume_weighted_avg
+FROM placed GROUP BY ALL"""
+
+VWAP_DEVIATION_SQL = "WITH " + BARS_CTE + """
+SELECT ticker, time_stamp, (close - volume_weighted_avg) / nullif(volume_weighted_avg, 0) AS metric, 0.02::DOUBLE AS threshold
+FROM bars WHERE abs((close - volume_weighted_avg) / nullif(volume_weighted_avg, 0)) > 0.02"""
+
+# Every trade of a bar is left out in turn and the bar is built again from the others.
+SINGLE_PRINT_ANOMALIES_SQL = "WITH " + TRADES_CTE + """,
+t AS (SELECT *, date_trunc('hour', ts) AS time_stamp FROM trades WHERE isfinite(price)),
+whole AS (
+  SELECT ticker, time_stamp, arg_min(price, (ts, tick_id)) AS o, arg_max(price, (ts, tick_id)) AS c,
+         max(price) AS h, min(price) AS l FROM t GROUP BY ALL
+),
+broken AS (SELECT * FROM whole WHERE abs((c - o) / nullif(o, 0)) > 0.08 OR (h - l) / nullif(l, 0) > 0.10),
+rest AS (
+  SELECT a.ticker, a.time_stamp, a.tick_id, a.price, a.conditions,
+         arg_min(b.price, (b.ts, b.tick_id)) AS o, arg_max(b.price, (b.ts, b.tick_id)) AS c, max(b.price) AS h, min(b.price) AS l
+  FROM t a SEMI JOIN broken USING (ticker, time_stamp)
+  LEFT JOIN t b ON a.ticker = b.ticker AND a.time_stamp = b.time_stamp AND a.tick_id <> b.tick_id
+  GROUP BY ALL
+),
+both_rules AS (
+  SELECT r.*, 'extreme_move' AS anomaly_type, 0.08 AS lim, (w.c - w.o) / nullif(w.o, 0) AS metric, (r.c - r.o) / nullif(r.o, 0) AS metric_without
+  FROM rest r JOIN broken w USING (ticker, time_stamp)
+  UNION ALL
+  SELECT r.*, 'high_low_ratio', 0.10, (w.h - w.l) / nullif(w.l, 0), (r.h - r.l) / nullif(r.l, 0)
+  FROM rest r JOIN broken w USING (ticker, time_stamp)
+)
+SELECT ticker, time_stamp, anomaly_type, tick_id, price, conditions, metric, metric_without FROM both_rules
+WHERE (CASE WHEN anomaly_type = 'extreme_move' THEN abs(metric) ELSE metric END) > lim
+  AND NOT coalesce((CASE WHEN anomaly_type = 'extreme_move' THEN abs(metric_without) ELSE metric_without END) > lim, false)"""
+
+CROSS_TICKER_BREADTH_SQL = "WITH " + ANOMALIES_CTE + """,
+watched AS (SELECT DISTINCT upper(trim(ticker)) AS ticker FROM watchlist WHERE trim(ticker) <> ''),
+hours AS (SELECT DISTINCT date_trunc('hour', time_stamp) AS hour, ticker FROM bars SEMI JOIN watched USING (ticker)),
+fired AS (SELECT DISTINCT date_trunc('hour', time_stamp) AS hour, ticker, true AS hit FROM anomalies)
+SELECT hour, count(*) AS active_tickers, count(hit) AS fired_tickers, count(hit) / count(*) AS share
+FROM hours LEFT JOIN fired USING (hour, ticker) GROUP BY hour"""

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from barwatch.functions.exprs import ts_literal
 from barwatch.operators import ingest as IG
 from barwatch.operators.filters import fetch_window_dates
-from barwatch.operators.joins import checked_broadcast_join
 from barwatch.operators.reconcile import reconcile
 from barwatch.plans.checks import CHECK_AS_OF, FETCH_AS_OF
 from barwatch.plans.store import BarTable, newest_per_key
@@ -157,11 +156,11 @@ def hourly_fetch_publish(spark: SparkSession, root: str, as_of: str = FETCH_AS_O
         .withColumn("_wt", F.upper("request_ticker"))
         .filter(F.array_contains(fetch_window_dates(as_of), F.col("from_date")))
     )
-    requested = checked_broadcast_join(responses, watched, "_wt", "left_semi")
+    requested = responses.join(watched, "_wt", "left_semi")
     chosen = requested.groupBy("_wt", "from_date").agg(
         F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id")
     )
-    picked = checked_broadcast_join(requested, chosen.select("response_id"), "response_id", "left_semi")
+    picked = requested.join(chosen.select("response_id"), "response_id", "left_semi")
     elements = vendor.vendor_scan(picked).withColumn(
         "reason", vendor.element_reason(prices=("o", "h", "l", "c"), check_ticker=False)
     )

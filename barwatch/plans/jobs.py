@@ -21,7 +21,6 @@ from barwatch.operators import quality as Q
 from barwatch.operators import rules as R
 from barwatch.operators.bars import distinct_bars
 from barwatch.operators.features import feature_table
-from barwatch.operators.joins import checked_broadcast_join
 from barwatch.plans.checks import CHECK_AS_OF, RETENTION_DAYS
 from barwatch.plans.store import ANOMALY_COLUMNS, AnomalyTable, BarTable, newest_per_key
 from barwatch.schemas import BAR_COLUMNS, BAR_KEY
@@ -52,7 +51,7 @@ def scoring_context(bars: DataFrame, lower: DataFrame, end: str | None = None) -
     if end is not None:
         bars = bars.filter(F.col("time_stamp") < ts_literal(end))
     lower = lower.select("ticker", "lo")
-    scoped = checked_broadcast_join(bars, lower, "ticker", "inner")
+    scoped = bars.join(lower, "ticker")
     recent = distinct_bars(scoped.filter(F.col("time_stamp") >= F.col("lo")).select(*BAR_COLUMNS))
     lookback = F.col("lo") - F.expr(f"INTERVAL {ANCHOR_LOOKBACK_DAYS} DAYS")
     near = distinct_bars(
@@ -61,7 +60,7 @@ def scoring_context(bars: DataFrame, lower: DataFrame, end: str | None = None) -
     anchors = _latest_per_ticker(near)
     unanchored = lower.join(anchors.select("ticker"), "ticker", "left_anti")
     if unanchored.limit(1).count() > 0:
-        far_scope = checked_broadcast_join(bars, unanchored, "ticker", "inner")
+        far_scope = bars.join(unanchored, "ticker")
         far = distinct_bars(
             far_scope.filter(F.col("time_stamp") < F.col("lo") - F.expr(f"INTERVAL {ANCHOR_LOOKBACK_DAYS} DAYS")).select(
                 *BAR_COLUMNS
@@ -80,7 +79,7 @@ def score_window(bars: DataFrame, lower: DataFrame, end: str | None = None) -> D
     context = scoring_context(bars, lower, end)
     scored = R.fired_rules(feature_table(context))
     starts = lower.select("ticker", "start")
-    return checked_broadcast_join(scored, starts, "ticker", "inner").filter(F.col("time_stamp") >= F.col("start"))
+    return scored.join(starts, "ticker").filter(F.col("time_stamp") >= F.col("start"))
 
 
 def anomaly_rows(scored: DataFrame) -> DataFrame:

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwatch.operators.bars import distinct_trades, ohlcv_bars
-from barwatch.operators.joins import checked_broadcast_join
 
 LATENESS_HOURS = 2
 BAR_HOURS = 1
@@ -80,17 +79,17 @@ def with_prior_max(trades: DataFrame) -> DataFrame:
     days = seconds.groupBy("_day").agg(F.max("_m").alias("_dm"))
     before_day = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("_p3", F.max("_dm").over(before_day)).select("_day", "_p3")
-    prefix = checked_broadcast_join(seconds, days, "_day", "left").select(
+    prefix = seconds.join(days, "_day", "left").select(
         "_sec", F.greatest("_p2", "_p3").alias("_p23")
     )
-    joined = checked_broadcast_join(t, prefix, "_sec", "left")
+    joined = t.join(prefix, "_sec", "left")
     prior = F.greatest("_p1", "_p23")
     return joined.withColumn("prior_max_ts", F.timestamp_micros(prior)).drop("_rx", "_sec", "_ts", "_p1", "_p23")
 
 
 def flag_late(trades: DataFrame, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
     """Distinct trades with ``late``: ts more than the limit behind ``prior_max_ts``."""
-    flagged = with_prior_max(distinct_trades(trades))
+    flagged = with_prior_max(distinct_trades(trades, "received_at"))
     limit = F.col("prior_max_ts") - F.expr(f"INTERVAL {lateness_hours} HOURS")
     return flagged.withColumn("late", F.coalesce(F.col("ts") < limit, F.lit(False)))
 
