@@ -13,17 +13,25 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from barwatch.functions.exprs import ts_literal
 from barwatch.operators import ingest as IG
+from barwatch.operators import rules as R
+from barwatch.plans.jobs import anomaly_rows
 from barwatch.plans.store import BarTable, newest_per_key
+from barwatch.schemas import BAR_COLUMNS, BAR_KEY
 from barwatch.session import new_run_dir
 from barwatch.sources import tables
-from barwatch.streaming import alerts, dedup, trades
+from barwatch.streaming import alerts, dedup, scoring, trades
 from barwatch.streaming.ingest import run_to_end, start_ingest
 from barwatch.streaming.sources import parquet_stream, topic_stream
 
 log = logging.getLogger(__name__)
 
+# When the bar topic went live; the table holds the bars before.
+LIVE_FROM = "2026-03-04 00:00:00"
+
 
 def stream_bars(spark: SparkSession, root: str) -> DataFrame:
     """Hourly bars the trade stream emits over the whole trade log, late trades dropped."""
@@ -79,20 +87,30 @@ def alert_feed(spark: SparkSession, root: str, runs: int = 2) -> DataFrame:
     return alerts.read_alerts(spark, f"{run}/alerts")
 
 
-def stream_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Score the topic's loadable bars as they arrive, on top of the stored table."""
-    run = new_run_dir(spark, "stream_scoring")
-    base = tables.ohlc_table(spark, root).withColumn("fetch_time", F.lit(None).cast("timestamp"))
-    table = BarTable.create(spark, f"{run}/bars", newest_per_key(base, keep_fetch=True), track_fetch=True)
-    records = topic_stream(spark, tables.table_path(root, "bar_messages"), max_files_per_trigger=1)
-    loadable = IG.conform_schema(IG.judged_messages(records))
-    query = (
-        loadable.writeStream.foreachBatch(
-            lambda df, bid: alerts.scoring_batch(df, bid, table, f"{run}/marks", f"{run}/scores")
-        )
+def start_scoring(spark: SparkSession, table_path: str, topic_path: str, run: str, live_from: str = LIVE_FROM) -> StreamingQuery:
+    """Drain the topic into the indicators under ``run``; bars stored before ``live_from`` give context."""
+    stored = parquet_stream(spark, table_path).filter(F.col("time_stamp") < ts_literal(live_from))
+    stored = stored.select(*BAR_COLUMNS, F.lit(None).cast("timestamp").alias("fetch_time"), F.lit(False).alias("live"))
+    arriving = IG.conform_schema(IG.judged_messages(topic_stream(spark, topic_path, max_files_per_trigger=1)))
+    bars = stored.unionByName(arriving.select(*BAR_COLUMNS, "fetch_time", F.lit(True).alias("live")))
+    return (
+        scoring.live_indicators(bars)
+        .writeStream.format("parquet")
+        .outputMode("append")
         .option("checkpointLocation", f"{run}/checkpoint")
         .trigger(availableNow=True)
-        .start()
+        .start(f"{run}/indicators")
     )
-    run_to_end(query)
-    return spark.read.parquet(f"{run}/scores")
+
+
+def current_scores(spark: SparkSession, run: str) -> DataFrame:
+    """One row per bar and rule that fires on it, or composite, by the latest indicators of the bar."""
+    scored = R.fired_rules(scoring.latest_indicators(spark.read.parquet(f"{run}/indicators")))
+    return anomaly_rows(scored).join(scored.select(*BAR_KEY, "arrived_late"), BAR_KEY)
+
+
+def stream_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Score the topic's loadable bars as they arrive, with the bars stored before them as context."""
+    run = new_run_dir(spark, "stream_scoring")
+    run_to_end(start_scoring(spark, tables.table_path(root, "ohlc_table"), tables.table_path(root, "bar_messages"), run))
+    return current_scores(spark, run)

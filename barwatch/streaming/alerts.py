@@ -1,14 +1,12 @@
-"""Scoring bars as they arrive: the alert feed and the live anomaly scores.
+"""The alert feed: one alert per high-confidence anomaly of the bars that arrive.
 
-Both run one ``foreachBatch`` step per micro-batch and keep everything they
-need in folders under their run directory, so a restarted query resumes from
-its checkpoint and a replayed batch rewrites only its own output:
+Each micro-batch runs one ``foreachBatch`` step and keeps everything it needs in
+folders under its run directory, so a restarted query resumes from its
+checkpoint and a replayed batch rewrites only its own output:
 
-* the bars delivered so far: for the alert feed an append-only history whose
-  exact repeats are folded when read (so a replay that appends a batch again
-  is harmless), for live scoring the keyed bar table with the newest fetch
-  winning;
-* the output of each batch in its own ``batch_id=N`` folder, overwritten when
+* the bars delivered so far, an append-only history whose exact repeats are
+  folded when read, so a replay that appends a batch again is harmless;
+* the alerts of each batch in its own ``batch_id=N`` folder, overwritten when
   the batch is replayed.
 
 Each batch re-scores, per ticker, the bars from the earliest bar it delivered
@@ -23,8 +21,7 @@ from pyspark.sql import functions as F
 
 from barwatch.functions.exprs import utc_date
 from barwatch.operators import rules as R
-from barwatch.plans.jobs import anomaly_rows, score_window
-from barwatch.plans.store import BarTable
+from barwatch.plans.jobs import score_window
 from barwatch.schemas import BAR_COLUMNS
 
 ALERT_CONFIDENCE = 0.8
@@ -70,43 +67,6 @@ def alert_batch(batch: DataFrame, batch_id: int, history_dir: str, alerts_dir: s
     hits.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(f"{alerts_dir}/batch_id={batch_id}")
 
 
-def scoring_batch(batch: DataFrame, batch_id: int, table: BarTable, marks_dir: str, scores_dir: str) -> None:
-    """Merge one batch of loadable messages into ``table`` and score what it touched.
-
-    ``arrived_late`` marks bars behind the ticker's scored time: the newest bar
-    time any earlier batch delivered for it. The marks of each batch are stored
-    cumulatively, so a replayed batch reads the same marks again.
-    """
-    spark = batch.sparkSession
-    bars = batch.select(*BAR_COLUMNS, "fetch_time").persist()
-    try:
-        table.upsert(bars)
-        current = bars.groupBy("ticker").agg(F.max("time_stamp").alias("mark"))
-        earlier = _earlier_batches(spark, marks_dir, batch_id)
-        if earlier is not None:
-            before = earlier.groupBy("ticker").agg(F.max("mark").alias("scored_to"))
-            marks = current.unionByName(before.withColumnRenamed("scored_to", "mark"))
-        else:
-            before = spark.createDataFrame([], "ticker string, scored_to timestamp")
-            marks = current
-        marks.groupBy("ticker").agg(F.max("mark").alias("mark")).write.mode("overwrite").parquet(
-            f"{marks_dir}/batch_id={batch_id}"
-        )
-        late = (
-            bars.join(before, "ticker", "left")
-            .select("ticker", "time_stamp", F.coalesce(F.col("time_stamp") < F.col("scored_to"), F.lit(False)).alias("arrived_late"))
-            .groupBy("ticker", "time_stamp")
-            .agg(F.max("arrived_late").alias("arrived_late"))
-        )
-        rows = anomaly_rows(rescored(table.bars(), bars))
-        out = rows.join(late, ["ticker", "time_stamp"], "left").withColumn(
-            "arrived_late", F.coalesce("arrived_late", F.lit(False))
-        )
-        out.write.mode("overwrite").parquet(f"{scores_dir}/batch_id={batch_id}")
-    finally:
-        bars.unpersist()
-
-
 def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
     """Every stored alert; empty when no batch has run."""
     if not _exists(spark, alerts_dir):

@@ -5,6 +5,7 @@ import tempfile
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import data_dir
@@ -15,6 +16,8 @@ from barwatch.schemas import BAR_COLUMNS
 from barwatch.sources import tables
 from barwatch.operators import rules as R
 from barwatch.operators.bars import distinct_bars
+from barwatch.operators.features import feature_table
+from barwatch.plans.jobs import anomaly_rows
 from barwatch.streaming import alerts, dedup, trades
 from barwatch.streaming.ingest import run_to_end, start_ingest
 from barwatch.streaming.sources import parquet_stream, topic_stream
@@ -181,3 +184,39 @@ def test_stream_scoring_marks_bars_behind_the_scored_time(spark):
     # One micro-batch: nothing was scored before it, so no bar is behind.
     assert scores.filter("arrived_late").count() == 0
     assert scores.filter((F.col("confidence") <= 0) | (F.col("confidence") > 1)).count() == 0
+
+
+def _expected_scores(spark, root):
+    """Batch scores of the stored bars before the stream and all its messages, for the bars that came on it."""
+    stored = tables.ohlc_table(spark, root).filter(F.col("time_stamp") < F.lit(streams.LIVE_FROM).cast("timestamp"))
+    loadable = IG.conform_schema(IG.judged_messages(tables.bar_messages(spark, root))).select(*BAR_COLUMNS, "fetch_time")
+    both = newest_per_key(stored.withColumn("fetch_time", F.lit(None).cast("timestamp")).unionByName(loadable))
+    scored = R.fired_rules(feature_table(both)).join(loadable.select("ticker", "time_stamp").distinct(), ["ticker", "time_stamp"])
+    return _rounded(anomaly_rows(scored))
+
+
+def _rounded(rows):
+    return sorted((r.ticker, r.time_stamp, r.anomaly_type, round(r.metric, 7), round(r.confidence, 7)) for r in rows.collect())
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_live_scores_over_restarts_equal_batch_scores(spark, tmp_path, in_order):
+    root, run, topic_dir = data_dir("sf0.001"), str(tmp_path / "run"), tmp_path / "topic"
+    records = tables.bar_messages(spark, root)
+    place = F.percent_rank().over(Window.orderBy("msg_time", "msg_partition", "msg_offset")) if in_order else F.pmod(F.hash("msg_offset"), F.lit(3)) / 3
+    dealt = records.withColumn("_part", F.least(F.floor(place * 3), F.lit(2)))
+    topic_dir.mkdir()
+    for i in range(3):  # each run sees one more file of the topic
+        dealt.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{tmp_path}/part{i}")
+        name = next(n for n in os.listdir(f"{tmp_path}/part{i}") if n.endswith(".parquet"))
+        os.rename(f"{tmp_path}/part{i}/{name}", topic_dir / f"{i}.parquet")
+        run_to_end(streams.start_scoring(spark, tables.table_path(root, "ohlc_table"), str(topic_dir), run))
+    expected = _expected_scores(spark, root)
+    assert len(expected) > 50
+    assert _rounded(streams.current_scores(spark, run)) == expected
+    assert streams.current_scores(spark, run).filter("arrived_late").count() > 0 or in_order
+
+
+def test_one_run_gives_the_same_scores(spark):
+    root = data_dir("sf0.001")
+    assert _rounded(streams.stream_scoring(spark, root)) == _expected_scores(spark, root)
