@@ -8,6 +8,7 @@ function (continued fraction, modified Lentz) and inverted by bisection.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 
 def _beta_cf(a: float, b: float, x: float) -> float:
@@ -70,6 +71,7 @@ def t_quantile_upper(q: float, df: float) -> float:
     return 0.5 * (lo + hi)
 
 
+@lru_cache(maxsize=100_000)
 def grubbs_critical(n: int, alpha: float = 0.05) -> float:
     """Two-sided Grubbs critical value for ``n`` values at level ``alpha``."""
     t = t_quantile_upper(alpha / (2.0 * n), n - 2)

@@ -66,7 +66,7 @@ def hours_before(as_of: str, hours: float) -> Column:
 
 def normalized_ticker(c="ticker") -> Column:
     """Ticker as typed, trimmed of surrounding white space and upper-cased."""
-    return F.upper(F.trim(col(c)))
+    return F.upper(F.regexp_replace(col(c), r"^\s+|\s+$", ""))
 
 
 # The ten OHLC integrity tests of the stored table, in reporting order.

@@ -17,8 +17,8 @@ from barwatch.functions.exprs import MARKET_ZONE, event_micros, local_date, rati
 from barwatch.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 
 
-def distinct_bars(bars: DataFrame) -> DataFrame:
-    """One row per (ticker, time_stamp): exact repeats once, conflicting keys left out.
+def folded_bars(bars: DataFrame) -> DataFrame:
+    """One row per (ticker, time_stamp) with ``agrees``: whether all rows of the key are equal.
 
     Rows of a key agree when each value has one minimum and maximum and is null in all of them or in none. These are
     aggregates of fixed width, so they are hashed and not sorted.
@@ -30,7 +30,12 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
         *[F.count(c).alias(f"_n_{c}") for c in BAR_VALUES],
     )
     agree = [(F.col(f"_n_{c}") == 0) | ((F.col(f"_n_{c}") == F.col("_rows")) & (F.col(c) == F.col(f"_max_{c}"))) for c in BAR_VALUES]
-    return folded.filter(reduce(Column.__and__, agree)).select(*BAR_COLUMNS)
+    return folded.select(*BAR_COLUMNS, reduce(Column.__and__, agree).alias("agrees"))
+
+
+def distinct_bars(bars: DataFrame) -> DataFrame:
+    """One row per (ticker, time_stamp): exact repeats once, conflicting keys left out."""
+    return folded_bars(bars).filter("agrees").drop("agrees")
 
 
 TRADE_COLUMNS = ["tick_id", "ticker", "ts", "price", "size"]

@@ -7,6 +7,7 @@ returns already have, so they need neither a join nor a second pass.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,10 +15,12 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from barwatch.functions.distributions import grubbs_critical
+from barwatch.functions.exprs import is_finite
 from barwatch.operators.detectors.inputs import bar_returns, bar_vectors
 
 IQR_K = 1.5
 GRUBBS_ALPHA = 0.05
+HIDDEN_COLUMNS = ["ticker", "time_stamp", "step", "ret", "stat", "critical"]
 # 99% point of the chi-square distribution with 3 degrees of freedom.
 CHI2_3_99 = 11.345
 # A covariance whose correlation determinant is below this is treated as singular.
@@ -76,6 +79,43 @@ def grubbs_outliers(bars: DataFrame, min_n: int = 3) -> DataFrame:
     )
 
 
+def hidden_outliers_of(times: np.ndarray, values: np.ndarray, alpha: float = GRUBBS_ALPHA) -> pd.DataFrame:
+    """Outliers by the generalised extreme studentized deviate test, with up to a tenth of the values removed.
+
+    In each step the value farthest from the mean goes, the earliest of equally far ones. All values up to the last
+    significant step are outliers, even where others hid them in an earlier step.
+    """
+    order = np.argsort(times, kind="stable")
+    times, values = times[order], values[order]
+    removed, last = [], 0
+    for step in range(1, len(values) // 10 + 1):
+        if values.min() == values.max():
+            break
+        distance = np.abs(values - values.mean())
+        at, m = int(distance.argmax()), len(values)
+        stat, critical = distance[at] / values.std(ddof=1), grubbs_critical(m, alpha)
+        removed.append((times[at], step, values[at], stat, critical))
+        last = step if stat > critical else last
+        times, values = np.delete(times, at), np.delete(values, at)
+    return pd.DataFrame(removed[:last], columns=["time_stamp", "step", "ret", "stat", "critical"])
+
+
+def hidden_outliers(bars: DataFrame) -> DataFrame:
+    """All outlying returns of each ticker, also those that hide each other; tickers with under 10 returns give none.
+
+    A ticker's hourly returns are tested in one task, as each step depends on the one before.
+    """
+
+    def test(series: pd.DataFrame) -> pd.DataFrame:
+        found = hidden_outliers_of(series["time_stamp"].to_numpy(), series["ret"].to_numpy())
+        return found.assign(ticker=series["ticker"].iloc[0])[HIDDEN_COLUMNS]
+
+    returns = bar_returns(bars).filter(is_finite("ret"))
+    parts = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = "ticker string, time_stamp timestamp, step int, ret double, stat double, critical double"
+    return returns.repartition(parts, "ticker").groupBy("ticker").applyInPandas(test, schema)
+
+
 def _cov_stats(vectors: DataFrame) -> DataFrame:
     """Add each ticker's count, means, variances and covariances to every row.
 

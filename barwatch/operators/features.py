@@ -39,7 +39,9 @@ def _gated(n: Column, value: Column) -> Column:
 
 
 def with_returns(bars: DataFrame) -> DataFrame:
-    """Add prev_close, ret, gap, move, hl_ratio and vwap_dev."""
+    """Add prev_close, ret, gap, move, hl_ratio and vwap_dev; bars that have them already stay as they are."""
+    if "prev_close" in bars.columns:
+        return bars
     w = bar_order_window()
     return (
         bars.withColumn("prev_close", F.lag("close").over(w))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barwatch.functions.exprs import is_finite, round_half_away
 from barwatch.schemas import MAX_TICKER_LENGTH
-from barwatch.sources.topic import decoded_fields, parse_messages
+from barwatch.sources.topic import decoded_fields, instant, parse_messages
 
 REQUIRED = ["ticker", "time_stamp", "open", "high", "low", "close", "volume"]
 PRICES_AND_VOLUME = ["open", "high", "low", "close", "volume"]
@@ -118,7 +118,7 @@ def publish_audit(records: DataFrame) -> DataFrame:
     first-level group, so distinct values add up across groups.
     """
     p = parse_messages(records)
-    fetch = F.col("_j.fetch_time").try_cast("timestamp")
+    fetch = instant("fetch_time")
     runs = p.filter(F.col("_is_object") & fetch.isNotNull()).select(
         fetch.alias("fetch_time"),
         F.col("_j.ticker").alias("_ticker"),

@@ -7,7 +7,7 @@ and combined map-side before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwatch.functions.exprs import hours_before, integrity_failed, integrity_reasons, local_date, local_time, ts_literal
@@ -17,6 +17,8 @@ from barwatch.schemas import BAR_COLUMNS, BAR_KEY
 RECENCY_HOURS = 2
 COMPLETENESS_HOURS = 1
 INTEGRITY_HOURS = 2
+# Groups of tickers whose vendor calls are numbered apart.
+CALL_GROUPS = 256
 
 
 def invalid_bars(bars: DataFrame) -> DataFrame:
@@ -176,8 +178,10 @@ def slot_completeness(bars: DataFrame, watched: DataFrame, start: str, end: str)
     one_hour = F.expr("INTERVAL 1 HOUR")
     # The first whole hour at or after the row; a row exactly on an hour also covers the next one.
     first_slot = F.date_trunc("hour", F.col("time_stamp") + one_hour - F.expr("INTERVAL 1 MICROSECOND"))
+    reached = (F.col("time_stamp") >= ts_literal(start) - one_hour) & (F.col("time_stamp") <= ts_literal(end))
     covered = (
         bars.select("ticker", "time_stamp")
+        .filter(reached)
         .withColumn("first", first_slot)
         .select(
             "ticker",
@@ -188,3 +192,33 @@ def slot_completeness(bars: DataFrame, watched: DataFrame, start: str, end: str)
         .filter(F.col("slot").isNotNull())
     )
     return expected.join(covered, ["ticker", "slot"], "left_anti")
+
+
+def backfill_plan(bars: DataFrame, watched: DataFrame, start: str, end: str, calls_per_minute: int = 4) -> DataFrame:
+    """Vendor requests that cover every missing market hour of the watched tickers in [start, end].
+
+    A request is for one ticker and an unbroken run of weekdays that each miss an hour; Monday follows Friday.
+    ``call_minute`` numbers the minutes in which the calls can be made. Calls are numbered within groups of tickers
+    first, and the groups are then put behind each other, so that no task sorts them all.
+    """
+    hours = F.sequence(ts_literal(start), ts_literal(end), F.expr("INTERVAL 1 HOUR"))
+    expected = watched.select("ticker", F.explode(hours).alias("time_stamp")).filter(market_state("time_stamp") == "market_open")
+    span = (F.col("time_stamp") >= ts_literal(start)) & (F.col("time_stamp") <= ts_literal(end))
+    missing = expected.join(bars.filter(span), ["ticker", "time_stamp"], "left_anti")
+    days = missing.groupBy("ticker", F.to_date("time_stamp").alias("day")).agg(F.count(F.lit(1)).alias("hours"))
+    since_monday = F.datediff("day", F.lit("1970-01-05"))
+    weekday = F.floor(since_monday / 7) * 5 + since_monday % 7  # counts weekdays only
+    run = weekday - F.row_number().over(Window.partitionBy("ticker").orderBy("day"))
+    requests = (
+        days.withColumn("_run", run)
+        .groupBy("ticker", "_run")
+        .agg(F.min("day").alias("from_date"), F.max("day").alias("to_date"), F.sum("hours").alias("missing_hours"))
+        .withColumn("_group", F.pmod(F.xxhash64("ticker"), F.lit(CALL_GROUPS)))
+    )
+    sizes = requests.groupBy("_group").agg(F.count(F.lit(1)).alias("_calls"))
+    before = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)  # one row per group
+    offsets = sizes.select("_group", F.coalesce(F.sum("_calls").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_group").orderBy("ticker", "from_date")) - 1
+    numbered = requests.withColumn("_place", place).join(offsets, "_group")
+    minute = F.floor((F.col("_before") + F.col("_place")) / calls_per_minute)
+    return numbered.select("ticker", "from_date", "to_date", "missing_hours", minute.alias("call_minute"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwatch.operators import bars as B
 from barwatch.operators import features as FT
+from barwatch.operators import follow_up as FU
 from barwatch.operators import rules as R
 from barwatch.operators import splits as SP
 from barwatch.sources import tables
@@ -166,3 +167,13 @@ def single_print_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def cross_ticker_breadth(spark: SparkSession, root: str) -> DataFrame:
     """Per hour, the share of watched tickers with a fired rule, to tell market-wide moves from single ones."""
     return R.cross_ticker_breadth(stored_bars(spark, root), watched_tickers(tables.watchlist(spark, root)))
+
+
+def anomaly_follow_up(spark: SparkSession, root: str) -> DataFrame:
+    """How far prices moved in the day after anomalies of each type and confidence, against all bars."""
+    return FU.anomaly_follow_up(split_adjusted_bars(spark, root))
+
+
+def anomaly_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """High-confidence anomalies of split-adjusted bars grouped into incidents of each ticker."""
+    return FU.anomaly_incidents(split_adjusted_bars(spark, root))

@@ -245,3 +245,44 @@ hours AS (SELECT DISTINCT date_trunc('hour', time_stamp) AS hour, ticker FROM ba
 fired AS (SELECT DISTINCT date_trunc('hour', time_stamp) AS hour, ticker, true AS hit FROM anomalies)
 SELECT hour, count(*) AS active_tickers, count(hit) AS fired_tickers, count(hit) / count(*) AS share
 FROM hours LEFT JOIN fired USING (hour, ticker) GROUP BY hour"""
+
+# The rules on split-adjusted bars: the same statements with adjusted bars in place of the stored ones.
+_ADJUSTED_CTE = BARS_CTE.replace("bars AS (", "plain AS (") + "," + SPLIT_FACTOR_CTE + """,
+bars AS (
+  SELECT ticker, time_stamp, open / f AS open, close / f AS close, high / f AS high, low / f AS low, number_transactions,
+         round(volume * f)::BIGINT AS volume, volume_weighted_avg / f AS volume_weighted_avg
+  FROM (SELECT b.*, coalesce((SELECT product(e.ratio) FROM events e
+                              WHERE e.ticker = b.ticker AND e.effective_ts > b.time_stamp), 1.0) AS f FROM plain b)
+)"""
+ADJUSTED_ANOMALIES_CTE = ANOMALIES_CTE.replace(BARS_CTE, _ADJUSTED_CTE, 1)
+
+ADJUSTED_ANOMALIES_SQL = "WITH " + ADJUSTED_ANOMALIES_CTE + "\nSELECT * FROM anomalies"
+
+ANOMALY_FOLLOW_UP_SQL = "WITH " + ADJUSTED_ANOMALIES_CTE + """,
+later AS (
+  SELECT ticker, time_stamp, CASE WHEN isfinite(close) AND close > 0 THEN close END AS c, epoch_us(time_stamp) AS t FROM bars
+),
+outcomes AS (
+  SELECT a.ticker, a.time_stamp, abs(arg_max(b.c, b.t) / a.c - 1) AS outcome
+  FROM later a LEFT JOIN later b ON a.ticker = b.ticker AND b.t > a.t AND b.t <= a.t + 86400000000 AND b.c IS NOT NULL
+  GROUP BY a.ticker, a.time_stamp, a.c
+)
+SELECT anomaly_type, least(floor(confidence * 10), 9)::INT AS band, count(*) AS anomalies, count(outcome) AS measured,
+       avg(outcome) AS mean_outcome, (SELECT avg(outcome) FROM outcomes) AS baseline
+FROM anomalies JOIN outcomes USING (ticker, time_stamp) GROUP BY ALL"""
+
+ANOMALY_INCIDENTS_SQL = "WITH " + ADJUSTED_ANOMALIES_CTE + """,
+alerts AS (SELECT * FROM anomalies WHERE confidence >= 0.8),
+marked AS (
+  SELECT *, coalesce(time_stamp - lag(time_stamp) OVER (PARTITION BY ticker ORDER BY time_stamp) > INTERVAL 24 HOUR, true) AS fresh
+  FROM (SELECT DISTINCT ticker, time_stamp FROM alerts)
+),
+numbered AS (SELECT *, count_if(fresh) OVER (PARTITION BY ticker ORDER BY time_stamp) AS incident FROM marked),
+grouped AS (
+  SELECT ticker, incident, min(time_stamp) AS start_time, max(time_stamp) AS end_time, count(*) AS alerts,
+         list_sort(list(DISTINCT anomaly_type)) AS anomaly_types, max(confidence) AS peak_confidence
+  FROM alerts JOIN numbered USING (ticker, time_stamp) GROUP BY ALL
+)
+SELECT g.ticker, start_time, end_time, alerts, anomaly_types, peak_confidence, (b.close - a.open) / nullif(a.open, 0) AS price_change
+FROM grouped g JOIN bars a ON a.ticker = g.ticker AND a.time_stamp = start_time
+JOIN bars b ON b.ticker = g.ticker AND b.time_stamp = end_time"""

@@ -103,6 +103,11 @@ def slot_completeness(spark: SparkSession, root: str, start: str = SLOTS_START,
     return Q.slot_completeness(_table(spark, root), _watched(spark, root), start, end)
 
 
+def backfill_plan(spark: SparkSession, root: str, start: str = SLOTS_START, end: str = SLOTS_END) -> DataFrame:
+    """The vendor requests that would fill the table's missing market hours, four calls a minute."""
+    return Q.backfill_plan(_table(spark, root), _watched(spark, root), start, end)
+
+
 def watchlist_load(spark: SparkSession, root: str) -> DataFrame:
     """The watchlist as a clean set of expected tickers."""
     return _watchlist_load(tables.watchlist(spark, root))

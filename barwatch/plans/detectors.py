@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwatch.operators import bars as B
-from barwatch.operators.detectors import boundary, breaks, density, drift, ema, forest, outliers, quantiles, structural
+from barwatch.operators.detectors import boundary, breaks, consensus, density, drift, ema, forest, outliers, quantiles, structural
+from barwatch.operators.features import with_returns
 from barwatch.plans.analytics import stored_bars
+from barwatch.session import new_run_dir
 from barwatch.sources import tables
 
 
@@ -77,3 +79,15 @@ def one_class_svm(spark: SparkSession, root: str) -> DataFrame:
 def bsts_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Hours whose log close surprises a per-ticker structural model of trend, daily season and volume."""
     return structural.bsts_anomalies(stored_bars(spark, root))
+
+
+def hidden_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """All outlying hourly returns of each ticker, also those that hide each other."""
+    return outliers.hidden_outliers(stored_bars(spark, root))
+
+
+def detector_consensus(spark: SparkSession, root: str) -> DataFrame:
+    """The verdicts of all eleven detectors on each bar, from one stored pass over the bar table."""
+    bars, folder = stored_bars(spark, root), new_run_dir(spark, "consensus")
+    with_returns(bars).write.parquet(f"{folder}/bars")
+    return consensus.detector_consensus(spark.read.parquet(f"{folder}/bars"))

@@ -7,6 +7,7 @@ wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from barwatch.functions.exprs import ts_literal
 from barwatch.operators import ingest as IG
 from barwatch.operators.filters import fetch_window_dates
-from barwatch.operators.reconcile import reconcile
+from barwatch.operators.reconcile import reconcile, repaired_bars
 from barwatch.plans.checks import CHECK_AS_OF, FETCH_AS_OF
 from barwatch.plans.store import BarTable, newest_per_key
-from barwatch.session import new_run_dir
+from barwatch.schemas import BAR_KEY
+from barwatch.session import checkpoint_root, new_run_dir
 from barwatch.sources import tables, topic, vendor
 from barwatch.sources.watchlist import watched_tickers
 
@@ -89,15 +91,16 @@ def message_encode(spark: SparkSession, root: str, fetch_time: str = ENCODE_FETC
 
 
 def topic_publish(spark: SparkSession, root: str, fetch_time: str = ENCODE_FETCH_TIME) -> DataFrame:
-    """Publish the encoded table to an offline topic folder and read it back.
+    """Publish the encoded table to its offline topic folder and read the batch back.
 
-    The batch id is the fetch time, so a retried run overwrites its own batch.
+    Each source table has one topic folder, and the batch id is the fetch time. A run that is repeated after a failure
+    so replaces the records of its own batch and leaves those of others.
     """
-    target = new_run_dir(spark, "topic")
-    messages = message_encode(spark, root, fetch_time)
+    source = hashlib.sha256(tables.table_path(root, "ohlc_table").encode()).hexdigest()[:16]
+    target = f"{checkpoint_root(spark)}/barwatch/topics/{source}"
     batch_id = fetch_time.replace(" ", "T").replace(":", "")
-    topic.publish(messages, target, batch_id)
-    return topic.read_published(spark, target).select("msg_key", "msg_value")
+    topic.publish(message_encode(spark, root, fetch_time), target, batch_id)
+    return topic.read_published(spark, f"{target}/batch={batch_id}").select("msg_key", "msg_value")
 
 
 def table_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -146,6 +149,20 @@ def vendor_table_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return reconcile(vendor_backfill_bars(spark, root), tables.ohlc_table(spark, root))
 
 
+def bar_table_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Repair the stored table from the vendor's refetch: the repaired table's bars and what was done for each.
+
+    The repaired table and a quarantine with the keys that no good bar was found for are written to one run folder.
+    """
+    run = new_run_dir(spark, "repair")
+    repaired_bars(tables.ohlc_table(spark, root), vendor_backfill_bars(spark, root)).write.parquet(f"{run}/judged")
+    judged = spark.read.parquet(f"{run}/judged")
+    judged.filter(F.col("action").isNull()).select(*BAR_KEY).write.parquet(f"{run}/quarantine")
+    repaired = judged.filter(F.col("action").isNotNull())
+    BarTable.create(spark, f"{run}/bars", repaired)
+    return repaired
+
+
 def hourly_fetch_publish(spark: SparkSession, root: str, as_of: str = FETCH_AS_OF) -> DataFrame:
     """The hourly fetch: pick the latest loadable response per watched ticker and window date,
     quarantine bad elements, publish one message per bar, and return what was published."""

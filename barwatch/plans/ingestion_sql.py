@@ -76,6 +76,19 @@ s AS (
 SELECT ticker, time_stamp, status, CASE WHEN status = 'mismatch' THEN diffs ELSE []::VARCHAR[] END AS diff_columns
 FROM s WHERE status IS NOT NULL"""
 
+# A bar is good when its prices are finite, it has a volume, and no integrity test fails.
+_GOOD = """isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close) AND volume >= 0 AND high >= greatest(low, open, close)
+  AND low <= least(open, close) AND least(open, high, low, close) > 0"""
+
+BAR_TABLE_REPAIR_SQL = "WITH " + BACKFILL_CTE + f""",
+stored AS (SELECT *, count(*) OVER (PARTITION BY ticker, time_stamp) AS versions FROM (SELECT DISTINCT * FROM ohlc_table)),
+kept AS (SELECT * EXCLUDE (versions) FROM stored WHERE versions = 1 AND {_GOOD}),
+fetched AS (SELECT * FROM backfill ANTI JOIN kept USING (ticker, time_stamp) WHERE {_GOOD})
+SELECT *, 'kept' AS action FROM kept
+UNION ALL BY NAME
+SELECT *, CASE WHEN (ticker, time_stamp) IN (SELECT (ticker, time_stamp) FROM stored) THEN 'replaced' ELSE 'added' END AS action
+FROM fetched"""
+
 HOURLY_FETCH_PUBLISH_SQL = "WITH " + _ELEMENTS.replace(
     "FROM vendor_responses WHERE results IS NOT NULL",
     """FROM vendor_responses WHERE response_id IN (SELECT response_id FROM chosen) AND results IS NOT NULL""",

@@ -6,8 +6,8 @@ date partitions:
 * ``upsert`` merges a batch into only the dates it touches. The merged rows of
   those dates are staged first, then swapped in with a dynamic
   ``INSERT OVERWRITE``, so a failure before the swap leaves the table as it was.
-* ``purge`` drops wholly expired dates with ``ALTER TABLE ... DROP PARTITION``
-  and rewrites the one boundary date, again through a staged copy.
+* ``purge`` overwrites wholly expired dates with nothing and drops them, and
+  rewrites the one boundary date, again through a staged copy.
 
 One writer at a time is assumed, as for the hourly schedule.
 """
@@ -128,7 +128,7 @@ class BarTable:
         """
         batch = batch.select(*BAR_COLUMNS, "fetch_time").withColumn(PARTITION, utc_date("time_stamp"))
         touched = batch.select(PARTITION).distinct()
-        current = self.read().join(F.broadcast(touched) if _small(touched) else touched, PARTITION, "left_semi")
+        current = self.read().join(touched, PARTITION, "left_semi")
         stored_fetch = F.col("fetch_time") if self.track_fetch else F.lit(None).cast("timestamp").alias("fetch_time")
         merged = newest_per_key(
             current.select(*BAR_COLUMNS, stored_fetch).unionByName(batch.select(*BAR_COLUMNS, "fetch_time")),
@@ -141,28 +141,26 @@ class BarTable:
     def purge(self, as_of: str, days: int = 7) -> tuple[int, int]:
         """Delete rows with time_stamp < as_of - days; returns (deleted, remaining)."""
         cutoff = hours_before(as_of, days * 24)
-        table = self.read()
-        deleted = table.filter(F.col("time_stamp") < cutoff).count()
-        cutoff_date = self.spark.range(1).select(F.to_date(cutoff)).first()[0]
+        deleted = self.read().filter(F.col("time_stamp") < cutoff).count()
+        cutoff_date = self.spark.range(1).select(F.to_date(cutoff)).first()[0].isoformat()
         for part in self.dates():
             day = part.split("=", 1)[1]
-            if day < cutoff_date.isoformat():
-                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({PARTITION} = '{day}')")
-        boundary = self.read().filter(F.col(PARTITION) == F.lit(cutoff_date))
-        if boundary.filter(F.col("time_stamp") < cutoff).limit(1).count() > 0:
+            if day < cutoff_date:
+                self._drop_date(day)
+        boundary = self.read().filter(F.col(PARTITION) == F.lit(cutoff_date).cast("date"))
+        if not boundary.filter(F.col("time_stamp") < cutoff).isEmpty():
             staged = self._stage(boundary.filter(F.col("time_stamp") >= cutoff), "purge")
-            if staged.limit(1).count() > 0:
-                self._overwrite_dates(staged)
+            if staged.isEmpty():
+                self._drop_date(cutoff_date)
             else:
-                self.spark.sql(
-                    f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({PARTITION} = '{cutoff_date.isoformat()}')"
-                )
-        remaining = self.read().count()
-        return deleted, remaining
-
+                self._overwrite_dates(staged)
+        return deleted, self.read().count()
 
-def _small(df: DataFrame, limit: int = 100_000) -> bool:
-    return df.count() <= limit
+    def _drop_date(self, day: str) -> None:
+        """Overwrite a date with nothing and forget it: dropping it alone would leave its files, as the table is external."""
+        nothing = f"SELECT {', '.join(['NULL'] * len(self.columns))} WHERE false"
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({PARTITION} = '{day}') {nothing}")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({PARTITION} = '{day}')")
 
 
 ANOMALY_KEY = ["ticker", "time_stamp", "anomaly_type"]
@@ -207,9 +205,8 @@ class AnomalyTable:
         touched = scored.select(ANOMALY_PARTITION).unionByName(new_rows.select(ANOMALY_PARTITION)).distinct()
         if self._exists():
             current = self._stored(self.location)
-            touched_b = F.broadcast(touched) if _small(touched) else touched
             kept = (
-                current.join(touched_b, ANOMALY_PARTITION, "left_semi")
+                current.join(touched, ANOMALY_PARTITION, "left_semi")
                 .join(scored, BAR_KEY + [ANOMALY_PARTITION], "left_anti")
                 .select(*ANOMALY_COLUMNS, ANOMALY_PARTITION)
             )

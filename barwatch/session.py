@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -40,13 +41,15 @@ def build_session(app: str = "barwatch", master: str | None = None, shuffle_part
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a shared file system. Only when it is unset
-    (a local test session) is a private folder created and registered.
+    On a cluster it must be set. Only a session within one process, as in tests,
+    gets a private folder where it is unset.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         sc_dir = spark.sparkContext.getCheckpointDir()
         root = sc_dir
+    if not root and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="barwatch-ckpt-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)

@@ -75,7 +75,7 @@ def _field(name: str) -> Column:
     return F.col(f"_j.{name}")
 
 
-def _instant(name: str) -> Column:
+def instant(name: str) -> Column:
     """A field that holds a date and a time of day; Spark's cast alone would fill in either."""
     text = _field(name)
     return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), text.try_cast("timestamp"))
@@ -83,11 +83,11 @@ def _instant(name: str) -> Column:
 
 def decoded_fields() -> dict[str, Column]:
     """Typed message fields from ``_j``; absent, null or unconvertible values give NULL."""
-    fields = {"ticker": _field("ticker"), "time_stamp": _instant("time_stamp")}
+    fields = {"ticker": _field("ticker"), "time_stamp": instant("time_stamp")}
     for name in ("open", "high", "low", "close", "volume", "vwap"):
         fields[name] = _number(_field(name), "double")
     fields["number_transactions"] = _field("number_transactions").try_cast("bigint")
-    fields["fetch_time"] = _instant("fetch_time")
+    fields["fetch_time"] = instant("fetch_time")
     return fields
 
 
@@ -139,20 +139,27 @@ def topic_partition(key: Column, partitions: int = TOPIC_PARTITIONS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
 
 
+def unsent(messages: DataFrame, sent: DataFrame) -> DataFrame:
+    """The (msg_key, msg_value) records that ``sent`` lacks; of equal records as many as are missing."""
+    return messages.exceptAll(sent.select("msg_key", "msg_value"))
+
+
 def publish(messages: DataFrame, target: str, batch_id: str, kafka_options: dict | None = None) -> None:
     """Publish (msg_key, msg_value) text records to the topic.
 
     Offline, the batch lands in ``<target>/batch=<batch_id>`` with overwrite
     semantics, so re-running a failed batch replaces its records instead of
     adding copies; the write returns only after every task has committed.
-    On Kafka the producer runs idempotent with all acks.
+    On Kafka the producer runs idempotent with all acks, and records that the
+    topic holds already, from a run that failed halfway, are not sent again.
     """
     out = messages.select(
         F.encode("msg_key", "UTF-8").alias("msg_key"), F.encode("msg_value", "UTF-8").alias("msg_value")
     )
     if kafka_options:
+        sent = read_topic(out.sparkSession, kafka_options=kafka_options)
         (
-            out.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+            unsent(out, sent).select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
             .write.format("kafka")
             .option("topic", TOPIC)
             .option("kafka.acks", "all")
