@@ -13,7 +13,7 @@ from collections.abc import Callable
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barwatch.session import new_run_dir
@@ -21,7 +21,7 @@ from barwatch.session import new_run_dir
 # The least characters of a line and the edits allowed from there on; five change a word of usual length.
 # Shorter lines must be equal.
 BANDS = ((24, 1), (48, 3), (60, 5))
-FILTER_WORDS = 1 << 18  # the most rows of the broadcast bit filter, about 10 MB
+FILTER_WORDS = 1 << 20  # the most rows of a broadcast bit filter, about 40 MB
 LETTERS = "aeinorst"  # their counts tell most lines apart before the edit distance is taken
 
 
@@ -54,32 +54,37 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return (F.abs(gap) <= edits) & (F.pmod(F.floor(last / F.pow(F.lit(2), gap + edits)), F.lit(2)) == 1)
 
 
-def keys(line: Column, size: Column, edits: int) -> Column:
-    """The keys under which a line can meet similar ones, as hashes of (length, segment number, content).
+def places(bands: tuple[tuple[int, int], ...], own: bool) -> list[Row]:
+    """Where lines of each band are cut: ``own`` segments, or those that longer lines can share with a line.
 
-    A line offers its own segments and looks for those of longer lines; shorter ones look for it.
+    ``least`` and ``most`` are the lengths of the lines that are cut so, and ``gap`` is how much longer the other line
+    is. The shorter of two lines decides their band, so longer ones offer their segments in the band below as well.
     """
-    parts, found = edits + 1, []
-    for gap in range(edits + 1):
-        length = size + gap  # of the other line
-        for i in range(parts):
-            start, end = F.floor(length * i / parts), F.floor(length * (i + 1) / parts)
-            # Edits before the segment are at most i, and those after it at most edits - i.
-            for shift in range(max(-i, -gap - edits + i), min(i, -gap + edits - i) + 1):
-                content = F.substring(line, start.cast("int") + 1 + shift, (end - start).cast("int"))
-                found.append(F.xxhash64(length, F.lit(i), content))
-    return F.array_distinct(F.array(*found))
-
-
-def band_keys(line: Column, size: Column, bands: tuple[tuple[int, int], ...]) -> Column:
-    """The keys of a line in each band where it can be the shorter or the longer one of two similar lines."""
     found = []
-    for i, (shortest, edits) in enumerate(bands):
-        inside = size >= shortest
-        if i + 1 < len(bands):
-            inside &= size < bands[i + 1][0] + edits
-        found.append(F.when(inside, keys(line, size, edits)).otherwise(F.array().cast("array<bigint>")))
-    return F.array_distinct(F.concat(*found))
+    for n, (least, edits) in enumerate(bands):
+        most = bands[n + 1][0] - 1 if n + 1 < len(bands) else 2**31 - 1
+        if own:
+            found += [Row(least=least, most=min(most + edits, 2**31 - 1), edits=edits, gap=0, part=i, shift=0) for i in range(edits + 1)]
+            continue
+        for gap in range(edits + 1):
+            for i in range(edits + 1):
+                # Edits before the segment are at most i, and those after it at most edits - i.
+                shifts = range(max(-i, -gap - edits + i), min(i, -gap + edits - i) + 1)
+                found += [Row(least=least, most=most, edits=edits, gap=gap, part=i, shift=shift) for shift in shifts if gap or shift]
+    return found
+
+
+def keyed(lines: DataFrame, cuts: list[Row]) -> DataFrame:
+    """The digest of each line with the keys of its segments: hashes of the edits, length, number and content.
+
+    Cuts are rows of a constant array and not columns, so that the hashing is compiled.
+    """
+    constant = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in cut.asDict().items()]) for cut in cuts])
+    each = lines.select("high", "line", F.char_length("line").alias("size"), F.inline(constant)).where("size between least and most")
+    length, parts = F.col("size") + F.col("gap"), F.col("edits") + 1
+    start, end = F.floor(length * F.col("part") / parts).cast("int"), F.floor(length * (F.col("part") + 1) / parts).cast("int")
+    content = F.substring("line", start + 1 + F.col("shift"), end - start)
+    return each.select("high", F.xxhash64("edits", length, "part", content).alias("key"))
 
 
 def by_band(size: Column, bands: tuple[tuple[int, int], ...], value: Callable[[int], Column]) -> Column:
@@ -97,36 +102,42 @@ def split_lines(documents: DataFrame) -> DataFrame:
     return lines.select("doc_id", "number", "line", place.cast("decimal(38,0)").alias("place"), F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
 
 
-def perhaps_among(lines: DataFrame, members: DataFrame) -> DataFrame:
-    """The lines whose digest may be one of ``members``; none that is one gets lost.
+def perhaps_among(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
+    """The rows whose hash in ``column`` may be one of ``members``; none that is one gets lost.
 
-    Digests set bits in a filter of fixed size, so that most other lines needn't be shuffled with their text
-    for the exact join that follows. With over some ten million members most bits are set, and all lines pass.
+    Hashes set bits in a filter of fixed size, so that most other rows needn't be shuffled for the exact join that
+    follows. With some hundred million members most bits are set, and all rows pass.
     """
-    word = F.pmod("high", F.lit(FILTER_WORDS)).alias("word")
-    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(high, 58) as int))")
+    word = F.pmod(column, F.lit(FILTER_WORDS)).alias("word")
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, 58) as int))")
     words = members.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    return lines.withColumn("word", word).join(F.broadcast(words), "word").where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+    return rows.withColumn("word", word).join(F.broadcast(words), "word").where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
 
 
 def edited_copies(lines: DataFrame, firsts: DataFrame, bands: tuple[tuple[int, int], ...]) -> DataFrame:
-    """Digests of the lines that are within the allowed edits of a different line that comes earlier."""
+    """Digests of the lines that are within the allowed edits of a different line that comes earlier.
+
+    All lines offer their own segments. Keys under which they look for longer or shifted ones are many, so only those
+    that some line may offer are shuffled.
+    """
     size = F.char_length("line")
     long = lines.where(size >= bands[0][0])
-    keyed = long.select("high", F.explode(band_keys(F.col("line"), size, bands)).alias("key")).repartition("key")
-    met = keyed.groupBy("key").agg(F.min("high").alias("least"), F.max("high").alias("most")).where("least < most").select("key")
+    offered = keyed(long, places(bands, own=True))
+    sought = perhaps_among(keyed(long, places(bands, own=False)), offered, "key")
+    both = offered.unionByName(sought).repartition("key")
+    met = both.groupBy("key").agg(F.min("high").alias("least"), F.max("high").alias("most")).where("least < most").select("key")
     # Members are few beside all lines. Stored, their size is known before the texts are joined.
     stored = f"{new_run_dir(lines.sparkSession, 'lines')}/members"
-    keyed.join(met.hint("shuffle_hash"), "key").distinct().write.parquet(stored)
+    both.join(met.hint("shuffle_hash"), "key").distinct().write.parquet(stored)
     members = lines.sparkSession.read.parquet(stored)
     counts = [(size - F.char_length(F.replace("line", F.lit(c), F.lit("")))).alias(f"n_{c}") for c in LETTERS]
     texts = (
-        perhaps_among(long, members)
-        .join(members.select("high").distinct(), "high")  # a semi join would be moved below the filter
+        perhaps_among(long, members, "high")
+        .join(members.groupBy("high").agg(F.collect_set("key").alias("keys")), "high")
         .groupBy("high", "low")
-        .agg(F.first("line").alias("line"))
+        .agg(F.first("line").alias("line"), F.first("keys").alias("keys"))
         .join(firsts, ["high", "low"])
-        .select("high", "low", "place", "line", *counts)
+        .select("high", "low", "place", "line", "keys", *counts)
     )
     here = members.join(texts, "high")
     later, earlier = here.alias("later"), here.alias("earlier")
@@ -137,7 +148,9 @@ def edited_copies(lines: DataFrame, firsts: DataFrame, bands: tuple[tuple[int, i
         F.array(F.struct(*chars)),
         lambda pair: by_band(shorter, bands, lambda edits: within_edits(pair["later"], pair["earlier"], edits)),
     )
-    similar = F.when(apart <= by_band(shorter, bands, lambda edits: F.lit(2 * edits)), close).otherwise(False)
+    # Lines may meet under several keys, but are compared under the least one only.
+    once = F.array_min(F.array_intersect("later.keys", "earlier.keys")) == F.col("later.key")
+    similar = F.when(apart > by_band(shorter, bands, lambda edits: F.lit(2 * edits)), False).when(once, close).otherwise(False)
     # Both sides read the same columns, so that Spark shuffles their common table once.
     other = (F.col("later.high") != F.col("earlier.high")) | (F.col("later.low") != F.col("earlier.low"))
     pairs = (F.col("later.key") == F.col("earlier.key")) & (F.col("earlier.place") < F.col("later.place")) & other & similar
