@@ -236,7 +236,11 @@ def isolation_scores(
     vectors: DataFrame, trees: int = TREES, sample: int = SAMPLE, seed: int = SEED, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Fit a forest per ticker on (ticker, time_stamp, ret, hl_ratio, vol) rows and score every row."""
-    forest = fit_forest(training_samples(vectors, trees, sample, seed), seed)
+    return scores_by_forest(vectors, fit_forest(training_samples(vectors, trees, sample, seed), seed), sample, threshold)
+
+
+def scores_by_forest(vectors: DataFrame, forest: DataFrame, sample: int = SAMPLE, threshold: float = THRESHOLD) -> DataFrame:
+    """Score (ticker, time_stamp, ret, hl_ratio, vol) rows by fitted forests; tickers without a forest give no row."""
     n = _parts(vectors)
     return (
         vectors.repartition(n, "ticker")

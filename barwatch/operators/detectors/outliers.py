@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -116,30 +116,16 @@ def hidden_outliers(bars: DataFrame) -> DataFrame:
     return returns.repartition(parts, "ticker").groupBy("ticker").applyInPandas(test, schema)
 
 
-def _cov_stats(vectors: DataFrame) -> DataFrame:
-    """Add each ticker's count, means, variances and covariances to every row.
-
-    They are whole-partition window aggregates on the ticker partitioning that
-    the return window already made: no further exchange and no second pass.
-    """
-    x, y, z = (F.col(c) for c in ("ret", "hl_ratio", "vol"))
-    whole = Window.partitionBy("ticker")
-    return vectors.select(
-        "*",
-        F.count(F.lit(1)).over(whole).alias("_n"),
-        F.avg(x).over(whole).alias("_mx"),
-        F.avg(y).over(whole).alias("_my"),
-        F.avg(z).over(whole).alias("_mz"),
-        F.var_samp(x).over(whole).alias("_sxx"),
-        F.var_samp(y).over(whole).alias("_syy"),
-        F.var_samp(z).over(whole).alias("_szz"),
-        F.covar_samp(x, y).over(whole).alias("_sxy"),
-        F.covar_samp(x, z).over(whole).alias("_sxz"),
-        F.covar_samp(y, z).over(whole).alias("_syz"),
-    )
+def moments() -> dict[str, Column]:
+    """Aggregates for the count, means, variances and covariances of (ret, hl_ratio, vol)."""
+    columns = {"x": F.col("ret"), "y": F.col("hl_ratio"), "z": F.col("vol")}
+    found = {"_n": F.count(F.lit(1))} | {f"_m{name}": F.avg(c) for name, c in columns.items()}
+    for a, b in ("xx", "yy", "zz", "xy", "xz", "yz"):
+        found[f"_s{a}{b}"] = F.var_samp(columns[a]) if a == b else F.covar_samp(columns[a], columns[b])
+    return found
 
 
-def _inverse(stats: DataFrame) -> DataFrame:
+def with_inverse(stats: DataFrame) -> DataFrame:
     """Add the inverse of the 3x3 sample covariance by cofactors; NULL when singular."""
     a, b, c = F.col("_sxx"), F.col("_sxy"), F.col("_sxz")
     d, e, f = F.col("_syy"), F.col("_syz"), F.col("_szz")
@@ -160,16 +146,24 @@ def _inverse(stats: DataFrame) -> DataFrame:
     return out
 
 
-def mahalanobis(bars: DataFrame, threshold: float = CHI2_3_99) -> DataFrame:
-    """Squared Mahalanobis distance of each bar's (ret, hl_ratio, volume) from its ticker's mean."""
-    j = _inverse(_cov_stats(bar_vectors(bars)))
+def squared_distance() -> Column:
+    """The squared Mahalanobis distance of a row from the means beside it; null if the covariance is singular."""
     dx, dy, dz = F.col("ret") - F.col("_mx"), F.col("hl_ratio") - F.col("_my"), F.col("vol") - F.col("_mz")
-    d2 = (
+    return (
         F.col("_ixx") * dx * dx
         + F.col("_iyy") * dy * dy
         + F.col("_izz") * dz * dz
         + 2 * (F.col("_ixy") * dx * dy + F.col("_ixz") * dx * dz + F.col("_iyz") * dy * dz)
     )
-    return j.select(
-        "ticker", "time_stamp", d2.alias("d2"), F.coalesce(d2 > threshold, F.lit(False)).alias("is_anomaly")
-    )
+
+
+def mahalanobis(bars: DataFrame, threshold: float = CHI2_3_99) -> DataFrame:
+    """Squared Mahalanobis distance of each bar's (ret, hl_ratio, volume) from its ticker's mean.
+
+    The moments are whole-partition window aggregates on the ticker partitioning that the return window already made:
+    no further exchange and no second pass.
+    """
+    whole = Window.partitionBy("ticker")
+    vectors = bar_vectors(bars)
+    found = with_inverse(vectors.select("*", *[c.over(whole).alias(name) for name, c in moments().items()])).withColumn("d2", squared_distance())
+    return found.select("ticker", "time_stamp", "d2", F.coalesce(F.col("d2") > threshold, F.lit(False)).alias("is_anomaly"))

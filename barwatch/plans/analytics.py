@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from barwatch.operators import bars as B
 from barwatch.operators import features as FT
 from barwatch.operators import follow_up as FU
+from barwatch.operators import market as MK
 from barwatch.operators import rules as R
 from barwatch.operators import splits as SP
+from barwatch.session import new_run_dir
 from barwatch.sources import tables
 from barwatch.sources.watchlist import watched_tickers
 
@@ -177,3 +179,21 @@ def anomaly_follow_up(spark: SparkSession, root: str) -> DataFrame:
 def anomaly_incidents(spark: SparkSession, root: str) -> DataFrame:
     """High-confidence anomalies of split-adjusted bars grouped into incidents of each ticker."""
     return FU.anomaly_incidents(split_adjusted_bars(spark, root))
+
+
+def market_adjusted_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly returns that a ticker's usual link with the market doesn't explain."""
+    return MK.market_adjusted_moves(split_adjusted_bars(spark, root))
+
+
+def split_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Listed splits against stored prices; events that no two bars enclose are written to the run's folder."""
+    events = tables.splits(spark, root).dropDuplicates(["split_id"])
+    audited, unchecked = MK.split_audit(MK.bar_pairs(stored_bars(spark, root)), events)
+    unchecked.write.parquet(new_run_dir(spark, "split_audit") + "/unchecked")
+    return audited
+
+
+def ineligible_prints(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly bars whose prices were set by odd lots or late reports, with the prices from other trades."""
+    return MK.ineligible_prints(B.distinct_trades(tables.ticks(spark, root), "conditions", "received_at"))

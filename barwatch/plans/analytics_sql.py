@@ -286,3 +286,57 @@ grouped AS (
 SELECT g.ticker, start_time, end_time, alerts, anomaly_types, peak_confidence, (b.close - a.open) / nullif(a.open, 0) AS price_change
 FROM grouped g JOIN bars a ON a.ticker = g.ticker AND a.time_stamp = start_time
 JOIN bars b ON b.ticker = g.ticker AND b.time_stamp = end_time"""
+
+MARKET_ADJUSTED_MOVES_SQL = "WITH " + _ADJUSTED_CTE + """,
+r AS (
+  SELECT ticker, time_stamp, epoch_us(time_stamp) AS t, close / lag(close) OVER (PARTITION BY ticker ORDER BY time_stamp) - 1 AS ret
+  FROM bars WHERE isfinite(close) AND close > 0
+),
+m AS (SELECT time_stamp, quantile_cont(ret, 0.5) AS market FROM r WHERE ret IS NOT NULL GROUP BY 1 HAVING count(*) >= 3),
+j AS (SELECT r.*, market FROM r JOIN m USING (time_stamp) WHERE ret IS NOT NULL),
+f AS (
+  SELECT a.ticker, a.time_stamp, a.ret, a.market, count(*) AS n, avg(b.ret) AS mr, avg(b.market) AS mm,
+         regr_sxx(b.ret, b.market) AS sxx, regr_sxy(b.ret, b.market) AS sxy, regr_syy(b.ret, b.market) AS syy
+  FROM j a JOIN j b ON a.ticker = b.ticker AND b.t < a.t AND b.t >= a.t - 604800000000
+  GROUP BY ALL HAVING count(*) >= 20
+),
+o AS (
+  SELECT *, sxy / nullif(sxx, 0) AS beta, ret - mr - sxy / nullif(sxx, 0) * (market - mm) AS own_ret,
+         sqrt(greatest(syy - sxy * sxy / nullif(sxx, 0), 0) / (n - 2)) AS s
+  FROM f
+)
+SELECT ticker, time_stamp, ret, market, beta, own_ret, CASE WHEN s >= 1e-9 THEN own_ret / s END AS score,
+       coalesce(s >= 1e-9 AND abs(own_ret / s) > 3, false) AS is_anomaly
+FROM o"""
+
+SPLIT_AUDIT_SQL = "WITH " + BARS_CTE + "," + SPLIT_FACTOR_CTE + """,
+usable AS (SELECT * FROM bars WHERE isfinite(open) AND isfinite(close) AND open > 0 AND close > 0),
+pairs AS (
+  SELECT ticker, time_stamp, lag(time_stamp) OVER w AS previous, lag(close) OVER w / open AS price_ratio
+  FROM usable WINDOW w AS (PARTITION BY ticker ORDER BY time_stamp)
+),
+listed AS (
+  SELECT p.*, (SELECT product(ratio) FROM events e
+               WHERE e.ticker = p.ticker AND e.effective_ts > p.previous AND e.effective_ts <= p.time_stamp) AS listed_ratio
+  FROM pairs p WHERE previous IS NOT NULL
+)
+SELECT ticker, time_stamp, listed_ratio, price_ratio,
+  CASE WHEN listed_ratio IS NULL THEN 'unlisted' WHEN abs(price_ratio - listed_ratio) <= 0.1 * listed_ratio THEN 'confirmed'
+       ELSE 'contradicted' END AS status
+FROM listed WHERE listed_ratio IS NOT NULL OR price_ratio >= 1.4 OR price_ratio <= 1 / 1.4"""
+
+# 37 is the condition code of odd lots; a report more than ten seconds after its trade is late.
+INELIGIBLE_PRINTS_SQL = "WITH " + TRADES_CTE + """,
+t AS (
+  SELECT *, date_trunc('hour', ts) AS time_stamp,
+         NOT (coalesce(list_contains(conditions, 37), false) OR received_at > ts + INTERVAL 10 SECOND) AS ok
+  FROM trades WHERE isfinite(price)
+),
+b AS (
+  SELECT ticker, time_stamp,
+    arg_min(price, (ts, tick_id)) AS open, arg_max(price, (ts, tick_id)) AS close, max(price) AS high, min(price) AS low,
+    arg_min(price, (ts, tick_id)) FILTER (ok) AS eligible_open, arg_max(price, (ts, tick_id)) FILTER (ok) AS eligible_close,
+    max(price) FILTER (ok) AS eligible_high, min(price) FILTER (ok) AS eligible_low, count(*) FILTER (NOT ok) AS ineligible_trades
+  FROM t GROUP BY ALL
+)
+SELECT * FROM b WHERE (open, close, high, low) IS DISTINCT FROM (eligible_open, eligible_close, eligible_high, eligible_low)"""

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwatch.operators import bars as B
-from barwatch.operators.detectors import boundary, breaks, consensus, density, drift, ema, forest, outliers, quantiles, structural
+from barwatch.operators.detectors import boundary, breaks, consensus, density, drift, ema, forest, outliers, quantiles, stored, structural
+from barwatch.operators.detectors.inputs import bar_vectors
 from barwatch.operators.features import with_returns
 from barwatch.plans.analytics import stored_bars
 from barwatch.session import new_run_dir
@@ -91,3 +92,12 @@ def detector_consensus(spark: SparkSession, root: str) -> DataFrame:
     bars, folder = stored_bars(spark, root), new_run_dir(spark, "consensus")
     with_returns(bars).write.parquet(f"{folder}/bars")
     return consensus.detector_consensus(spark.read.parquet(f"{folder}/bars"))
+
+
+def stored_model_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Each bar scored with the models fitted on the Monday before it, which are stored in the run's folder."""
+    folder = new_run_dir(spark, "models")
+    bar_vectors(stored_bars(spark, root)).write.parquet(f"{folder}/vectors")
+    vectors = spark.read.parquet(f"{folder}/vectors")
+    stored.fit_models(vectors, folder)
+    return stored.score_with_models(spark, vectors, folder)

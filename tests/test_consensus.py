@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from barwatch.functions.distributions import t_quantile_upper
+from barwatch.operators.detectors import stored
 from barwatch.operators.detectors.consensus import ORDER
 from barwatch.operators.detectors.outliers import hidden_outliers_of
 from barwatch.plans import detectors
@@ -49,3 +50,22 @@ def test_consensus_holds_each_detector_s_verdicts(spark):
     days = {(r.ticker, r.day) for r in detectors.ks_drift(spark, root).filter("is_drift").collect()}
     assert {(r.ticker, r.time_stamp.date()) for r in got.filter("ks_drift").collect()} == days
     assert got.filter(F.col("votes") != sum(F.col(n).cast("int") for n in ORDER)).isEmpty()
+
+
+def test_later_bars_never_change_stored_models_or_scores(spark, tmp_path):
+    rng = np.random.default_rng(9)
+    times = pd.date_range("2026-03-02", periods=24 * 21, freq="h")
+    made_up = pd.DataFrame({"ticker": "A", "time_stamp": times, "ret": rng.normal(size=len(times)), "hl_ratio": rng.random(len(times)), "vol": rng.random(len(times)) * 100})
+    few = made_up[:49].assign(ticker="B")  # too few before the first Monday that could have a model
+    late = made_up[(times >= "2026-03-10")][:5].assign(ticker="B")
+    found = []
+    for name, rows in (("all", pd.concat([made_up, few, late])), ("two_weeks", made_up[times < "2026-03-16"])):
+        folder, vectors = f"{tmp_path}/{name}", spark.createDataFrame(rows)
+        stored.fit_models(vectors, folder)
+        scored = stored.score_with_models(spark, vectors, folder).toPandas().sort_values("time_stamp", ignore_index=True)
+        found.append(scored)
+    assert set(found[0]["ticker"]) == {"A"} and len(found[0]) == 24 * 14
+    pd.testing.assert_frame_equal(found[0][: len(found[1])], found[1])
+    first = made_up[times < "2026-03-09"][["ret", "hl_ratio", "vol"]].to_numpy()
+    away = made_up.loc[times == "2026-03-09 05:00", ["ret", "hl_ratio", "vol"]].to_numpy()[0] - first.mean(0)
+    assert np.isclose(found[0]["d2"][5], away @ np.linalg.inv(np.cov(first.T)) @ away)
