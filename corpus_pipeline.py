@@ -14,11 +14,18 @@ LEAST_SCORE = 0.35
 
 
 def one_of_each_id(docs: DataFrame) -> DataFrame:
-    """One row per doc_id: where an id is repeated, the one whose text sorts last, so never a null one before a text."""
+    """One row per doc_id: where an id is repeated, the one whose text sorts last, so never a null one before a text.
+
+    Repeats are looked for in the ids alone. Only if there are any, the texts are dealt anew, and stored once.
+    """
     repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs
     rest = [c for c in docs.columns if c not in ("doc_id", "text")]
     last = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(F.struct("text", *rest)).alias("_row"))
-    return docs.join(repeated, "doc_id", "left_anti").unionByName(last.select("doc_id", "_row.*"))
+    path = new_run_dir(docs.sparkSession, "corpus")
+    docs.join(repeated, "doc_id", "left_anti").unionByName(last.select("doc_id", "_row.*")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
