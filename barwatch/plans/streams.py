@@ -9,8 +9,6 @@ that finds nothing new, so its table must equal the first run's.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,17 +25,18 @@ from barwatch.streaming import alerts, dedup, scoring, trades
 from barwatch.streaming.ingest import run_to_end, start_ingest
 from barwatch.streaming.sources import parquet_stream, topic_stream
 
-log = logging.getLogger(__name__)
-
 # When the bar topic went live; the table holds the bars before.
 LIVE_FROM = "2026-03-04 00:00:00"
 
 
 def stream_bars(spark: SparkSession, root: str) -> DataFrame:
     """Hourly bars the trade stream emits over the whole trade log, late trades dropped."""
-    ticks = tables.ticks(spark, root)
-    log.info("late trades dropped: %d", trades.late_trade_count(ticks))
-    return trades.replay_bars(ticks)
+    return trades.replay_bars(tables.ticks(spark, root))
+
+
+def lateness_limits(spark: SparkSession, root: str) -> DataFrame:
+    """What limits from a minute to a day would cost the bar stream in dropped trades and wrong bars."""
+    return trades.lateness_limits(tables.ticks(spark, root))
 
 
 def stream_ingest(spark: SparkSession, root: str, runs: int = 2) -> DataFrame:

@@ -23,11 +23,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwatch.operators.bars import distinct_trades, ohlcv_bars
+from barwatch.functions.exprs import is_finite
+from barwatch.operators.bars import bar_states, bucket_start, distinct_trades, ohlcv_bars
+from barwatch.schemas import BAR_KEY
 
 LATENESS_HOURS = 2
 BAR_HOURS = 1
 
+LIMIT_MINUTES = (1, 5, 15, 60, 120, 360, 1440)
+
 _SECOND = 1_000_000
 _DAY_SECONDS = 86_400
 
@@ -110,3 +114,35 @@ def replay_bars(ticks: DataFrame, lateness_hours: int = LATENESS_HOURS) -> DataF
 def late_trade_count(ticks: DataFrame, lateness_hours: int = LATENESS_HOURS) -> int:
     """How many distinct trades the replay drops as late."""
     return flag_late(ticks, lateness_hours).filter(F.col("late")).count()
+
+
+def lateness_limits(trades: DataFrame, minutes: tuple[int, ...] = LIMIT_MINUTES) -> DataFrame:
+    """What each lateness limit costs: late trades, bars that lack some, and bars with a wrong or no price for it.
+
+    Every bar is built once with all trades and once per limit without the late ones, in one aggregate; only these
+    few versions of a bar are compared.
+    """
+    priced = with_prior_max(distinct_trades(trades, "received_at").filter(is_finite("price")))
+    behind = F.coalesce(F.unix_micros("prior_max_ts") - F.unix_micros("ts"), F.lit(0))
+    limits = F.array(F.lit(None).cast("int"), *map(F.lit, minutes))
+    dealt = priced.withColumn("time_stamp", bucket_start("ts", 3600)).select("*", behind.alias("behind"), F.explode(limits).alias("limit_minutes"))
+    in_time = F.col("limit_minutes").isNull() | (F.col("behind") <= F.col("limit_minutes").cast("long") * 60 * _SECOND)
+    versions = bar_states(dealt.filter(in_time), *BAR_KEY, "limit_minutes")
+    prices = F.struct("open", "close", "high", "low")
+    bars = versions.groupBy(*BAR_KEY).agg(
+        F.max(F.when(F.col("limit_minutes").isNull(), F.col("number_transactions"))).alias("trades"),
+        F.max(F.when(F.col("limit_minutes").isNull(), prices)).alias("prices"),
+        F.collect_list(F.struct("limit_minutes", F.col("number_transactions").alias("trades"), prices.alias("prices"))).alias("versions"),
+    )
+    each = bars.select("*", F.explode(F.array(*map(F.lit, minutes))).alias("limit_minutes"))
+    left = F.get(F.filter("versions", lambda v: v["limit_minutes"] == F.col("limit_minutes")), F.lit(0))
+    late = F.col("trades") - F.coalesce(F.col("left.trades"), F.lit(0))
+    return (
+        each.withColumn("left", left)
+        .groupBy("limit_minutes")
+        .agg(
+            F.sum(late).alias("late_trades"),
+            F.count_if(late > 0).alias("short_bars"),
+            F.count_if((late > 0) & ~F.col("prices").eqNullSafe(F.col("left.prices"))).alias("wrong_bars"),
+        )
+    )
