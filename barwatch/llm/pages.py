@@ -18,8 +18,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# In a tag, a quote opens a value only after an equals sign.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe|svg)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
+    r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe|svg)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?][^>]*>""",
     re.I | re.S,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -77,7 +78,9 @@ def text_blocks(html: str) -> list[tuple[str, str, str]]:
                 tags = [tag for tag, *_ in stack if tag not in INLINE or tag == "a"]
                 depth = next((i for i, tag in enumerate(tags) if tag in ARTICLES), None)
                 if depth is None:
-                    depth = max((i for i, tag in enumerate(tags) if tag in CONTAINERS), default=-1)
+                    # Text that stands right in a cell is data and belongs to what the table stands in.
+                    holds = len(tags) - (tags[-1:] == ["a"]) - 1
+                    depth = max((i for i, tag in enumerate(tags) if tag in CONTAINERS and (tag != "td" or i < holds)), default=-1)
                 place = "/".join(tags[: depth + 1]), "/".join(tags)
                 around = stack[-1][3] if stack else ()
             parts.append(unescape(html[at : token.start()]))
