@@ -96,7 +96,8 @@ def detect(bars: DataFrame, as_of: str, store: AnomalyTable, hours: int = SCORED
         .distinct()
         .withColumn("start", start)
     )
-    scored = score_window(bars, window_tickers, as_of)
+    # Stored, as the anomalies, the composites and the scored keys all come from it.
+    scored = _persisted(bars.sparkSession, score_window(bars, window_tickers, as_of).select(*BAR_KEY, "fired"), new_run_dir(bars.sparkSession, "scored"))
     rows = anomaly_rows(scored)
     store.replace(scored.select(*BAR_KEY), rows)
     lo, hi = start, ts_literal(as_of)

@@ -16,18 +16,24 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwatch.functions.exprs import hours_before, utc_date
 from barwatch.schemas import BAR_COLUMNS, BAR_KEY
 
 PARTITION = "bar_date"
+FILES_PER_DATE = 8
 
 # Winner order within a key: newest fetch, then the payload, NULL lowest.
 TIE_BREAK = ["volume", "number_transactions", "close", "open", "high", "low", "volume_weighted_avg"]
 
 
+def spread(date: str) -> list[Column]:
+    """Partitioning that gives each date a few files, so that no single task writes all tickers of a day."""
+    return [F.col(date), F.pmod(F.xxhash64("ticker"), F.lit(FILES_PER_DATE))]
+
+
 def newest_per_key(rows: DataFrame, keep_fetch: bool = False) -> DataFrame:
     """One row per key: the newest ``fetch_time`` (NULL oldest), ties by ``TIE_BREAK``.
 
@@ -67,7 +73,7 @@ class BarTable:
         columns = BAR_COLUMNS + (["fetch_time"] if track_fetch else [])
         (
             rows.select(*columns, utc_date("time_stamp").alias(PARTITION))
-            .repartition(PARTITION)
+            .repartition(*spread(PARTITION))
             .write.mode("errorifexists")
             .partitionBy(PARTITION)
             .parquet(location)
@@ -215,7 +221,7 @@ class AnomalyTable:
             merged = new_rows
         stage = f"{self.location}_staging/{uuid.uuid4().hex}"
         merged = merged.unionByName(touched, allowMissingColumns=True)
-        merged.repartition(ANOMALY_PARTITION).write.partitionBy(ANOMALY_PARTITION).parquet(stage)
+        merged.repartition(*spread(ANOMALY_PARTITION)).write.partitionBy(ANOMALY_PARTITION).parquet(stage)
         staged = self.spark.read.schema(merged.schema).parquet(stage)
         (
             staged.select(*ANOMALY_COLUMNS, ANOMALY_PARTITION)
