@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from barwatch.session import new_run_dir
+
 START, MIDDLE, END = "<|turn|>", "<|text|>", "<|end|>"
 BUDGET = 2048
 HISTORY = 512
@@ -70,6 +72,10 @@ def windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTO
     total, last = F.sum("own").over(inside), F.max("start").over(inside)
     alone = (start == last) & (total + head > budget) & (total > F.col("own"))
     turns = turns.withColumn("window", 2 * F.col("stride") + alone.cast("long"))
+    # Stored, as windows, system turns and repeated turns are all built from it.
+    folder = new_run_dir(conversations.sparkSession, "chats")
+    turns.drop("stride").write.parquet(folder)
+    turns = conversations.sparkSession.read.parquet(folder)
     cells = turns.groupBy("conv_id", "window").agg(F.min("start").alias("base"), F.sum("own").alias("new"), F.max("head").alias("head"))
     room = F.greatest(F.lit(0), F.least(F.lit(history), F.lit(budget) - F.col("new") - head))
     later = cells.where("base > 0").select("conv_id", F.col("window").alias("later"), "base", F.greatest(F.lit(0), F.col("base") - room).alias("since"))
