@@ -1,10 +1,10 @@
 """Dropping repeated lines of a corpus, up to small edits, with DataFrame functions only.
 
 Lines are split into one segment more than edits are allowed, so two similar lines share a whole segment.
-Each line offers its segments under its length, and probes substrings at the places where the segments of
-lines of near lengths can lie. Only lines that meet under such a key are compared, by a bit-parallel edit
-distance within the band that the allowed edits leave. Longer lines may differ in more places, so each band
-of lengths has its own number of edits and segments.
+Each line is indexed by substrings, under a width that its length gives: its own segments, and what stands at
+the places to which edits can have moved them. Only lines that meet under such a key are compared, by a
+bit-parallel edit distance within the band that the allowed edits leave. Longer lines may differ in more
+places, so each band of lengths has its own number of edits and segments.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from barwatch.session import new_run_dir
 # Shorter lines must be equal.
 BANDS = ((24, 1), (48, 3), (60, 5))
 FILTER_WORDS = 1 << 20  # the most rows of a broadcast bit filter, about 40 MB
-LETTERS = "aeinorst"  # their counts tell most lines apart before the edit distance is taken
+FREQUENT = 10_000
+LETTERS = "abcdefghijklmnopqrstuvwxyz ,."  # their counts tell most lines apart before the edit distance is taken
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -54,37 +55,64 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return (F.abs(gap) <= edits) & (F.pmod(F.floor(last / F.pow(F.lit(2), gap + edits)), F.lit(2)) == 1)
 
 
-def places(bands: tuple[tuple[int, int], ...], own: bool) -> list[Row]:
-    """Where lines of each band are cut: ``own`` segments, or those that longer lines can share with a line.
+def without_common_start(pair: Column) -> Column:
+    """Texts a and b without the start that they share, reversed. That changes no edit distance."""
+    a, b = pair["a"], pair["b"]
 
-    ``least`` and ``most`` are the lengths of the lines that are cut so, and ``gap`` is how much longer the other line
-    is. The shorter of two lines decides their band, so longer ones offer their segments in the band below as well.
+    def grow(same: Column, step: Column) -> Column:
+        fits = same + step <= F.least(F.char_length(a), F.char_length(b))
+        return F.when(fits & (F.substr(a, same + 1, step) == F.substr(b, same + 1, step)), same + step).otherwise(same)
+
+    same = F.aggregate(F.array(*[F.lit(1 << n) for n in reversed(range(20))]), F.lit(0), grow)
+    rest = lambda text, n: F.reverse(F.substr(text, n + 1, F.char_length(text)))
+    return F.get(F.transform(F.array(same), lambda n: F.struct(rest(a, n).alias("a"), rest(b, n).alias("b"))), F.lit(0))
+
+
+def segment_widths(size: Column, bands: tuple[tuple[int, int], ...]) -> Column:
+    """The (edits, width) of the segments that a line of a length is cut into.
+
+    The shorter of two similar lines decides the band and the width, so lines just above a limit are also cut as
+    shorter ones are. Widths follow the length cut to its three leading bits: similar lines mostly have the same.
     """
     found = []
     for n, (least, edits) in enumerate(bands):
-        most = bands[n + 1][0] - 1 if n + 1 < len(bands) else 2**31 - 1
-        if own:
-            found += [Row(least=least, most=min(most + edits, 2**31 - 1), edits=edits, gap=0, part=i, shift=0) for i in range(edits + 1)]
-            continue
-        for gap in range(edits + 1):
-            for i in range(edits + 1):
-                # Edits before the segment are at most i, and those after it at most edits - i.
-                shifts = range(max(-i, -gap - edits + i), min(i, -gap + edits - i) + 1)
-                found += [Row(least=least, most=most, edits=edits, gap=gap, part=i, shift=shift) for shift in shifts if gap or shift]
+        most = bands[n + 1][0] - 1 if n + 1 < len(bands) else 2**31 - 1 - edits
+        for shorter in (F.least(size, F.lit(most)), F.greatest(size - edits, F.lit(least))):
+            # Steps are wider than the edits, so that no third width lies between the two.
+            step = F.greatest(F.pow(F.lit(2), F.length(F.bin(shorter)) - 3).cast("int"), F.lit(1 << edits.bit_length()))
+            width = F.floor(F.greatest(shorter - shorter % step, F.lit(least)) / (edits + 1)).cast("int")
+            found.append(F.when(size.between(least, most + edits), F.struct(F.lit(edits).alias("edits"), width.alias("width"))))
+    return F.array_distinct(F.array_compact(F.array(*found)))
+
+
+def segment_places(bands: tuple[tuple[int, int], ...]) -> list[Row]:
+    """Where to look for each segment: segments from the start or the end of a line, and how far they may have moved.
+
+    Similar lines have an unchanged segment with as many edits before it as there are segments before it, and the
+    other edits after it. So segments of the first half move little from the start, and the others from the end.
+    """
+    found = []
+    for edits in sorted({edits for _, edits in bands}):
+        for part in range(edits + 1):
+            from_end = 0 if 2 * part <= edits else edits + 1 - part
+            reach = min(part, edits - part)
+            found += [Row(allowed=edits, part=part, from_end=from_end, shift=shift) for shift in range(-reach, reach + 1)]
     return found
 
 
-def keyed(lines: DataFrame, cuts: list[Row]) -> DataFrame:
-    """The digest of each line with the keys of its segments: hashes of the edits, length, number and content.
+def keyed(lines: DataFrame, bands: tuple[tuple[int, int], ...]) -> DataFrame:
+    """The digest of each line with the keys of its segments: hashes of the edits, width, number and content.
 
-    Cuts are rows of a constant array and not columns, so that the hashing is compiled.
+    Lines are cut as UTF-32, where a place is found without reading what stands before it. Places are rows of a
+    constant array and not columns, so that the hashing is compiled.
     """
-    constant = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in cut.asDict().items()]) for cut in cuts])
-    each = lines.select("high", "line", F.char_length("line").alias("size"), F.inline(constant)).where("size between least and most")
-    length, parts = F.col("size") + F.col("gap"), F.col("edits") + 1
-    start, end = F.floor(length * F.col("part") / parts).cast("int"), F.floor(length * (F.col("part") + 1) / parts).cast("int")
-    content = F.substring("line", start + 1 + F.col("shift"), end - start)
-    return each.select("high", F.xxhash64("edits", length, "part", content).alias("key"))
+    places = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in place.asDict().items()]) for place in segment_places(bands)])
+    codes = lines.select("high", F.encode("line", "UTF-32").alias("codes")).withColumn("size", (F.length("codes") / 4).cast("int"))
+    cut = codes.select("*", F.inline(segment_widths(F.col("size"), bands))).select("*", F.inline(places)).where("allowed = edits")
+    start = F.expr("if(from_end = 0, part * width, size - from_end * width) + shift")
+    content = F.substr("codes", 4 * F.col("start") + 1, 4 * F.col("width"))
+    inside = cut.withColumn("start", start).where("start >= 0 and start + width <= size")
+    return inside.select("high", F.xxhash64("edits", "width", "part", content).alias("key"))
 
 
 def by_band(size: Column, bands: tuple[tuple[int, int], ...], value: Callable[[int], Column]) -> Column:
@@ -114,40 +142,56 @@ def perhaps_among(rows: DataFrame, members: DataFrame, column: str) -> DataFrame
     return rows.withColumn("word", word).join(F.broadcast(words), "word").where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
 
 
-def edited_copies(lines: DataFrame, firsts: DataFrame, bands: tuple[tuple[int, int], ...]) -> DataFrame:
-    """Digests of the lines that are within the allowed edits of a different line that comes earlier.
+def without_frequent_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Lines without the later copies of very frequent ones, so that no line fills the tasks of its keys.
 
-    All lines offer their own segments. Keys under which they look for longer or shifted ones are many, so only those
-    that some line may offer are shuffled.
+    Lines that make up more than a 10,000th of the corpus are 10,000 at most, which bounds the broadcast.
     """
-    size = F.char_length("line")
-    long = lines.where(size >= bands[0][0])
-    offered = keyed(long, places(bands, own=True))
-    sought = perhaps_among(keyed(long, places(bands, own=False)), offered, "key")
-    both = offered.unionByName(sought).repartition("key")
-    met = both.groupBy("key").agg(F.min("high").alias("least"), F.max("high").alias("most")).where("least < most").select("key")
+    total = firsts.agg(F.sum("copies")).first()[0] or 0
+    frequent = firsts.where(F.col("copies") * FREQUENT > total).select("high", "low", F.col("place").alias("first"))
+    return lines.join(F.broadcast(frequent), ["high", "low"], "left").where("first is null or first = place").drop("first")
+
+
+def lines_that_meet(lines: DataFrame, bands: tuple[tuple[int, int], ...]) -> DataFrame:
+    """The keys that different lines share, with the digests of these lines: columns key and high.
+
+    Similar lines mostly share several keys. Of keys with the same lines only one is kept.
+    """
+    keys = keyed(lines, bands).repartition("key")
+    shared = keys.groupBy("key").agg(F.min("high").alias("least"), F.max("high").alias("most")).where("least < most").select("key")
     # Members are few beside all lines. Stored, their size is known before the texts are joined.
     stored = f"{new_run_dir(lines.sparkSession, 'lines')}/members"
-    both.join(met.hint("shuffle_hash"), "key").distinct().write.parquet(stored)
+    keys.join(shared.hint("shuffle_hash"), "key").distinct().write.parquet(stored)
+    members = lines.sparkSession.read.parquet(stored)
+    groups = members.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor("high").alias("x"), F.bit_xor(F.xxhash64("high")).alias("y"))
+    return members.join(groups.groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key"), "key")
+
+
+def edited_copies(lines: DataFrame, firsts: DataFrame, bands: tuple[tuple[int, int], ...]) -> DataFrame:
+    """Digests of the lines that are within the allowed edits of a different line that comes earlier."""
+    size = F.char_length("line")
+    long = without_frequent_copies(lines.where(size >= bands[0][0]), firsts)
+    stored = f"{new_run_dir(lines.sparkSession, 'lines')}/meetings"
+    lines_that_meet(long, bands).write.parquet(stored)
     members = lines.sparkSession.read.parquet(stored)
-    counts = [(size - F.char_length(F.replace("line", F.lit(c), F.lit("")))).alias(f"n_{c}") for c in LETTERS]
+    counts = [(size - F.char_length(F.replace("line", F.lit(c), F.lit("")))).alias(f"n_{n}") for n, c in enumerate(LETTERS)]
     texts = (
         perhaps_among(long, members, "high")
         .join(members.groupBy("high").agg(F.collect_set("key").alias("keys")), "high")
         .groupBy("high", "low")
         .agg(F.first("line").alias("line"), F.first("keys").alias("keys"))
-        .join(firsts, ["high", "low"])
+        .join(firsts.drop("copies"), ["high", "low"])
         .select("high", "low", "place", "line", "keys", *counts)
     )
     here = members.join(texts, "high")
     later, earlier = here.alias("later"), here.alias("earlier")
-    apart = reduce(add, (F.abs(F.col(f"later.n_{c}") - F.col(f"earlier.n_{c}")) for c in LETTERS))
-    chars = [F.regexp_extract_all(f"{side}.line", F.lit("(?s)."), F.lit(0)).alias(side) for side in ("later", "earlier")]
+    apart = reduce(add, (F.abs(F.col(f"later.n_{n}") - F.col(f"earlier.n_{n}")) for n in range(len(LETTERS))))
     shorter = F.least(F.char_length("later.line"), F.char_length("earlier.line"))
-    close = F.exists(
-        F.array(F.struct(*chars)),
-        lambda pair: by_band(shorter, bands, lambda edits: within_edits(pair["later"], pair["earlier"], edits)),
-    )
+    # What lies between the first and the last difference is short in most similar lines.
+    between = without_common_start(without_common_start(F.struct(F.col("later.line").alias("a"), F.col("earlier.line").alias("b"))))
+    chars = lambda text: F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
+    split = F.transform(F.array(between), lambda pair: F.struct(chars(pair["a"]).alias("a"), chars(pair["b"]).alias("b")))
+    close = F.exists(split, lambda pair: by_band(shorter, bands, lambda edits: within_edits(pair["a"], pair["b"], edits)))
     # Lines may meet under several keys, but are compared under the least one only.
     once = F.array_min(F.array_intersect("later.keys", "earlier.keys")) == F.col("later.key")
     similar = F.when(apart > by_band(shorter, bands, lambda edits: F.lit(2 * edits)), False).when(once, close).otherwise(False)
@@ -169,7 +213,9 @@ def deduplicated(documents: DataFrame, bands: tuple[tuple[int, int], ...] = BAND
     """
     lines = split_lines(documents)
     thin = lines.select("doc_id", "number", "place", "high", "low")
-    firsts = thin.groupBy("high", "low").agg(F.min("place").alias("place"))
+    stored = f"{new_run_dir(documents.sparkSession, 'lines')}/firsts"
+    thin.groupBy("high", "low").agg(F.min("place").alias("place"), F.count("*").alias("copies")).write.parquet(stored)
+    firsts = documents.sparkSession.read.parquet(stored)
     edited = edited_copies(lines, firsts, bands).withColumn("edited", F.lit(True))
     first = firsts.join(edited, ["high", "low"], "left").select("high", "low", F.when(F.col("edited").isNull(), F.col("place")).alias("kept"))
     gone = thin.join(first, ["high", "low"]).where(~F.col("place").eqNullSafe(F.col("kept")))
