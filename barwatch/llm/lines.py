@@ -40,7 +40,7 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         hits = [F.when(F.get(a, i) == F.get(b, i + d), F.lit(bit(d))).otherwise(F.lit(0)) for d in range(-edits, edits + 1)]
         return reduce(lambda x, y: x.bitwiseOR(y), hits)
 
-    def advance(state: Column, hits: Column) -> Column:
+    def following(state: Column, hits: Column) -> Column:
         rows = [state["r0"].bitwiseAND(hits)]
         for e in range(1, edits + 1):
             before = state[f"r{e - 1}"]
@@ -48,9 +48,13 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
             rows.append(state[f"r{e}"].bitwiseAND(hits).bitwiseOR(moved).bitwiseAND(F.lit((1 << (2 * edits + 1)) - 1)))
         return F.struct(*(r.alias(n) for r, n in zip(rows, names, strict=True)))
 
+    def advance(state: Column, i: Column) -> Column:
+        # Once more edits are needed on every diagonal, no bit is left, and the rest needn't be read.
+        found = F.transform(F.array(match(i)), lambda hits: following(state, hits))
+        return F.when(state[names[-1]] == 0, state).otherwise(F.get(found, F.lit(0)))
+
     first = F.struct(*(F.lit(v).alias(n) for v, n in zip(start, names, strict=True)))
-    matches = F.transform(a, lambda _, i: match(i))
-    last = F.aggregate(matches, first, advance, lambda s: s[names[-1]])
+    last = F.aggregate(F.transform(a, lambda _, i: i), first, advance, lambda s: s[names[-1]])
     gap = F.size(b) - F.size(a)
     return (F.abs(gap) <= edits) & (F.pmod(F.floor(last / F.pow(F.lit(2), gap + edits)), F.lit(2)) == 1)
 
@@ -188,9 +192,10 @@ def edited_copies(lines: DataFrame, firsts: DataFrame, bands: tuple[tuple[int, i
     apart = reduce(add, (F.abs(F.col(f"later.n_{n}") - F.col(f"earlier.n_{n}")) for n in range(len(LETTERS))))
     shorter = F.least(F.char_length("later.line"), F.char_length("earlier.line"))
     # What lies between the first and the last difference is short in most similar lines.
-    between = without_common_start(without_common_start(F.struct(F.col("later.line").alias("a"), F.col("earlier.line").alias("b"))))
+    whole = F.array(F.struct(F.col("later.line").alias("a"), F.col("earlier.line").alias("b")))
+    between = F.transform(F.transform(whole, without_common_start), without_common_start)
     chars = lambda text: F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
-    split = F.transform(F.array(between), lambda pair: F.struct(chars(pair["a"]).alias("a"), chars(pair["b"]).alias("b")))
+    split = F.transform(between, lambda pair: F.struct(chars(pair["a"]).alias("a"), chars(pair["b"]).alias("b")))
     close = F.exists(split, lambda pair: by_band(shorter, bands, lambda edits: within_edits(pair["a"], pair["b"], edits)))
     # Lines may meet under several keys, but are compared under the least one only.
     once = F.array_min(F.array_intersect("later.keys", "earlier.keys")) == F.col("later.key")
