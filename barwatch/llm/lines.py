@@ -22,7 +22,7 @@ from barwatch.session import new_run_dir
 # Shorter lines must be equal.
 BANDS = ((24, 1), (48, 3), (60, 5))
 FILTER_WORDS = 1 << 20  # the most rows of a broadcast bit filter, about 40 MB
-FREQUENT = 10_000
+FREQUENT = 10_000  # lines that make up more than this part of the corpus are compared once
 LETTERS = "abcdefghijklmnopqrstuvwxyz ,."  # their counts tell most lines apart before the edit distance is taken
 
 
