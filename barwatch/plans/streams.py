@@ -45,7 +45,7 @@ def stream_ingest(spark: SparkSession, root: str, runs: int = 2) -> DataFrame:
     base = tables.ohlc_table(spark, root).withColumn("fetch_time", F.lit(None).cast("timestamp"))
     table = BarTable.create(spark, f"{run}/bars", newest_per_key(base, keep_fetch=True), track_fetch=True)
     for _ in range(runs):
-        records = topic_stream(spark, tables.table_path(root, "bar_messages"), max_files_per_trigger=1)
+        records = topic_stream(spark, tables.table_path(root, "bar_messages"))
         run_to_end(start_ingest(records, table, f"{run}/quarantine", f"{run}/checkpoint"))
     return table.bars()
 
@@ -53,7 +53,7 @@ def stream_ingest(spark: SparkSession, root: str, runs: int = 2) -> DataFrame:
 def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Distinct loadable bar messages of the topic stream, written by an append-only file sink."""
     run = new_run_dir(spark, "stream_dedup")
-    records = topic_stream(spark, tables.table_path(root, "bar_messages"), max_files_per_trigger=1)
+    records = topic_stream(spark, tables.table_path(root, "bar_messages"))
     distinct = dedup.dedup_bars(IG.conform_schema(IG.judged_messages(records)))
     query = (
         distinct.writeStream.format("parquet")
@@ -90,7 +90,7 @@ def start_scoring(spark: SparkSession, table_path: str, topic_path: str, run: st
     """Drain the topic into the indicators under ``run``; bars stored before ``live_from`` give context."""
     stored = parquet_stream(spark, table_path).filter(F.col("time_stamp") < ts_literal(live_from))
     stored = stored.select(*BAR_COLUMNS, F.lit(None).cast("timestamp").alias("fetch_time"), F.lit(False).alias("live"))
-    arriving = IG.conform_schema(IG.judged_messages(topic_stream(spark, topic_path, max_files_per_trigger=1)))
+    arriving = IG.conform_schema(IG.judged_messages(topic_stream(spark, topic_path)))
     bars = stored.unionByName(arriving.select(*BAR_COLUMNS, "fetch_time", F.lit(True).alias("live")))
     return (
         scoring.live_indicators(bars)

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from barwatch.session import ensure_utc
 from barwatch.sources.topic import TOPIC
 
+# Files that wait are taken together up to this size, so that micro-batches follow the amount of data, not of files.
+BATCH_BYTES = 256_000_000
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -31,13 +34,13 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{parent}/{{{name}}}"
 
 
-def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """The Parquet files at ``path`` as a stream, with the schema of what is there now."""
     ensure_utc(spark)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(stream_path(spark, path))
 
 
@@ -45,7 +48,7 @@ def topic_stream(
     spark: SparkSession,
     path: str | None = None,
     kafka_options: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = BATCH_BYTES,
 ) -> DataFrame:
     """Bar topic records as a stream from the earliest offset (Kafka or a topic folder)."""
     ensure_utc(spark)
@@ -60,4 +63,4 @@ def topic_stream(
             F.col("value").alias("msg_value"),
             F.col("timestamp").alias("msg_time"),
         )
-    return parquet_stream(spark, path, max_files_per_trigger)
+    return parquet_stream(spark, path, max_bytes_per_trigger)

@@ -3,6 +3,7 @@
 import os
 import tempfile
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -220,3 +221,16 @@ def test_live_scores_over_restarts_equal_batch_scores(spark, tmp_path, in_order)
 def test_one_run_gives_the_same_scores(spark):
     root = data_dir("sf0.001")
     assert _rounded(streams.stream_scoring(spark, root)) == _expected_scores(spark, root)
+
+
+@pytest.mark.parametrize("job", ["stream_dedup"])
+def test_small_files_of_the_topic_are_taken_together(spark, tmp_path, job):
+    source = data_dir("sf0.001")
+    tables.bar_messages(spark, source).repartition(5).write.parquet(f"{tmp_path}/bar_messages.parquet")
+    tables.ohlc_table(spark, source).write.parquet(f"{tmp_path}/ohlc_table.parquet")
+    runs = Path(spark.conf.get("spark.checkpoint.dir"), "barwatch", job)
+    before = set(runs.glob("*"))
+    assert getattr(streams, job)(spark, str(tmp_path)).count() > 0
+    (run,) = set(runs.glob("*")) - before
+    batches = [p for p in (run / "checkpoint/commits").iterdir() if p.name.isdigit()]
+    assert len(batches) <= 2  # the second only moves the lateness limit
