@@ -223,7 +223,7 @@ def test_one_run_gives_the_same_scores(spark):
     assert _rounded(streams.stream_scoring(spark, root)) == _expected_scores(spark, root)
 
 
-@pytest.mark.parametrize("job", ["stream_dedup", "stream_scoring"])
+@pytest.mark.parametrize("job", ["stream_dedup", "stream_scoring", "stream_ingest"])
 def test_small_files_of_the_topic_are_taken_together(spark, tmp_path, job):
     source = data_dir("sf0.001")
     tables.bar_messages(spark, source).repartition(5).write.parquet(f"{tmp_path}/bar_messages.parquet")
