@@ -24,13 +24,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwatch.functions.exprs import is_finite
-from barwatch.operators.bars import bar_states, bucket_start, distinct_trades, ohlcv_bars
+from barwatch.operators.bars import bar_states, bucket_start, distinct_trades, merged_states, ohlcv_bars
 from barwatch.schemas import BAR_KEY
 
 LATENESS_HOURS = 2
 BAR_HOURS = 1
 
 LIMIT_MINUTES = (1, 5, 15, 60, 120, 360, 1440)
+NEVER = 2**31 - 1  # stands for the limit of trades that are late under all
 
 _SECOND = 1_000_000
 _DAY_SECONDS = 86_400
@@ -119,15 +120,15 @@ def late_trade_count(ticks: DataFrame, lateness_hours: int = LATENESS_HOURS) ->
 def lateness_limits(trades: DataFrame, minutes: tuple[int, ...] = LIMIT_MINUTES) -> DataFrame:
     """What each lateness limit costs: late trades, bars that lack some, and bars with a wrong or no price for it.
 
-    Every bar is built once with all trades and once per limit without the late ones, in one aggregate; only these
-    few versions of a bar are compared.
+    The trades of a bar are first combined by the smallest limit that keeps them, which is the same one for most. From
+    these few states a bar is built with all trades and once per limit without the late ones, and its versions compared.
     """
     priced = with_prior_max(distinct_trades(trades, "received_at").filter(is_finite("price")))
     behind = F.coalesce(F.unix_micros("prior_max_ts") - F.unix_micros("ts"), F.lit(0))
-    limits = F.array(F.lit(None).cast("int"), *map(F.lit, minutes))
-    dealt = priced.withColumn("time_stamp", bucket_start("ts", 3600)).select("*", behind.alias("behind"), F.explode(limits).alias("limit_minutes"))
-    in_time = F.col("limit_minutes").isNull() | (F.col("behind") <= F.col("limit_minutes").cast("long") * 60 * _SECOND)
-    versions = bar_states(dealt.filter(in_time), *BAR_KEY, "limit_minutes")
+    kept_by = F.least(*[F.when(behind <= m * 60 * _SECOND, F.lit(m)) for m in minutes], F.lit(NEVER))
+    states = bar_states(priced.withColumn("time_stamp", bucket_start("ts", 3600)).withColumn("kept_by", kept_by), *BAR_KEY, "kept_by")
+    limits = F.filter(F.array(F.lit(None).cast("int"), *map(F.lit, minutes)), lambda m: m.isNull() | (m >= F.col("kept_by")))
+    versions = merged_states(states.select("*", F.explode(limits).alias("limit_minutes")), *BAR_KEY, "limit_minutes")
     prices = F.struct("open", "close", "high", "low")
     bars = versions.groupBy(*BAR_KEY).agg(
         F.max(F.when(F.col("limit_minutes").isNull(), F.col("number_transactions"))).alias("trades"),

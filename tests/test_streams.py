@@ -234,3 +234,9 @@ def test_small_files_of_the_topic_are_taken_together(spark, tmp_path, job):
     (run,) = set(runs.glob("*")) - before
     batches = [p for p in (run / "checkpoint/commits").iterdir() if p.name.isdigit()]
     assert len(batches) <= 2  # the second only moves the lateness limit
+
+
+def test_lateness_limits_multiply_bars_and_not_trades(spark):
+    limits = trades.lateness_limits(spark.createDataFrame(_made_up_trades(), TICK_SCHEMA))
+    plan = limits._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [ticker" in plan.rsplit("Generate", 1)[1]
