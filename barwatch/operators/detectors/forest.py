@@ -9,9 +9,9 @@ Sampling, fitting and scoring are three distributed steps:
    a window keeps the ``sample`` smallest per (ticker, tree).
 2. ``groupBy(ticker).applyInPandas`` grows the ticker's trees, each from its
    own sample (at most ``trees * sample`` rows a group), and emits the nodes.
-3. ``cogroup`` by ticker sends the ticker's bars (three doubles each) and its
-   forest (at most ``trees * (2 * sample - 1)`` nodes) to one task, which
-   walks all bars down all trees at once with vectorised numpy.
+3. The ticker's bars (three doubles each) come to the same task by ``cogroup``
+   and walk down all trees at once with vectorised numpy. Only stored forests
+   (at most ``trees * (2 * sample - 1)`` nodes a ticker) are sent to the bars.
 
 All randomness comes from hashes of the seed, tree and key, so a rerun or a
 retried task fits the same forest.
@@ -58,13 +58,12 @@ def _uniform(seed: int, tree, key: list) -> F.Column:
 
 def training_samples(vectors: DataFrame, trees: int = TREES, sample: int = SAMPLE, seed: int = SEED) -> DataFrame:
     """(ticker, tree, ret, hl_ratio, vol): per tree, the ``sample`` bars of each ticker with the smallest hash."""
-    # The bars are already hash-partitioned by ticker for their returns, so the
-    # per-ticker count is a window over that partitioning: no exchange, no second pass.
-    with_n = vectors.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("ticker")))
+    # Bars go to their ticker's task before they are drawn, once each and not once per tree. Counting, drawing,
+    # ranking and the fit all keep to that partitioning. Each ticker costs many tree fits in Python for few bytes,
+    # so the partition count is fixed, which adaptive execution leaves alone.
+    with_n = vectors.repartition(_parts(vectors), "ticker").withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("ticker")))
     rate = F.least(F.lit(1.0), OVERSAMPLE * sample / F.col("_n"))
     key = [F.col("ticker"), F.col("time_stamp")]
-    # The explode and the hash filter run in one pipelined stage before any
-    # exchange, so only the candidates are shuffled.
     cands = with_n.select("ticker", "time_stamp", *VECTOR, "_n", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
     cands = cands.withColumn("_u", _uniform(seed, F.col("tree"), key)).filter(F.col("_u") < rate)
     rank = F.row_number().over(Window.partitionBy("ticker", "tree").orderBy("_u", "time_stamp"))
@@ -168,19 +167,17 @@ def _fit(group: pd.DataFrame, seed: int) -> pd.DataFrame:
 
 
 def _parts(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """More partitions than other steps have, as bars are few bytes but cost many tree walks."""
+    return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fit_forest(samples: DataFrame, seed: int = SEED) -> DataFrame:
     """Node rows of every (ticker, tree): feature, split, children and training size.
 
     One group per ticker holds its trees' samples, at most ``trees * sample``
-    rows. The samples are few bytes but each group costs many tree fits in
-    Python, so the exchange has a fixed partition count that adaptive execution
-    leaves alone.
+    rows. They are not shuffled, as ``training_samples`` has them by ticker.
     """
-    spread = samples.repartition(_parts(samples), "ticker")
-    return spread.groupBy("ticker").applyInPandas(lambda g: _fit(g, seed), NODE_SCHEMA)
+    return samples.groupBy("ticker").applyInPandas(lambda g: _fit(g, seed), NODE_SCHEMA)
 
 
 def path_lengths(x: np.ndarray, forest: pd.DataFrame) -> np.ndarray:
@@ -235,8 +232,17 @@ def isolation_forest(
 def isolation_scores(
     vectors: DataFrame, trees: int = TREES, sample: int = SAMPLE, seed: int = SEED, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Fit a forest per ticker on (ticker, time_stamp, ret, hl_ratio, vol) rows and score every row."""
-    return scores_by_forest(vectors, fit_forest(training_samples(vectors, trees, sample, seed), seed), sample, threshold)
+    """Fit a forest per ticker on (ticker, time_stamp, ret, hl_ratio, vol) rows and score every row.
+
+    A forest has many more nodes than its ticker has bars, so the task that grows it also scores the bars.
+    """
+    drawn = training_samples(vectors, trees, sample, seed)
+    return (
+        vectors.repartition(_parts(vectors), "ticker")
+        .groupBy("ticker")
+        .cogroup(drawn.groupBy("ticker"))
+        .applyInPandas(lambda b, s: _score(b, s if s.empty else _fit(s, seed), sample, threshold), SCORE_SCHEMA)
+    )
 
 
 def scores_by_forest(vectors: DataFrame, forest: DataFrame, sample: int = SAMPLE, threshold: float = THRESHOLD) -> DataFrame:

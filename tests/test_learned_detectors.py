@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from barwatch.operators.detectors import forest
+from barwatch.plans.analytics import stored_bars
 
 
 def _vectors(spark, seed=5, n=600, planted=6):
@@ -199,3 +200,8 @@ def test_grown_trees_partition_their_samples():
                 node = n.at[node, "left"] if p[n.at[node, "feature"]] < n.at[node, "split"] else n.at[node, "right"]
         leaves = n[n.feature < 0]
         assert leaves["size"].sum() == 85
+
+
+def test_forests_stay_in_the_task_that_grows_them(spark, root):
+    scores = forest.isolation_forest(stored_bars(spark, root))
+    assert "FlatMapGroupsInPandas" not in scores._jdf.queryExecution().optimizedPlan().toString()
