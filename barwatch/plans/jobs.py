@@ -24,7 +24,7 @@ from barwatch.operators.features import feature_table
 from barwatch.plans.checks import CHECK_AS_OF, RETENTION_DAYS
 from barwatch.plans.store import ANOMALY_COLUMNS, AnomalyTable, BarTable, newest_per_key
 from barwatch.schemas import BAR_COLUMNS, BAR_KEY
-from barwatch.session import new_run_dir
+from barwatch.session import checkpoint_root, new_run_dir
 from barwatch.sources import tables
 from barwatch.sources.watchlist import watched_tickers
 
@@ -135,7 +135,9 @@ def rescore(before: DataFrame, after: DataFrame, candidates: DataFrame | None =
     with a changed key is re-scored from its earliest change on, in both
     versions; every other bar keeps its anomalies.
     """
-    starts = changed_keys(before, after, candidates).groupBy("ticker").agg(F.min("time_stamp").alias("start"))
+    checkpoint_root(before.sparkSession)
+    # One small row per ticker, stored, as the tables would be compared again for each of its many uses.
+    starts = changed_keys(before, after, candidates).groupBy("ticker").agg(F.min("time_stamp").alias("start")).checkpoint()
     old = R.rows_of_fired(score_window(before, starts)).select("ticker", "time_stamp", "anomaly_type", F.col("confidence").alias("confidence_before"))
     new = R.rows_of_fired(score_window(after, starts)).select("ticker", "time_stamp", "anomaly_type", F.col("confidence").alias("confidence_after"))
     both = old.join(new, ["ticker", "time_stamp", "anomaly_type"], "full_outer")
@@ -154,7 +156,7 @@ def anomaly_rescoring(spark: SparkSession, root: str) -> DataFrame:
     """
     run = new_run_dir(spark, "rescoring")
     raw = tables.ohlc_table(spark, root)
-    batch = IG.conform_schema(IG.judged_messages(tables.bar_messages(spark, root)))
+    batch = _persisted(spark, IG.conform_schema(IG.judged_messages(tables.bar_messages(spark, root))), f"{run}/loadable")
     base = raw.withColumn("fetch_time", F.lit(None).cast("timestamp"))
     table = BarTable.create(spark, f"{run}/bars", newest_per_key(base))
     anomalies = AnomalyTable(spark, f"{run}/anomalies")

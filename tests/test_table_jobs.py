@@ -4,13 +4,17 @@ import json
 import math
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
+from compare import data_dir
 from barwatch.operators import quality as Q
+from barwatch.operators.bars import distinct_bars
 from barwatch.operators.ingest import publish_audit
 from barwatch.operators.reconcile import repaired_bars
 from barwatch.plans import ingestion, jobs
 from barwatch.plans.store import BarTable
 from barwatch.schemas import BAR_COLUMNS, BAR_SCHEMA
-from barwatch.sources import topic
+from barwatch.sources import tables, topic
 from barwatch.sources.watchlist import watched_tickers
 
 
@@ -120,3 +124,11 @@ def test_follow_up_and_incidents_look_at_the_right_bars(spark):
     assert outcomes == {("A", 2): 0.25, ("A", 3): None, ("A", 4): None, ("B", 2): None}
     got = [(r.ticker, r.start_time.day, r.end_time.day, r.price_change) for r in anomaly_incidents(bars).orderBy("ticker", "start_time").collect()]
     assert got[0] == ("A", 2, 3, 0.5) and got[1][:3] == ("A", 4, 4)
+
+
+def test_tables_are_compared_once_for_rescoring(spark):
+    before = distinct_bars(tables.ohlc_table(spark, data_dir("sf0.001")))
+    after = before.withColumn("close", F.when(F.hour("time_stamp") == 15, F.col("close") * 2).otherwise(F.col("close")))
+    _, starts = jobs.rescore(before, after)
+    assert starts.count() > 0
+    assert "Join" not in starts._jdf.queryExecution().optimizedPlan().toString()
