@@ -236,12 +236,20 @@ def isolation_scores(
 
     A forest has many more nodes than its ticker has bars, so the task that grows it also scores the bars.
     """
-    drawn = training_samples(vectors, trees, sample, seed)
+    # The features travel as one array: as columns they would be mixed up with those of the bars they come from.
+    drawn = training_samples(vectors, trees, sample, seed).select("ticker", "tree", F.array(*VECTOR).alias("features"))
+
+    def score(bars: pd.DataFrame, drawn: pd.DataFrame) -> pd.DataFrame:
+        if drawn.empty:
+            return _score(bars, drawn, sample, threshold)
+        features = pd.DataFrame(np.stack(drawn["features"].tolist()), columns=VECTOR)
+        return _score(bars, _fit(drawn[["ticker", "tree"]].join(features), seed), sample, threshold)
+
     return (
         vectors.repartition(_parts(vectors), "ticker")
         .groupBy("ticker")
         .cogroup(drawn.groupBy("ticker"))
-        .applyInPandas(lambda b, s: _score(b, s if s.empty else _fit(s, seed), sample, threshold), SCORE_SCHEMA)
+        .applyInPandas(score, SCORE_SCHEMA)
     )
 
 
