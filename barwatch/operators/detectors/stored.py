@@ -55,7 +55,9 @@ def fit_models(vectors: DataFrame, folder: str) -> None:
     names = rows.select("model", *KEYS).distinct()
     named = rows.select(F.col("model").alias("ticker"), "time_stamp", *VECTOR)
     trees = forest.fit_forest(forest.training_samples(named)).withColumnRenamed("ticker", "model")
-    trees.join(names, "model").write.parquet(f"{table}=isolation_forest")
+    # A model's name holds both keys, so the many nodes need no join.
+    keys = {"ticker": F.expr("left(model, length(model) - 11)"), "model_time": F.to_timestamp(F.expr("right(model, 10)"))}
+    trees.withColumns(keys).write.parquet(f"{table}=isolation_forest")
     known = spark.read.parquet(f"{table}=mahalanobis").drop(*KEYS)
     z = _standardized(rows.join(known, "model")).select(F.col("model").alias("ticker"), "time_stamp", *boundary.Z)
     boundary.fit_models(z).withColumnRenamed("ticker", "model").join(names, "model").write.parquet(f"{table}=one_class_svm")
