@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwatch.functions.exprs import is_finite, round_half_away
+from barwatch.functions.exprs import computed_once, is_finite, round_half_away
 from barwatch.schemas import MAX_TICKER_LENGTH
 from barwatch.sources.topic import decoded_fields, instant, parse_messages
 
@@ -41,16 +41,9 @@ def _reason(d: dict[str, Column]) -> Column:
 
 def judged_messages(records: DataFrame) -> DataFrame:
     """Records with their decoded fields and ``reason`` (NULL when loadable)."""
-    p = parse_messages(records)
-    d = decoded_fields()
-    return p.select(
-        "msg_partition",
-        "msg_offset",
-        "msg_value",
-        "msg_time",
-        *[c.alias(f"_d_{n}") for n, c in d.items()],
-        _reason(d).alias("reason"),
-    )
+    p = computed_once(parse_messages(records), {f"_d_{n}": c for n, c in decoded_fields().items()})
+    d = {n: F.col(f"_d_{n}") for n in decoded_fields()}
+    return p.select("msg_partition", "msg_offset", "msg_value", "msg_time", *d.values(), _reason(d).alias("reason"))
 
 
 def ingest_quarantine(judged: DataFrame, keep_raw: bool = False) -> DataFrame:

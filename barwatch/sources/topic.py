@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwatch.functions.exprs import computed_once
 from barwatch.session import ensure_utc
 
 TOPIC = "financial_ohlc"
@@ -61,14 +62,14 @@ def _number(text: Column, to: str) -> Column:
 
 def parse_messages(records: DataFrame) -> DataFrame:
     """Add ``_text`` (decoded value), ``_j`` (each field's JSON text) and ``_is_object``."""
-    text = F.decode("msg_value", "UTF-8")
-    parsed = records.withColumn("_text", text).withColumn(
-        "_j", F.from_json("_text", _TEXT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    )
+    texts = records.withColumn("_text", F.decode("msg_value", "UTF-8"))
+    fields = F.from_json("_text", _TEXT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     # The parser stops after the first value, so a text must also be the first of exactly two array elements.
-    alone = F.size(F.from_json(F.concat(F.lit("["), "_text", F.lit(",0]")), "array<string>")) == 2
-    is_object = F.coalesce(alone, F.lit(False)) & F.col("_text").isNotNull() & F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
-    return parsed.withColumn("_is_object", is_object)
+    # Elements are read for one field only, as copying whole ones takes longer than all the rest.
+    alone = F.size(F.from_json(F.concat(F.lit("["), "_text", F.lit(",{}]")), "array<struct<ticker string>>")) == 2
+    parsed = computed_once(texts, {"_j": fields, "_alone": F.coalesce(alone, F.lit(False))})
+    is_object = F.col("_alone") & F.col("_text").isNotNull() & F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
+    return parsed.withColumn("_is_object", is_object).drop("_alone")
 
 
 def _field(name: str) -> Column:

@@ -1,8 +1,8 @@
 """Indicators of bars as they arrive, from state that Spark keeps for each ticker.
 
 The state of a ticker is its last month of hourly bars, about 750 rows, with the newest fetch of each. A batch merges
-its bars into the state and computes the indicators again from the earliest bar that changed, as a late or revised bar
-also moves those after it. Each result carries a revision, so that readers take the latest one of a bar. Bars that are
+its bars into the state and computes the indicators again for the bars that changed and for those of the next 24 hours,
+as a late or revised bar also moves them. Each result carries a revision, so that readers take the latest one of a bar. Bars that are
 older than the state are left to batch re-scoring.
 """
 
@@ -21,6 +21,7 @@ from barwatch.operators.features import H24, MIN_OBSERVATIONS
 from barwatch.plans.store import TIE_BREAK
 
 KEEP_DAYS = 31
+BLOCK = 1024  # bars whose windows are held in memory at once
 NO_FETCH = np.iinfo(np.int64).min
 INDICATORS = ["gap", "move", "hl_ratio", "volatility_24h", "volume_z_24h", "pv_corr_24h"]
 RESULT = f"ticker string, at long, {', '.join(f'{c} double' for c in INDICATORS)}, arrived_late boolean, revision long"
@@ -32,42 +33,61 @@ def _relative(new: np.ndarray, base: np.ndarray) -> np.ndarray:
     return (new - base) / np.where(base == 0, np.nan, base)
 
 
-def _deviation(values: np.ndarray) -> float:
-    """The sample deviation, exactly 0 for equal values."""
-    return 0.0 if values.min() == values.max() else float(values.std(ddof=1))
+def _spread(values: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The mean of the values ``inside`` each row, how far each is from it, and their sample deviation.
 
-
-def indicators(bars: np.ndarray, first: int) -> dict[str, np.ndarray]:
-    """The indicators that the anomaly rules read, for the bars of one ticker from position ``first`` on.
+    The deviation is exactly 0 for equal values, and NaN for too few.
+    """
+    count = inside.sum(axis=1)
+    mean = np.where(inside, values, 0).sum(axis=1) / count
+    apart = np.where(inside, values - mean[:, None], 0)
+    equal = np.where(inside, values, np.inf).min(axis=1) == np.where(inside, values, -np.inf).max(axis=1)
+    deviation = np.where(equal, 0, np.sqrt((apart**2).sum(axis=1) / (count - 1)))
+    return mean, apart, np.where(count >= MIN_OBSERVATIONS, deviation, np.nan)
+
+
+def _rolling(bars: np.ndarray, returns: np.ndarray, rows: np.ndarray, start_prior: np.ndarray) -> np.ndarray:
+    """Volatility, volume score and price-volume correlation of the bars at ``rows``, each window a row of a matrix."""
+    start_with = np.searchsorted(bars["at"], bars["at"][rows] - H24, side="right")  # the last 24 hours with the bar itself
+    places = rows[:, None] + np.arange(-(rows - start_prior).max(), 1)
+    with_bar, prior = places >= start_with[:, None], (places >= start_prior[:, None]) & (places < rows[:, None])
+    changes, closes, volumes = (column[np.maximum(places, 0)] for column in (returns, bars["close"], bars["volume"]))
+    volatility = _spread(changes, with_bar & ~np.isnan(changes))[2]
+    usual, _, deviation = _spread(volumes, prior & ~np.isnan(volumes))
+    both = with_bar & ~np.isnan(closes) & ~np.isnan(volumes)
+    (_, price, price_deviation), (_, volume, volume_deviation) = _spread(closes, both), _spread(volumes, both)
+    product = price_deviation * volume_deviation
+    together = (price * volume).sum(axis=1) / (both.sum(axis=1) - 1)
+    score = (bars["volume"][rows] - usual) / np.where(deviation == 0, np.nan, deviation)
+    return np.stack([volatility, score, together / np.where(product == 0, np.nan, product)])
+
+
+def indicators(bars: np.ndarray, rows: np.ndarray) -> dict[str, np.ndarray]:
+    """The indicators that the anomaly rules read, for the bars of one ticker at the positions ``rows``.
 
     They are those of ``feature_table``; NaN stands for null.
     """
     before = np.concatenate([[np.nan], bars["close"][:-1]])
-    returns = _relative(bars["close"], before)
-    found = {
-        "gap": _relative(bars["open"], before)[first:],
-        "move": _relative(bars["close"], bars["open"])[first:],
-        "hl_ratio": _relative(bars["high"], bars["low"])[first:],
-    }
-    rolling = np.full((3, len(bars) - first), np.nan)
-    start_with = np.searchsorted(bars["at"], bars["at"] - H24, side="right")  # the last 24 hours with the bar itself
-    start_prior = np.searchsorted(bars["at"], bars["at"] - H24, side="left")  # the 24 hours before the bar
-    for row, i in enumerate(range(first, len(bars))):
-        window = returns[start_with[i] : i + 1]
-        window = window[~np.isnan(window)]
-        if len(window) >= MIN_OBSERVATIONS:
-            rolling[0, row] = _deviation(window)
-        volumes = bars["volume"][start_prior[i] : i]
-        volumes = volumes[~np.isnan(volumes)]
-        if len(volumes) >= MIN_OBSERVATIONS and (deviation := _deviation(volumes)):
-            rolling[1, row] = (bars["volume"][i] - volumes.mean()) / deviation
-        pairs = np.stack([bars["close"][start_with[i] : i + 1], bars["volume"][start_with[i] : i + 1]])
-        pairs = pairs[:, ~np.isnan(pairs).any(axis=0)]
-        if pairs.shape[1] >= MIN_OBSERVATIONS and (product := _deviation(pairs[0]) * _deviation(pairs[1])):
-            rolling[2, row] = np.cov(pairs)[0, 1] / product
+    start_prior = np.searchsorted(bars["at"], bars["at"][rows] - H24, side="left")  # the 24 hours before the bar
+    with np.errstate(all="ignore"):
+        returns = _relative(bars["close"], before)
+        found = {
+            "gap": _relative(bars["open"], before)[rows],
+            "move": _relative(bars["close"], bars["open"])[rows],
+            "hl_ratio": _relative(bars["high"], bars["low"])[rows],
+        }
+        blocks = [slice(i, i + BLOCK) for i in range(0, len(rows), BLOCK)]
+        rolling = np.concatenate([_rolling(bars, returns, rows[b], start_prior[b]) for b in blocks], axis=1)
     return found | dict(zip(INDICATORS[3:], rolling, strict=True))
 
 
+def affected(bars: np.ndarray, changed: np.ndarray) -> np.ndarray:
+    """Positions of the bars that changed or have a changed one in the 24 hours before them, or just before these."""
+    start = np.searchsorted(bars["at"], bars["at"] - H24, side="left")
+    so_far = np.concatenate([[0], np.cumsum(changed)])
+    return np.nonzero(so_far[1:] > so_far[np.maximum(start - 1, 0)])[0]
+
+
 def merged(kept: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One bar per time, the newest fetch winning and ties by payload, and which of them are new or changed."""
     both = np.concatenate([kept, new])
@@ -100,9 +120,10 @@ def _score(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Ite
     if changed.any():
         revision += 1
         complete = bars["at"] >= oldest + H24 if len(stored) and bars["at"][0] < oldest else np.full(len(bars), True)
-        first = int(np.argmax(changed))
-        out = pd.DataFrame({"ticker": key[0], "at": bars["at"][first:], **indicators(bars, first), "arrived_late": bars["late"][first:], "revision": revision})
-        yield out[(bars["live"] & complete)[first:]]
+        rows = affected(bars, changed)
+        rows = rows[(bars["live"] & complete)[rows]]
+        if len(rows):
+            yield pd.DataFrame({"ticker": key[0], "at": bars["at"][rows], **indicators(bars, rows), "arrived_late": bars["late"][rows], "revision": revision})
     if len(bars):
         newest = max(newest, int(bars["at"][-1]))
         cut = np.searchsorted(bars["at"], newest - KEEP_DAYS * MICROS_PER_DAY)

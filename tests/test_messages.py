@@ -120,3 +120,9 @@ def test_encode_round_trips_exactly(spark, root):
             v = getattr(b, f)
             assert (msg[f] is None and v is None) or msg[f] == v or (math.isnan(v) and math.isnan(msg[f]))
     assert ISO_MICROS.endswith("'Z'")
+
+
+def test_each_message_is_parsed_once(spark, root):
+    loadable = IG.conform_schema(IG.judged_messages(tables.bar_messages(spark, root)))
+    plan = loadable._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2  # its fields, and whether anything follows them

@@ -5,6 +5,7 @@ import tempfile
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from barwatch.operators import rules as R
 from barwatch.operators.bars import distinct_bars
 from barwatch.operators.features import feature_table
 from barwatch.plans.jobs import anomaly_rows
-from barwatch.streaming import alerts, dedup, trades
+from barwatch.streaming import alerts, dedup, scoring, trades
 from barwatch.streaming.ingest import run_to_end, start_ingest
 from barwatch.streaming.sources import parquet_stream, topic_stream
 
@@ -240,3 +241,18 @@ def test_lateness_limits_multiply_bars_and_not_trades(spark):
     limits = trades.lateness_limits(spark.createDataFrame(_made_up_trades(), TICK_SCHEMA))
     plan = limits._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [ticker" in plan.rsplit("Generate", 1)[1]
+
+
+def test_scores_are_only_renewed_where_a_changed_bar_counts():
+    bars = np.zeros(200, scoring.BAR)
+    bars["at"] = np.arange(200) * 3_600_000_000
+    for c in scoring.TIE_BREAK:
+        bars[c] = 100 + np.sin(np.arange(200) * len(c))
+    revised = bars[50:51].copy()
+    revised["close"] += 5
+    merged, changed = scoring.merged(bars, revised)
+    rows = scoring.affected(merged, changed)
+    assert rows.tolist() == list(range(50, 76))  # 24 hours, and one bar more whose first return starts from it
+    before, after = (np.stack(list(scoring.indicators(b, np.arange(200)).values())) for b in (bars, merged))
+    moved = np.nonzero(~np.isclose(before, after, equal_nan=True).all(axis=0))[0]
+    assert len(moved) and set(moved) <= set(rows)
