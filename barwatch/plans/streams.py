@@ -40,12 +40,15 @@ def lateness_limits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, root: str, runs: int = 2) -> DataFrame:
-    """Drain the topic into a copy of the stored table in ``runs`` restartable runs."""
+    """Drain the topic into a copy of the stored table in ``runs`` restartable runs.
+
+    A run merges all that waits at once: each merge writes the dates it touches anew, which may be the whole table.
+    """
     run = new_run_dir(spark, "stream_ingest")
     base = tables.ohlc_table(spark, root).withColumn("fetch_time", F.lit(None).cast("timestamp"))
     table = BarTable.create(spark, f"{run}/bars", newest_per_key(base, keep_fetch=True), track_fetch=True)
     for _ in range(runs):
-        records = topic_stream(spark, tables.table_path(root, "bar_messages"))
+        records = topic_stream(spark, tables.table_path(root, "bar_messages"), max_bytes_per_trigger=None)
         run_to_end(start_ingest(records, table, f"{run}/quarantine", f"{run}/checkpoint"))
     return table.bars()
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barwatch.operators import ingest as IG
@@ -24,7 +25,9 @@ log = logging.getLogger(__name__)
 
 def ingest_batch(batch: DataFrame, batch_id: int, table: BarTable, quarantine_dir: str) -> None:
     """Quarantine and upsert one micro-batch; safe to run again for the same batch id."""
-    judged = IG.judged_messages(batch).persist()
+    judged = IG.judged_messages(batch)
+    # Only the quarantine keeps texts, so those of loadable records needn't be held.
+    judged = judged.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value"))).persist()
     try:
         (
             IG.ingest_quarantine(judged, keep_raw=True)

@@ -256,3 +256,15 @@ def test_scores_are_only_renewed_where_a_changed_bar_counts():
     before, after = (np.stack(list(scoring.indicators(b, np.arange(200)).values())) for b in (bars, merged))
     moved = np.nonzero(~np.isclose(before, after, equal_nan=True).all(axis=0))[0]
     assert len(moved) and set(moved) <= set(rows)
+
+
+def test_ingestion_writes_the_table_once_per_run(spark, tmp_path, monkeypatch):
+    source = data_dir("sf0.001")
+    tables.bar_messages(spark, source).repartition(5).write.parquet(f"{tmp_path}/bar_messages.parquet")
+    tables.ohlc_table(spark, source).write.parquet(f"{tmp_path}/ohlc_table.parquet")
+    monkeypatch.setattr(topic_stream, "__defaults__", (None, None, 1))  # other jobs would take one file at a time
+    merges = []
+    upsert = BarTable.upsert
+    monkeypatch.setattr(BarTable, "upsert", lambda table, batch: merges.append(upsert(table, batch)))
+    assert streams.stream_ingest(spark, str(tmp_path)).count() > 0
+    assert len(merges) == 1
