lateness_limits: build and compare a bar's versions where its trades were combined

Symptom: The job shuffled six times what it read, and a fifth of that after the trades were already combined into bars.
Evidence: Each bar was copied once per limit, 1.2 million versions from 165,000 combined rows, then shuffled to merge them and again to compare them: 110 MB over 4.2 million trades.
Fix: The combined rows are dealt out by bar once, and a version is only built for limits that drop a trade of the bar.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 849 -> 504 s, shuffle 5.63 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 407 MB; at 6 GB of input CPU 3895 -> 2356 s, shuffle 38.13 -> 20.44 GB, spill 0.00 -> 0.00 GB, read 7.50 -> 7.50 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 436 -> 571 MB; with hot keys, at 1 GB of input CPU 814 -> 389 s, shuffle 5.46 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 436 -> 407 MB.

@@ -121,23 +121,26 @@ def lateness_limits(trades: DataFrame, minutes: tuple[int, ...] = LIMIT_MINUTES)
     """What each lateness limit costs: late trades, bars that lack some, and bars with a wrong or no price for it.
 
     The trades of a bar are first combined by the smallest limit that keeps them, which is the same one for most. From
-    these few states a bar is built with all trades and once per limit without the late ones, and its versions compared.
+    these few states a bar is built with all trades, and without the late ones for each limit that drops any. The
+    states are dealt out by bar to find these limits, so the versions of a bar are built and compared where they lie.
     """
     priced = with_prior_max(distinct_trades(trades, "received_at").filter(is_finite("price")))
     behind = F.coalesce(F.unix_micros("prior_max_ts") - F.unix_micros("ts"), F.lit(0))
     kept_by = F.least(*[F.when(behind <= m * 60 * _SECOND, F.lit(m)) for m in minutes], F.lit(NEVER))
     states = bar_states(priced.withColumn("time_stamp", bucket_start("ts", 3600)).withColumn("kept_by", kept_by), *BAR_KEY, "kept_by")
-    limits = F.filter(F.array(F.lit(None).cast("int"), *map(F.lit, minutes)), lambda m: m.isNull() | (m >= F.col("kept_by")))
-    versions = merged_states(states.select("*", F.explode(limits).alias("limit_minutes")), *BAR_KEY, "limit_minutes")
+    states = states.withColumn("whole_by", F.max("kept_by").over(Window.partitionBy(*BAR_KEY)))
+    dropping = F.filter(F.array(*map(F.lit, minutes)), lambda m: (m >= F.col("kept_by")) & (m < F.col("whole_by")))
+    limits = F.concat(F.array(F.lit(None).cast("int")), dropping)
+    versions = merged_states(states.select("*", F.explode(limits).alias("limit_minutes")), *BAR_KEY, "whole_by", "limit_minutes")
     prices = F.struct("open", "close", "high", "low")
-    bars = versions.groupBy(*BAR_KEY).agg(
+    bars = versions.groupBy(*BAR_KEY, "whole_by").agg(
         F.max(F.when(F.col("limit_minutes").isNull(), F.col("number_transactions"))).alias("trades"),
         F.max(F.when(F.col("limit_minutes").isNull(), prices)).alias("prices"),
         F.collect_list(F.struct("limit_minutes", F.col("number_transactions").alias("trades"), prices.alias("prices"))).alias("versions"),
     )
     each = bars.select("*", F.explode(F.array(*map(F.lit, minutes))).alias("limit_minutes"))
     left = F.get(F.filter("versions", lambda v: v["limit_minutes"] == F.col("limit_minutes")), F.lit(0))
-    late = F.col("trades") - F.coalesce(F.col("left.trades"), F.lit(0))
+    late = F.when(F.col("limit_minutes") < F.col("whole_by"), F.col("trades") - F.coalesce(F.col("left.trades"), F.lit(0))).otherwise(0)
     return (
         each.withColumn("left", left)
         .groupBy("limit_minutes")

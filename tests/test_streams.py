@@ -243,6 +243,52 @@ def test_lateness_limits_multiply_bars_and_not_trades(spark):
     assert "Aggregate [ticker" in plan.rsplit("Generate", 1)[1]
 
 
+def test_versions_of_a_bar_are_compared_where_they_are_built(spark):
+    limits = trades.lateness_limits(spark.createDataFrame(_made_up_trades(), TICK_SCHEMA))
+    above_versions = limits._jdf.queryExecution().executedPlan().toString().rsplit("Generate", 1)[0]
+    assert above_versions.count("Exchange") == 1  # the counts per limit
+
+
+def _counted_limits(rows, minutes):
+    """Late trades, short bars and wrong bars per limit, trade by trade."""
+    rows = [r for r in set(rows) if np.isfinite(r[3])]
+    ends = lambda ts: ts and (min(ts)[2], max(ts)[2], max(t[2] for t in ts), min(t[2] for t in ts))
+    counts = {}
+    for m in minutes:
+        bars = {}
+        for tick_id, ticker, ts, price, _, _, received in rows:
+            newest = max((r[2] for r in rows if r[6] < received), default=ts)
+            bars.setdefault((ticker, ts.replace(minute=0, second=0, microsecond=0)), []).append((ts, tick_id, price, newest - ts > timedelta(minutes=m)))
+        short = [(b, [t for t in b if not t[3]]) for b in bars.values() if any(t[3] for t in b)]
+        counts[m] = (sum(len(b) - len(kept) for b, kept in short), len(short), sum(ends(b) != ends(kept) for b, kept in short))
+    return counts
+
+
+def test_lateness_limits_equal_a_count_trade_by_trade(spark):
+    t0 = datetime(2026, 3, 2, 14, 0, 0)
+    rows = _made_up_trades()
+    # More made-up trades, each delivered twice: when they were made, the minutes until they were received, their price.
+    for i, (ticker, minute, delay, price) in enumerate(
+        [
+            ("AAA", 30, 3, 11.0),  # within the range of its bar, which stays right
+            ("AAA", 31, 70, 99.0),  # sets the high until a limit drops it
+            ("AAA", 100, 10, 1.0),
+            ("AAA", 101, 100, 0.5),  # another limit than that of the last one in the same bar
+            ("CCC", 20, 200, 5.0),  # the only trade of its bar
+            ("BBB", 40, 200, float("nan")),  # no trade at all
+            ("BBB", 299, -2_000, 50.0),  # received before it was made, so all that follow are late under each limit
+        ]
+    ):
+        ts = t0 + timedelta(minutes=minute, seconds=30)
+        rows += [(20_000 + i, ticker, ts, price, None, 1, ts + timedelta(minutes=delay))] * 2
+    on_time = [r for r in rows if r[0] < 10_000]
+    for some in (rows, rows[:-2], on_time):
+        got = {r[0]: tuple(r[1:]) for r in trades.lateness_limits(spark.createDataFrame(some, TICK_SCHEMA)).collect()}
+        assert got == _counted_limits(some, trades.LIMIT_MINUTES)
+    assert set(got.values()) == {(0, 0, 0)}  # one row per limit, also when nothing is late
+    assert trades.lateness_limits(spark.createDataFrame([], TICK_SCHEMA)).count() == 0
+
+
 def test_scores_are_only_renewed_where_a_changed_bar_counts():
     bars = np.zeros(200, scoring.BAR)
     bars["at"] = np.arange(200) * 3_600_000_000
