stream_bars: shuffle trades once to drop copies and find late ones

Symptom: The job shuffled five times what it read, mostly whole trades that were sent twice.
Evidence: Over 4.2 million trades, dropping copies shuffled 144 MB, and finding the latest trade received before each shuffled the same trades again, 168 MB.
Fix: Trades are dealt out by the second in which they were received. Copies meet there too, and one sort now serves to drop them and to find late trades. The lateness report (lateness_limits) shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 677 -> 504 s, shuffle 4.58 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 436 -> 373 MB; at 6 GB of input CPU 2948 -> 2239 s, shuffle 32.28 -> 21.26 GB, spill 0.00 -> 0.00 GB, read 8.11 -> 8.11 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 436 -> 370 MB; with hot keys, at 1 GB of input CPU 615 -> 475 s, shuffle 4.43 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 436 -> 373 MB.

@@ -41,12 +41,17 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
 TRADE_COLUMNS = ["tick_id", "ticker", "ts", "price", "size"]
 
 
-def distinct_trades(ticks: DataFrame, *more: str) -> DataFrame:
+def distinct_trades(ticks: DataFrame, *more: str, order: tuple[str, ...] = ()) -> DataFrame:
     """The columns of ticks that bars need, and ``more``, with one row per tick_id; copies of a trade are exact.
 
-    The shuffle is on whole rows, which spreads a hot ticker evenly.
+    The shuffle is on whole rows, which spreads a hot ticker evenly. Where the next step sorts trades anyway, ``order``
+    names its columns: copies are then dropped from that sort, and trades dealt out by one of them are not shuffled.
     """
-    return ticks.select(*[c for c in (*TRADE_COLUMNS, *more) if c in ticks.columns]).distinct()
+    trades = ticks.select(*[c for c in (*TRADE_COLUMNS, *more) if c in ticks.columns])
+    if not order:
+        return trades.distinct()
+    copies = Window.partitionBy(*order, *[c for c in trades.columns if c not in order]).orderBy("tick_id")
+    return trades.withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").drop("_copy")
 
 
 def bucket_start(ts, width_seconds: int):

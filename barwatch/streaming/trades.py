@@ -64,20 +64,19 @@ def live_bars(trades: DataFrame, lateness_hours: int = LATENESS_HOURS) -> DataFr
     )
 
 
-def _arrival_seconds(df: DataFrame) -> DataFrame:
-    micros = F.unix_micros("received_at")
-    return df.withColumn("_rx", micros).withColumn("_sec", F.floor(micros / _SECOND).cast("bigint"))
+def with_prior_max(ticks: DataFrame) -> DataFrame:
+    """Distinct trades with ``prior_max_ts``: the largest ``ts`` among trades received strictly earlier.
 
-
-def with_prior_max(trades: DataFrame) -> DataFrame:
-    """Add ``prior_max_ts``: the largest ``ts`` among trades received strictly earlier."""
-    t = _arrival_seconds(trades)
-    ts_micros = F.unix_micros("ts")
+    Trades are dealt out once, by the second in which they were received: copies of a trade then meet in one task, and
+    so do the trades of a second and the largest ``ts`` before it.
+    """
+    arrivals = ticks.withColumn("_sec", F.floor(F.unix_micros("received_at") / _SECOND).cast("bigint"))
+    t = distinct_trades(arrivals.repartition("_sec"), "received_at", "_sec", order=("_sec", "received_at"))
     # Level 1: earlier arrivals within the same second.
-    in_second = Window.partitionBy("_sec").orderBy("_rx").rangeBetween(Window.unboundedPreceding, -1)
-    t = t.withColumn("_ts", ts_micros).withColumn("_p1", F.max("_ts").over(in_second))
-    # Level 2: earlier seconds of the same day, one row per second.
-    seconds = t.groupBy("_sec").agg(F.max("_ts").alias("_m")).withColumn("_day", F.floor(F.col("_sec") / _DAY_SECONDS))
+    earlier = "ORDER BY received_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING"
+    t = t.withColumn("_p1", F.expr(f"max(ts) OVER (PARTITION BY _sec {earlier})"))
+    # Level 2: earlier seconds of the same day, one row per second. Copies don't change a maximum.
+    seconds = arrivals.groupBy("_sec").agg(F.max("ts").alias("_m")).withColumn("_day", F.floor(F.col("_sec") / _DAY_SECONDS))
     in_day = Window.partitionBy("_day").orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1)
     seconds = seconds.withColumn("_p2", F.max("_m").over(in_day))
     # Level 3: earlier days, one row per day.
@@ -88,13 +87,12 @@ def with_prior_max(trades: DataFrame) -> DataFrame:
         "_sec", F.greatest("_p2", "_p3").alias("_p23")
     )
     joined = t.join(prefix, "_sec", "left")
-    prior = F.greatest("_p1", "_p23")
-    return joined.withColumn("prior_max_ts", F.timestamp_micros(prior)).drop("_rx", "_sec", "_ts", "_p1", "_p23")
+    return joined.withColumn("prior_max_ts", F.greatest("_p1", "_p23")).drop("_sec", "_p1", "_p23")
 
 
 def flag_late(trades: DataFrame, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
     """Distinct trades with ``late``: ts more than the limit behind ``prior_max_ts``."""
-    flagged = with_prior_max(distinct_trades(trades, "received_at"))
+    flagged = with_prior_max(trades)
     limit = F.col("prior_max_ts") - F.expr(f"INTERVAL {lateness_hours} HOURS")
     return flagged.withColumn("late", F.coalesce(F.col("ts") < limit, F.lit(False)))
 
@@ -124,7 +122,7 @@ def lateness_limits(trades: DataFrame, minutes: tuple[int, ...] = LIMIT_MINUTES)
     these few states a bar is built with all trades, and without the late ones for each limit that drops any. The
     states are dealt out by bar to find these limits, so the versions of a bar are built and compared where they lie.
     """
-    priced = with_prior_max(distinct_trades(trades, "received_at").filter(is_finite("price")))
+    priced = with_prior_max(trades.filter(is_finite("price")))
     behind = F.coalesce(F.unix_micros("prior_max_ts") - F.unix_micros("ts"), F.lit(0))
     kept_by = F.least(*[F.when(behind <= m * 60 * _SECOND, F.lit(m)) for m in minutes], F.lit(NEVER))
     states = bar_states(priced.withColumn("time_stamp", bucket_start("ts", 3600)).withColumn("kept_by", kept_by), *BAR_KEY, "kept_by")

@@ -107,6 +107,35 @@ def _split_topic(spark, root, folder, parts=3):
     return records
 
 
+def test_only_trades_received_strictly_earlier_make_a_trade_late(spark):
+    t0 = datetime(2026, 3, 2, 14, 0, 0)
+    at = lambda **after: t0 + timedelta(**after)
+    # Made-up trades: all but the last are received within one second.
+    rows = [
+        (1, "AAA", at(hours=-1), 10.0, 5, 1, t0),
+        (2, "AAA", at(hours=-5), 10.0, None, 1, t0),  # at the same instant as the first
+        (3, "BBB", at(hours=-4), 10.0, 5, 1, at(microseconds=1)),
+        (3, "BBB", at(hours=-4), 10.0, 5, 1, at(microseconds=1)),  # a copy
+        (4, "BBB", at(hours=-0.5), 10.0, 5, 1, at(microseconds=2)),
+        (5, "AAA", at(hours=-2), 10.0, 5, 1, at(seconds=1)),
+    ]
+    got = trades.flag_late(spark.createDataFrame(rows, TICK_SCHEMA).repartition(3)).collect()
+    assert sorted((r.tick_id, r.prior_max_ts, r.late) for r in got if r.tick_id > 2) == [
+        (3, at(hours=-1), True),
+        (4, at(hours=-1), False),
+        (5, at(hours=-0.5), False),
+    ]
+    assert sorted((r.tick_id, r.prior_max_ts, r.late) for r in got if r.tick_id < 3) == [(1, None, False), (2, None, False)]
+
+
+def test_trades_are_dealt_out_once_before_they_become_bars(spark):
+    bars = trades.replay_bars(spark.createDataFrame(_made_up_trades(), TICK_SCHEMA))
+    plan = bars._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert sum("REPARTITION" in line for line in exchanges) == 1
+    assert not any("tick_id" in line for line in exchanges)
+
+
 def test_ingest_over_restarts_equals_one_batch_upsert(spark):
     root = data_dir("sf0.001")
     work = tempfile.mkdtemp(prefix="stream-ingest-")
