single_print_anomalies: drop copies of trades only in bars that break a rule

Symptom: The job wrote almost four times and read over five times its input in shuffles, though few bars break a rule.
Evidence: Over 4.2 million trades, 130 MB were shuffled to drop copies, 109 MB to look trades up by bar and 58 MB to build bars from trades that no longer lay together.
Fix: Copies don't change a bar's prices, so bars are built straight from the stored ticks. Copies are dropped after the lookup, from the trades of bars that break a rule. Sizes are left out of that lookup.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 505 -> 320 s, shuffle 3.52 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.06 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 470 -> 541 MB; at 6 GB of input CPU 2239 -> 1044 s, shuffle 26.77 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 6.34 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 539 -> 608 MB; with hot keys, at 1 GB of input CPU 471 -> 386 s, shuffle 3.42 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.05 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 471 -> 709 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwatch.functions.exprs import is_finite, rel_change
-from barwatch.operators.bars import bar_states, bars_of_states, bucket_start
+from barwatch.operators.bars import bar_states, bars_of_states, bucket_start, distinct_trades
 from barwatch.operators.features import feature_table
 from barwatch.schemas import BAR_KEY
 
@@ -145,14 +145,15 @@ def daily_range_anomalies(daily: DataFrame, threshold: float = 0.10) -> DataFram
     )
 
 
-def single_print_anomalies(trades: DataFrame) -> DataFrame:
+def single_print_anomalies(ticks: DataFrame) -> DataFrame:
     """Trades without which their hourly bar would not break the move or the range rule, one row per trade and rule.
 
-    ``trades`` are distinct and may carry conditions. Only trades of bars that break a rule are looked at one by one:
-    leaving one out changes the open or close if it is the first or last, and the high or low if no other trade has
-    its price. ``metric_without`` is null where no bar or a zero divisor is left.
+    ``ticks`` may carry conditions. Copies of a trade don't move a bar's prices, so bars are built from all ticks. Only
+    trades of bars that break a rule are looked at one by one, and only there are copies dropped. Leaving a trade out
+    changes the open or close if it is the first or last, and the high or low if no other trade has its price.
+    ``metric_without`` is null where no bar or a zero divisor is left.
     """
-    priced = trades.filter(is_finite("price")).withColumn("time_stamp", bucket_start("ts", 3600))
+    priced = ticks.filter(is_finite("price")).withColumn("time_stamp", bucket_start("ts", 3600))
     metrics = {
         "extreme_move": lambda x: F.try_divide(x["close"] - x["open"], x["open"]),
         "high_low_ratio": lambda x: F.try_divide(x["high"] - x["low"], x["low"]),
@@ -164,7 +165,9 @@ def single_print_anomalies(trades: DataFrame) -> DataFrame:
     broken = bars.filter(fires["extreme_move"](metrics["extreme_move"](whole)) | fires["high_low_ratio"](metrics["high_low_ratio"](whole)))
     in_bar = Window.partitionBy(*BAR_KEY)
     by_time, by_price = in_bar.orderBy("ts", "tick_id"), in_bar.orderBy("price", "tick_id")
-    placed = priced.join(broken, BAR_KEY).withColumns(
+    carried = [c for c in ("conditions",) if c in ticks.columns]
+    trades = distinct_trades(priced.drop("size").join(broken, BAR_KEY), "time_stamp", *ends, *carried, order=(*BAR_KEY, "ts", "tick_id"))
+    placed = trades.withColumns(
         {
             "_later": F.lead("price").over(by_time),
             "_earlier": F.lag("price").over(by_time),
@@ -186,7 +189,6 @@ def single_print_anomalies(trades: DataFrame) -> DataFrame:
         )
         for name, metric in metrics.items()
     ]
-    carried = [c for c in ("conditions",) if c in trades.columns]
     rows = placed.select(*BAR_KEY, "tick_id", "price", *carried, F.inline(F.filter(F.array(*found), lambda x: x.isNotNull())))
     return rows.select(*BAR_KEY, "anomaly_type", "tick_id", "price", *carried, "metric", "metric_without")
 

@@ -163,7 +163,7 @@ def vwap_deviation(spark: SparkSession, root: str) -> DataFrame:
 
 def single_print_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """The single trades that cause range and move anomalies of hourly bars, with the metric without them."""
-    return R.single_print_anomalies(B.distinct_trades(tables.ticks(spark, root), "conditions"))
+    return R.single_print_anomalies(tables.ticks(spark, root))
 
 
 def cross_ticker_breadth(spark: SparkSession, root: str) -> DataFrame:

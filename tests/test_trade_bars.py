@@ -2,8 +2,10 @@
 
 from datetime import date, datetime, timezone
 
+from compare import data_dir
 from barwatch.operators import bars as B
 from barwatch.operators import rules as R
+from barwatch.plans import analytics
 
 TRADES = "tick_id long, ticker string, ts timestamp, price double, size double, conditions array<int>"
 
@@ -63,3 +65,22 @@ def test_single_prints_behind_anomalies(spark):
         ("high_low_ratio", 502): (1.0, 0.0),
         ("extreme_move", 700): (-2.0, None),
     }
+
+
+def test_copies_of_a_print_are_one_trade(spark):
+    high = (2, "AAAA", at("2026-03-02 01:10:00"), 150.0, None, None)
+    trades = [(1, "AAAA", at("2026-03-02 01:00:00"), 100.0, 1.0, [1]), high, (3, "AAAA", at("2026-03-02 01:20:00"), 100.0, 1.0, [])]
+    for delivered in (trades, trades + [high] * 2, trades * 2):
+        found = R.single_print_anomalies(spark.createDataFrame(delivered, TRADES).repartition(3)).collect()
+        assert [(r.anomaly_type, r.tick_id, r.conditions, r.metric, r.metric_without) for r in found] == [("high_low_ratio", 2, None, 0.5, 0.0)]
+    assert R.single_print_anomalies(spark.createDataFrame([], TRADES)).count() == 0
+
+
+def test_single_prints_are_found_with_one_shuffle_of_trades(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more broken bars than one task can hold
+    try:
+        found = analytics.single_print_anomalies(spark, data_dir("sf0.001"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange") == 2  # trades, and bars already combined
